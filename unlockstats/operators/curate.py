@@ -83,3 +83,35 @@ def split_quarantine(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_rows(rates: DataFrame) -> DataFrame:
     """One row per distinct row over all five columns; two nulls count as equal."""
     return rates.select(*RATE_COLUMNS).dropDuplicates()
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating the same
+# results, used to test the operators above.
+ELIGIBLE_ROWS_SQL = """
+WITH active AS (SELECT * FROM achievement_rates WHERE player_count > 1),
+qualifying AS (SELECT appid FROM active WHERE appid IS NOT NULL GROUP BY appid HAVING COUNT(*) >= 10),
+silver AS (SELECT appid, game_name, achievement_name, percentage, player_count
+           FROM active WHERE appid IN (SELECT appid FROM qualifying))
+"""
+
+ELIGIBLE_ACHIEVEMENTS_SQL = ELIGIBLE_ROWS_SQL + "SELECT * FROM silver"
+
+SILVER_REJECTIONS_SQL = """
+WITH counted AS (
+  SELECT appid, COUNT(*) AS n FROM achievement_rates WHERE player_count > 1 GROUP BY appid)
+SELECT r.appid, r.game_name, r.achievement_name, r.percentage, r.player_count,
+       CASE WHEN r.player_count IS NULL OR r.player_count <= 1 THEN 'inactive' ELSE 'too_few_rows' END AS reason
+FROM achievement_rates r LEFT JOIN counted c ON r.appid = c.appid
+WHERE r.player_count IS NULL OR r.player_count <= 1 OR c.n IS NULL OR c.n < 10
+"""
+
+QUARANTINED_ROWS_SQL = """
+SELECT appid, game_name, achievement_name, percentage, player_count,
+       CASE WHEN achievement_name IS NULL THEN 'null_name'
+            WHEN percentage IS NULL THEN 'null_percentage'
+            ELSE 'out_of_range' END AS reason
+FROM achievement_rates
+WHERE achievement_name IS NULL OR percentage IS NULL OR percentage < 0 OR percentage > 100
+"""
+
+DISTINCT_RATE_ROWS_SQL = "SELECT DISTINCT appid, game_name, achievement_name, percentage, player_count FROM achievement_rates"

@@ -368,3 +368,74 @@ def merge_achievement_rates(current: DataFrame, incoming: DataFrame) -> DataFram
             .unionByName(incoming.join(newest, keep, "left_semi"))
             .dropDuplicates(["appid", "achievement_name"])
             .select("appid", "achievement_name", "percentage", "load_id", "requested_at"))
+
+
+# Reference SQL (DuckDB dialect) for the relational lookup reports, used in tests.
+PLAYER_LOOKUP_WORKLIST_SQL = """
+WITH w AS (SELECT ROW_NUMBER() OVER (ORDER BY appid, name) AS position, appid, name
+           FROM app_catalog WHERE appid IS NOT NULL AND name IS NOT NULL)
+SELECT * FROM w WHERE position <= 100000
+"""
+
+ACHIEVEMENT_LOOKUP_WORKLIST_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY player_count DESC NULLS LAST, appid, name) AS position, appid, name, player_count
+FROM player_counts
+"""
+
+RESUME_ACHIEVEMENT_LOAD_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY player_count DESC NULLS LAST, appid, name) AS position, appid, name, player_count
+FROM player_counts WHERE appid NOT IN (SELECT appid FROM achievement_rates WHERE appid IS NOT NULL)
+"""
+
+RESUME_PLAYER_COUNT_LOAD_SQL = """
+WITH w AS (SELECT ROW_NUMBER() OVER (ORDER BY appid, name) AS position, appid, name FROM app_catalog
+           WHERE appid IS NOT NULL AND name IS NOT NULL
+             AND appid NOT IN (SELECT appid FROM player_counts WHERE appid IS NOT NULL))
+SELECT * FROM w WHERE position <= 100000
+"""
+
+DAILY_QUOTA_USAGE_SQL = """
+WITH calls AS (
+  SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, 'p' AS kind, status FROM player_responses
+  UNION ALL
+  SELECT CAST(timezone('UTC', requested_at) AS DATE), 'a', status FROM achievement_responses)
+SELECT day, COUNT(*) AS calls, COUNT(*) FILTER (WHERE kind = 'p') AS player_calls,
+       COUNT(*) FILTER (WHERE kind = 'a') AS achievement_calls,
+       COUNT(*) FILTER (WHERE status IS NULL OR status >= 400) AS failed, COUNT(*) > 100000 AS over_quota
+FROM calls GROUP BY day
+"""
+
+LOOKUP_COVERAGE_SQL = """
+WITH papps AS (SELECT DISTINCT appid FROM app_catalog WHERE appid IS NOT NULL AND name IS NOT NULL),
+aapps AS (SELECT DISTINCT appid FROM player_counts),
+runs AS (
+  SELECT 'players' AS kind, load_id, appid FROM player_responses
+  UNION ALL SELECT 'achievements', load_id, appid FROM achievement_responses),
+per_run AS (
+  SELECT kind, load_id,
+         (CASE kind WHEN 'players' THEN (SELECT COUNT(*) FROM papps) ELSE (SELECT COUNT(*) FROM aapps) END) AS apps,
+         COUNT(DISTINCT appid) FILTER (WHERE (kind = 'players' AND appid IN (SELECT appid FROM papps))
+                                   OR (kind = 'achievements' AND appid IN (SELECT appid FROM aapps))) AS attempted,
+         COUNT(DISTINCT appid) FILTER (WHERE NOT ((kind = 'players' AND appid IN (SELECT appid FROM papps))
+                                   OR (kind = 'achievements' AND appid IN (SELECT appid FROM aapps)))) AS extra
+  FROM runs GROUP BY kind, load_id)
+SELECT kind, load_id, apps, attempted, apps - attempted AS missing, extra FROM per_run
+"""
+
+BUILD_LOOKUP_REQUESTS_SQL = """
+WITH apps AS (SELECT DISTINCT appid FROM app_catalog WHERE appid IS NOT NULL AND name IS NOT NULL)
+SELECT 'players' AS kind, appid,
+       'https://api.example.com/ISteamUserStats/GetNumberOfCurrentPlayers/v1/?appid=' || appid AS url FROM apps
+UNION ALL
+SELECT 'achievements', appid,
+       'https://api.example.com/ISteamUserStats/GetGlobalAchievementPercentagesForApp/v2/?gameid=' || appid
+FROM apps
+"""
+
+UNION_RESPONSES_SQL = """
+SELECT 'catalog' AS kind, load_id, page AS request_key, fetched_at AS at, status, body, error FROM catalog_pages
+UNION ALL
+SELECT 'players', load_id, appid, requested_at, status, body, error FROM player_responses
+UNION ALL
+SELECT 'achievements', load_id, appid, requested_at, status, body, error FROM achievement_responses
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unlockstats import settings
+from unlockstats.operators import curate
 from unlockstats.operators.ranking import number_rows, top_rows
 from unlockstats.schemas import RATE_COLUMNS
 
@@ -160,3 +161,94 @@ def approx_player_count_quantiles(counts: DataFrame, accuracy: int = 10_000) ->
         q.alias("q"), F.max(pc).alias("max"),
     ).select("n", "zeros", *[F.col("q")[i].cast("bigint").alias(a)
                              for i, a in enumerate(("p50", "p90", "p99"))], "max")
+
+
+# Reference SQL (DuckDB dialect) for the gold tables and reports above; each
+# extends the eligible-rows prefix of the silver table.
+GAME_SUMMARY_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT appid, game_name, COUNT(DISTINCT achievement_name) AS total_achievements,
+       AVG(percentage) AS avg_completion_percent, MIN(percentage) AS hardest_achievement_percent,
+       MAX(percentage) AS easiest_achievement_percent, MAX(player_count) AS player_count
+FROM silver GROUP BY appid, game_name
+"""
+
+HARDEST_ACHIEVEMENTS_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT * FROM silver WHERE percentage > 0 ORDER BY percentage
+"""
+
+COMPLETION_FRIENDLY_GAMES_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT appid, game_name, AVG(percentage) AS avg_completion_percent,
+       COUNT(DISTINCT achievement_name) AS achievement_count, MAX(player_count) AS player_count
+FROM silver GROUP BY appid, game_name ORDER BY avg_completion_percent DESC NULLS LAST
+"""
+
+HARDEST_ACHIEVEMENT_PER_GAME_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+positive AS (SELECT * FROM silver WHERE percentage > 0),
+least AS (SELECT appid, game_name, MIN(percentage) AS m FROM positive GROUP BY appid, game_name)
+SELECT DISTINCT p.appid, p.game_name, p.achievement_name, p.percentage
+FROM positive p JOIN least l ON p.appid = l.appid AND p.game_name = l.game_name AND p.percentage = l.m
+"""
+
+MOST_DIFFICULT_GAMES_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+games AS (
+  SELECT appid, game_name, MIN(CASE WHEN percentage > 0 THEN percentage END) AS hardest_positive_percent,
+         COUNT(DISTINCT achievement_name) AS achievement_count
+  FROM silver GROUP BY appid, game_name),
+ranked AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY hardest_positive_percent, appid, game_name) AS INTEGER) AS rank, *
+  FROM games WHERE hardest_positive_percent IS NOT NULL)
+SELECT rank, appid, game_name, hardest_positive_percent, achievement_count FROM ranked WHERE rank <= 100
+"""
+
+RAREST_ACHIEVEMENTS_TOP_K_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+ranked AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY percentage ASC NULLS LAST, appid ASC NULLS LAST,
+         game_name ASC NULLS LAST, achievement_name ASC NULLS LAST, player_count ASC NULLS LAST) AS INTEGER) AS rank, *
+  FROM silver WHERE percentage > 0)
+SELECT rank, appid, game_name, achievement_name, percentage, player_count FROM ranked WHERE rank <= 100
+"""
+
+EASIEST_GAMES_TOP_K_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+games AS (
+  SELECT appid, game_name, AVG(percentage) AS avg_completion_percent,
+         COUNT(DISTINCT achievement_name) AS achievement_count, MAX(player_count) AS player_count
+  FROM silver GROUP BY appid, game_name),
+ranked AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_completion_percent DESC NULLS LAST, appid, game_name) AS INTEGER)
+         AS rank, * FROM games)
+SELECT rank, appid, game_name, avg_completion_percent, achievement_count, player_count FROM ranked WHERE rank <= 100
+"""
+
+FULL_COMPLETION_RANKING_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+games AS (
+  SELECT appid, game_name, MIN(percentage) AS hardest_achievement_percent,
+         COUNT(DISTINCT achievement_name) AS total_achievements
+  FROM silver GROUP BY appid, game_name)
+SELECT ROW_NUMBER() OVER (ORDER BY hardest_achievement_percent DESC NULLS LAST, appid, game_name) AS position, *
+FROM games
+"""
+
+UNLOCK_RATE_BANDS_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT appid, game_name, CAST(LEAST(FLOOR(percentage / 10) * 10, 90) AS INTEGER) AS band_start,
+       COUNT(*) AS rows, COUNT(DISTINCT achievement_name) AS distinct_names
+FROM silver WHERE percentage BETWEEN 0 AND 100 GROUP BY 1, 2, 3
+"""
+
+PREVIEW_ELIGIBLE_ROWS_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+ranked AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY appid ASC NULLS LAST, achievement_name ASC NULLS LAST,
+         percentage ASC NULLS LAST, game_name ASC NULLS LAST, player_count ASC NULLS LAST) AS INTEGER) AS position, *
+  FROM silver)
+SELECT position, appid, game_name, achievement_name, percentage, player_count FROM ranked WHERE position <= 100
+"""
+
+UNOBTAINED_ACHIEVEMENTS_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT appid, game_name, achievement_name, COUNT(*) AS rows FROM silver WHERE percentage = 0 GROUP BY 1, 2, 3
+"""
+
+MOST_PLAYED_APPS_SQL = """
+WITH apps AS (SELECT appid, MAX(player_count) AS player_count FROM player_counts GROUP BY appid),
+ranked AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY player_count DESC, appid) AS INTEGER) AS rank, *
+           FROM apps WHERE player_count IS NOT NULL)
+SELECT rank, appid, player_count FROM ranked WHERE rank <= 100
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from unlockstats.operators import curate
 from unlockstats.schemas import RATE_COLUMNS
 
 
@@ -94,3 +95,51 @@ def repeated_achievement_names(lookups: DataFrame) -> DataFrame:
     return counted.filter(F.col("occurrences") >= 2).drop("_row")
 
 
+
+
+# Reference SQL (DuckDB dialect) stating the same reports, used in tests.
+DUPLICATE_RATE_ROWS_SQL = """
+WITH d AS (SELECT appid, game_name, achievement_name, percentage, player_count, COUNT(*) AS n
+           FROM achievement_rates GROUP BY ALL)
+SELECT appid, SUM(n)::BIGINT AS rows, COUNT(*) AS distinct_rows, (SUM(n) - COUNT(*))::BIGINT AS copies
+FROM d GROUP BY appid HAVING SUM(n) > COUNT(*)
+"""
+
+RENAMED_GAMES_SQL = """
+SELECT appid, list_sort(list(DISTINCT game_name)) AS names, COUNT(*) AS rows
+FROM achievement_rates GROUP BY appid HAVING COUNT(DISTINCT game_name) >= 2
+"""
+
+CATALOG_NAME_CONFLICTS_SQL = """
+SELECT appid, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names, COUNT(*) AS entries,
+       COUNT(*) FILTER (WHERE name IS NULL) AS null_names
+FROM app_catalog GROUP BY appid HAVING COUNT(DISTINCT name) >= 2
+"""
+
+APPS_WITHOUT_ACHIEVEMENTS_SQL = """
+SELECT appid, MAX(player_count) AS max_player_count, COUNT(*) AS entries FROM player_counts
+WHERE appid NOT IN (SELECT appid FROM achievement_rates WHERE appid IS NOT NULL) GROUP BY appid
+"""
+
+ACHIEVEMENT_LIST_SIZES_SQL = """
+WITH s AS (SELECT appid, COUNT(DISTINCT achievement_name) AS size FROM achievement_rates GROUP BY appid)
+SELECT size, COUNT(*) AS apps FROM s GROUP BY size
+"""
+
+ACHIEVEMENT_COVERAGE_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT (SELECT COUNT(DISTINCT appid) FROM app_catalog) AS catalog_apps,
+       (SELECT COUNT(DISTINCT appid) FROM app_catalog WHERE name IS NOT NULL) AS named_apps,
+       (SELECT COUNT(DISTINCT appid) FROM player_counts) AS counted_apps,
+       (SELECT COUNT(DISTINCT appid) FROM achievement_rates) AS rated_apps,
+       (SELECT COUNT(*) FROM achievement_rates) AS rate_rows,
+       (SELECT COUNT(DISTINCT appid) FROM silver) AS eligible_apps,
+       (SELECT COUNT(*) FROM silver) AS eligible_rows
+"""
+
+COMPARE_CATALOG_CCU_SQL = """
+WITH c AS (SELECT appid, MAX(ccu) AS catalog_ccu FROM app_catalog GROUP BY appid),
+     p AS (SELECT appid, MAX(player_count) AS player_count FROM player_counts GROUP BY appid)
+SELECT c.appid, catalog_ccu, player_count, catalog_ccu - player_count AS difference,
+       catalog_ccu IS NULL AS catalog_missing
+FROM c JOIN p ON c.appid = p.appid
+"""

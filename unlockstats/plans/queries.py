@@ -308,7 +308,7 @@ def lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_lookup_requests(spark: SparkSession, root: str,
-                          base_url: str = "https://api.steampowered.com") -> DataFrame:
+                          base_url: str = "https://api.example.com") -> DataFrame:
     return lookups.build_lookup_requests(tables.app_catalog(spark, root), base_url)
 
 
