@@ -22,17 +22,26 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _NUMBER_TYPES = ("BIGINT", "DOUBLE")
 
 
+# White space JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
+
 def _stripped(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def trimmed_body(body: Column) -> Column:
+    """A body without the JSON white space around it."""
+    return F.trim(body, F.lit(JSON_SPACE))
+
+
 def json_value(body: Column) -> Column:
     """VARIANT of a body that is one well-formed JSON value, else null.
 
     The parser stops after the first value, so an object must also end with
     its closing brace (and an array with its bracket) to count as whole.
     """
-    text = _stripped(body)
+    text = trimmed_body(body)
     whole = (F.when(text.startswith("{"), text.endswith("}"))
              .when(text.startswith("["), text.endswith("]"))
              .otherwise(F.lit(True)))
@@ -41,7 +50,7 @@ def json_value(body: Column) -> Column:
 
 def json_object(body: Column) -> Column:
     """VARIANT of a body that is one JSON object (white space around it allowed)."""
-    text = _stripped(body)
+    text = trimmed_body(body)
     return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(body))
 
 
@@ -135,9 +144,12 @@ def achievement_elements(parsed: Column) -> Column:
     return F.filter(F.coalesce(items, F.array().cast(ELEMENT_TYPE)), lambda e: e.isNotNull())
 
 
-def achievement_lookup(status: Column, body: Column) -> Column:
-    """struct<ok boolean, elements array<struct<name, percent>>> of one lookup."""
-    parsed = json_object(body)
+def achievement_lookup(status: Column, parsed: Column) -> Column:
+    """struct<ok boolean, elements array<struct<name, percent>>> of one lookup.
+
+    ``parsed`` is the body as :func:`json_object` returns it; parse it once in
+    a projection of its own so the two uses here share it.
+    """
     ok = F.coalesce(achievement_ok(status, parsed), F.lit(False))
     return F.struct(ok.alias("ok"),
                     F.when(ok, achievement_elements(parsed))

@@ -36,10 +36,16 @@ def stop_reason(body: Column, entries: Column) -> Column:
 
 
 def checked_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed entries and ``problem``: why the page would stop its crawl (null when valid)."""
-    entries = page_entries_map(F.col("body"))
-    return pages.select("load_id", "page", "fetched_at", entries.alias("entries"),
-                        stop_reason(F.col("body"), entries).alias("problem"))
+    """Pages with their parsed entries and ``problem``: why the page would stop its crawl (null when valid).
+
+    The result comes out of a one-row generator so that filters on it run
+    after the single parse of each body rather than being pushed below it.
+    """
+    parsed = pages.select("load_id", "page", "fetched_at", "body",
+                          page_entries_map(F.col("body")).alias("_entries"))
+    checked = F.struct(F.col("_entries").alias("entries"),
+                       stop_reason(F.col("body"), F.col("_entries")).alias("problem"))
+    return parsed.select("load_id", "page", "fetched_at", F.inline_outer(F.array(checked)))
 
 
 def crawl_cuts(checked: DataFrame) -> DataFrame:

@@ -18,6 +18,19 @@ from unlockstats.operators.ranking import number_rows, top_rows
 ATTEMPT = ["load_id", "appid"]
 
 
+def with_lookup(responses: DataFrame, name: str = "l") -> DataFrame:
+    """Add the parsed outcome of each achievement lookup as struct ``name`` (ok, elements).
+
+    The body is parsed once per row.  The outcome comes out of a one-row
+    generator, so a later filter on it stays above the parse instead of
+    being pushed below it, where it would parse every body a second time
+    and before the rows are spread over the cluster.
+    """
+    parsed = responses.withColumn("_parsed", P.json_object(F.col("body")))
+    outcome = F.struct(P.achievement_lookup(F.col("status"), F.col("_parsed")).alias(name))
+    return parsed.select(*responses.columns, F.inline_outer(F.array(outcome)))
+
+
 # --- worklists -----------------------------------------------------------------
 
 def named_apps(catalog: DataFrame) -> DataFrame:
@@ -73,8 +86,7 @@ def parse_player_responses(responses: DataFrame) -> DataFrame:
 
 def parse_achievement_responses(responses: DataFrame) -> DataFrame:
     """Every achievement lookup: whether it succeeded and how many elements it yields."""
-    lookup = P.achievement_lookup(F.col("status"), F.col("body"))
-    return responses.select("load_id", "appid", "requested_at", "status", lookup.alias("l")).select(
+    return with_lookup(responses).select(
         "load_id", "appid", "requested_at", "status", F.col("l.ok").alias("ok"),
         F.size("l.elements").cast("bigint").alias("elements"))
 
@@ -88,29 +100,33 @@ def achievement_rows(lookups: DataFrame, *carry: str) -> DataFrame:
 
 def flatten_achievement_responses(responses: DataFrame) -> DataFrame:
     """Every successful lookup flattened to one row per achievement."""
-    lookups = responses.select("load_id", "appid", "requested_at",
-                               P.achievement_lookup(F.col("status"), F.col("body")).alias("l"))
+    lookups = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
     return achievement_rows(lookups, "load_id", "appid", "requested_at")
 
 
-def classify(kind: str) -> Column:
-    """Outcome of one lookup: transport_error, http_error, ok, empty or bad_body."""
-    status = F.col("status")
-    if kind == "players":
-        count = P.player_count_value(status, F.col("body"))
-        body_outcome = F.when(count.isNotNull(), "ok").otherwise("bad_body")
-    else:
-        lookup = P.achievement_lookup(status, F.col("body"))
-        body_outcome = (F.when(~lookup["ok"], "bad_body")
-                        .when(F.size(lookup["elements"]) == 0, "empty").otherwise("ok"))
+def _outcome(status: Column, body_outcome: Column) -> Column:
     return F.when(status.isNull(), "transport_error").when(status >= 400, "http_error").otherwise(body_outcome)
 
 
+def classify_players(responses: DataFrame) -> DataFrame:
+    """Outcome of each player lookup: transport_error, http_error, ok or bad_body."""
+    count = P.player_count_value(F.col("status"), F.col("body"))
+    outcome = _outcome(F.col("status"), F.when(count.isNotNull(), "ok").otherwise("bad_body"))
+    return responses.select(F.lit("players").alias("kind"), "load_id", "appid", "requested_at", "status",
+                            outcome.alias("outcome"))
+
+
+def classify_achievements(responses: DataFrame) -> DataFrame:
+    """Outcome of each achievement lookup: transport_error, http_error, ok, empty or bad_body."""
+    looked = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
+    body_outcome = (F.when(~F.col("l.ok"), "bad_body")
+                    .when(F.size("l.elements") == 0, "empty").otherwise("ok"))
+    return looked.select(F.lit("achievements").alias("kind"), "load_id", "appid", "requested_at", "status",
+                         _outcome(F.col("status"), body_outcome).alias("outcome"))
+
+
 def classify_responses(players: DataFrame, achievements: DataFrame) -> DataFrame:
-    cols = ["load_id", "appid", "requested_at", "status"]
-    return (players.select(F.lit("players").alias("kind"), *cols, classify("players").alias("outcome"))
-            .unionByName(achievements.select(F.lit("achievements").alias("kind"), *cols,
-                                             classify("achievements").alias("outcome"))))
+    return classify_players(players).unionByName(classify_achievements(achievements))
 
 
 def lookup_outcomes(classified: DataFrame) -> DataFrame:
@@ -144,8 +160,7 @@ def ingest_player_counts(catalog: DataFrame, responses: DataFrame,
 def ok_attempts(responses: DataFrame) -> DataFrame:
     """Latest attempt per (run, app) with its parsed outcome as ``l``."""
     attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))
-    return attempts.select(*ATTEMPT, "requested_at",
-                           P.achievement_lookup(F.col("status"), F.col("body")).alias("l"))
+    return with_lookup(attempts).select(*ATTEMPT, "requested_at", "l")
 
 
 def ingest_achievements(counts: DataFrame, responses: DataFrame,
@@ -339,8 +354,7 @@ def merge_player_counts(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def latest_achievement_lists(responses: DataFrame) -> DataFrame:
     """Per app, its newest ok lookup (latest request, then greater run, then body)."""
-    lookups = responses.select("load_id", "appid", "requested_at", "body",
-                               P.achievement_lookup(F.col("status"), F.col("body")).alias("l"))
+    lookups = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
     ok = lookups.filter(F.col("l.ok"))
     best = ok.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "body")).alias("w"))
     return best.select("appid", F.col("w.requested_at").alias("requested_at"),
@@ -350,8 +364,7 @@ def latest_achievement_lists(responses: DataFrame) -> DataFrame:
 def current_achievement_rates(responses: DataFrame) -> DataFrame:
     """Rows of each app's newest ok list: one per non-null name, last element wins."""
     winners = latest_achievement_lists(responses)
-    lookups = responses.select("load_id", "appid", "requested_at",
-                               P.achievement_lookup(F.col("status"), F.col("body")).alias("l"))
+    lookups = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
     chosen = lookups.join(winners, ["appid", "requested_at", "load_id"], "left_semi")
     rows = last_element_per_name(chosen)
     return rows.select("appid", "achievement_name", "percentage", "load_id", "requested_at")

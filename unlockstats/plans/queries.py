@@ -270,10 +270,7 @@ def lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_achievement_names(spark: SparkSession, root: str) -> DataFrame:
-    from unlockstats.functions import payloads as P
-    responses = tables.achievement_responses(spark, root)
-    looked = responses.select("load_id", "appid", "requested_at",
-                              P.achievement_lookup(F.col("status"), F.col("body")).alias("l"))
+    looked = lookups.with_lookup(tables.achievement_responses(spark, root))
     return quality.repeated_achievement_names(looked)
 
 

@@ -13,14 +13,33 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry raw response bodies, parsed row by row.
+RAW_BODY_TABLES = frozenset({"catalog_pages", "player_responses", "achievement_responses"})
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over the cluster when the scan yields fewer splits than cores.
+
+    Parsing JSON bodies is CPU work per row; a folder of a few large files
+    with one row group each would otherwise parse in a handful of tasks.
+    A scan that is already split finely enough is returned unchanged, so
+    this adds no shuffle at scale.  Filters and column pruning still reach
+    the scan below the repartition.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one of the known tables under ``root`` with its declared schema.
 
     Filters and projections applied later reach the Parquet scan, so only
-    the needed columns and row groups are read.
+    the needed columns and row groups are read.  Raw response tables are
+    spread over the cluster before their bodies are parsed.
     """
     configure(spark)
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in RAW_BODY_TABLES else df
 
 
 def catalog_pages(spark: SparkSession, root: str) -> DataFrame:
