@@ -375,3 +375,55 @@ def crawl_report(root):
             page += 1
         out.append((load_id, len(crawl), page, reason, page, entries, sum(1 for p in crawl if p > page)))
     return out
+
+
+INTEGER_FIELDS = ("positive", "negative", "ccu", "price", "initialprice", "discount",
+                  "average_forever", "median_forever", "userscore")
+TEXT_FIELDS = ("developer", "publisher", "owners", "score_rank", "languages", "genre")
+
+
+def widen_catalog_attributes(root):
+    out = []
+    for e in catalog_entries(load(root, "catalog_pages")):
+        p = e["payload"] if isinstance(e["payload"], dict) else {}
+
+        def integer(v):
+            if isinstance(v, int) and not isinstance(v, bool):
+                return v
+            return int(v) if isinstance(v, str) and STRICT_INT.fullmatch(v) else None
+        out.append((e["load_id"], e["source_page"], e["appid"], *[text(p.get(f)) for f in TEXT_FIELDS],
+                    *[integer(p.get(f)) for f in INTEGER_FIELDS]))
+    return out
+
+
+def catalog_repeats(root):
+    seen = defaultdict(list)
+    for e in catalog_entries(load(root, "catalog_pages")):
+        if e["appid"] is not None:
+            seen[(e["load_id"], e["appid"])].append(e["source_page"])
+    return [(k[0], k[1], len(v), sorted(set(v))) for k, v in seen.items() if len(v) >= 2]
+
+
+def parse_achievement_responses(root):
+    out = []
+    for r in load(root, "achievement_responses"):
+        ok, items = achievement_lookup(r["status"], r["body"])
+        out.append((r["load_id"], r["appid"], r["requested_at"], r["status"], ok, len(items) if ok else 0))
+    return out
+
+
+def repeated_achievement_names(root):
+    out = []
+    for r in load(root, "achievement_responses"):
+        ok, items = achievement_lookup(r["status"], r["body"])
+        if ok:
+            counts = Counter(n for n, _ in items if n is not None)
+            out += [(r["load_id"], r["appid"], r["requested_at"], n, c) for n, c in counts.items() if c >= 2]
+    return out
+
+
+def lookup_outcomes(root):
+    groups = defaultdict(list)
+    for kind, load_id, appid, _, _, outcome in classify_responses(root):
+        groups[(kind, load_id, outcome)].append(appid)
+    return [(k[0], k[1], k[2], len(v), len(set(v))) for k, v in groups.items()]

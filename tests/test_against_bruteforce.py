@@ -37,6 +37,16 @@ CASES = {
     "catalog_crawl_report": (Q.catalog_crawl_report, B.crawl_report,
                              ["load_id", "pages", "stop_page", "stop_reason", "kept_pages", "entries",
                               "pages_after_stop"]),
+    "widen_catalog_attributes": (Q.widen_catalog_attributes, B.widen_catalog_attributes,
+                                 ["load_id", "source_page", "appid", "developer", "publisher", "owners",
+                                  "score_rank", "languages", "genre", "positive", "negative", "ccu", "price",
+                                  "initialprice", "discount", "average_forever", "median_forever", "userscore"]),
+    "catalog_repeats": (Q.catalog_repeats, B.catalog_repeats, ["load_id", "appid", "entries", "pages"]),
+    "parse_achievement_responses": (Q.parse_achievement_responses, B.parse_achievement_responses,
+                                    ["load_id", "appid", "requested_at", "status", "ok", "elements"]),
+    "repeated_achievement_names": (Q.repeated_achievement_names, B.repeated_achievement_names,
+                                   ["load_id", "appid", "requested_at", "achievement_name", "occurrences"]),
+    "lookup_outcomes": (Q.lookup_outcomes, B.lookup_outcomes, ["kind", "load_id", "outcome", "attempts", "apps"]),
 }
 
 

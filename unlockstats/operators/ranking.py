@@ -5,7 +5,9 @@ one task, and partitioning by a run id does the same for each run.  Here
 the rows are range-partitioned on the (group, order) keys, numbered inside
 each partition by an Arrow batch function, and shifted by the sizes of the
 earlier partitions, which form a table with one row per partition and
-group.  Ties on every key must be interchangeable rows.
+group.  The numbered rows are checkpointed once, so the sizes and the rows
+come from the same partitioning.  Ties on every key must be interchangeable
+rows.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unlockstats.session import ensure_checkpoint_dir
+
 _PART, _LOCAL = "_rank_part", "_rank_local"
 
 
@@ -69,7 +73,10 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], *, partition_by: Sequ
     out_schema = T.StructType(
         ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)]
         + [T.StructField(_running_name(f), T.LongType(), False) for f in flags])
-    numbered = ranged.mapInArrow(_numbering(flags), out_schema)
+    # Both uses below must see the same partitioning; a checkpoint pins it,
+    # since range bounds come from sampling and could differ if recomputed.
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = ranged.mapInArrow(_numbering(flags), out_schema).checkpoint(eager=True)
 
     # One row per (partition, group): where the group starts in the partition,
     # how many rows it has there and the running sums before it.

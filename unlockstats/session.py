@@ -6,11 +6,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on.  A repeated key in a JSON body keeps its last
-# value, as a JSON decoder does; timestamps are read and printed in UTC.
+# Settings every job relies on: a repeated key in a JSON body keeps its last
+# value, as a JSON decoder does.  Day boundaries are computed in UTC by the
+# jobs themselves, whatever the session time zone.
 JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -31,6 +31,7 @@ def build_session(app_name: str = "unlockstats", master: str | None = None, **co
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
         **JOB_SETTINGS,
     }
     defaults.update(conf)
@@ -52,6 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set under the shared folder only when unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = sc.getConf().get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/unlockstats/checkpoints"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/unlockstats/{purpose}-{uuid.uuid4().hex[:12]}"
