@@ -252,3 +252,54 @@ ranked AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY player_count DESC, appid) AS
            FROM apps WHERE player_count IS NOT NULL)
 SELECT rank, appid, player_count FROM ranked WHERE rank <= 100
 """
+
+
+def app_genres(catalog: DataFrame) -> DataFrame:
+    """Distinct (appid, genre) from the catalog's comma-separated genre lists, over all entries."""
+    listed = F.transform(F.split(F.col("genre"), ","), lambda g: F.trim(g))
+    return (catalog.filter(F.col("appid").isNotNull()).select("appid", F.explode(listed).alias("genre"))
+            .filter(F.col("genre") != "").distinct())
+
+
+def genre_completion_summary(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog genre: eligible apps and games, their mean completion rate and the hardest rate.
+
+    ``mean_completion_percent`` is the unweighted mean of the games' mean
+    rates; ``lowest_hardest_percent`` the least of their hardest rates.
+    """
+    games = summary.join(app_genres(catalog), "appid")
+    return games.groupBy("genre").agg(
+        F.count_distinct("appid").alias("apps"),
+        F.count(F.lit(1)).alias("games"),
+        F.avg("avg_completion_percent").alias("mean_completion_percent"),
+        F.min("hardest_achievement_percent").alias("lowest_hardest_percent"))
+
+
+def shared_achievement_names(silver: DataFrame) -> DataFrame:
+    """Achievement names used by more than one eligible app, with their spread of unlock rates."""
+    return (silver.filter(F.col("achievement_name").isNotNull())
+            .groupBy("achievement_name").agg(
+                F.count_distinct("appid").alias("apps"), F.count(F.lit(1)).alias("rows"),
+                F.avg("percentage").alias("mean_percentage"), F.min("percentage").alias("lowest_percentage"),
+                F.max("percentage").alias("highest_percentage"))
+            .filter(F.col("apps") >= 2))
+
+
+GENRE_COMPLETION_SUMMARY_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+games AS (
+  SELECT appid, game_name, AVG(percentage) AS avg_completion_percent, MIN(percentage) AS hardest
+  FROM silver GROUP BY appid, game_name),
+genres AS (
+  SELECT DISTINCT appid, trim(g) AS genre
+  FROM app_catalog, unnest(string_split(genre, ',')) AS t(g)
+  WHERE appid IS NOT NULL AND trim(g) <> '')
+SELECT genre, COUNT(DISTINCT g.appid) AS apps, COUNT(*) AS games,
+       AVG(avg_completion_percent) AS mean_completion_percent, MIN(hardest) AS lowest_hardest_percent
+FROM games JOIN genres g ON games.appid = g.appid GROUP BY genre
+"""
+
+SHARED_ACHIEVEMENT_NAMES_SQL = curate.ELIGIBLE_ROWS_SQL + """
+SELECT achievement_name, COUNT(DISTINCT appid) AS apps, COUNT(*) AS rows, AVG(percentage) AS mean_percentage,
+       MIN(percentage) AS lowest_percentage, MAX(percentage) AS highest_percentage
+FROM silver WHERE achievement_name IS NOT NULL GROUP BY achievement_name HAVING COUNT(DISTINCT appid) >= 2
+"""

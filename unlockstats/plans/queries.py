@@ -110,6 +110,14 @@ def approx_player_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return marts.approx_player_count_quantiles(tables.player_counts(spark, root))
 
 
+def genre_completion_summary(spark: SparkSession, root: str) -> DataFrame:
+    return marts.genre_completion_summary(_summary(spark, root), tables.app_catalog(spark, root))
+
+
+def shared_achievement_names(spark: SparkSession, root: str) -> DataFrame:
+    return marts.shared_achievement_names(_silver(spark, root))
+
+
 def silver_rejections(spark: SparkSession, root: str) -> DataFrame:
     return curate.silver_rejections(tables.achievement_rates(spark, root))
 
