@@ -277,14 +277,32 @@ def build_lookup_requests(catalog: DataFrame, base_url: str, players_path: str =
 # --- change over runs ----------------------------------------------------------
 
 def consecutive_runs(responses: DataFrame) -> DataFrame:
-    """(previous_load_id, load_id) for each pair of consecutive run ids.
+    """(load_id, next_load_id) for each pair of consecutive run ids.
 
     The window runs over the distinct run ids only, one row per lookup run.
     """
     runs = responses.select("load_id").distinct()
     w = Window.orderBy("load_id")
-    return runs.select(F.lag("load_id").over(w).alias("previous_load_id"), "load_id").filter(
-        F.col("previous_load_id").isNotNull())
+    return runs.select("load_id", F.lead("load_id").over(w).alias("next_load_id"))
+
+
+def pair_with_previous_run(values: DataFrame, runs: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Rows (key, previous_load_id, load_id, previous value, value) for consecutive runs with both values.
+
+    Each value is sent once as the current value of its run and once as the
+    previous value of the next run; one aggregation on (key, run) pairs
+    them, so the values are computed and shuffled once, with no self-join.
+    """
+    tagged = values.join(F.broadcast(runs), "load_id").select(
+        *key, F.explode(F.array(
+            F.struct(F.col("load_id").alias("run"), F.lit(None).cast("bigint").alias("prev_run"),
+                     F.col(value).alias("cur"), F.lit(None).cast(values.schema[value].dataType).alias("prev")),
+            F.struct(F.col("next_load_id").alias("run"), F.col("load_id").alias("prev_run"),
+                     F.lit(None).cast(values.schema[value].dataType).alias("cur"), F.col(value).alias("prev")),
+        )).alias("t")).filter(F.col("t.run").isNotNull())
+    paired = tagged.groupBy(*key, F.col("t.run").alias("load_id")).agg(
+        F.max("t.prev_run").alias("previous_load_id"), F.max("t.cur").alias("cur"), F.max("t.prev").alias("prev"))
+    return paired.filter(F.col("cur").isNotNull() & F.col("prev").isNotNull())
 
 
 def player_count_changes(responses: DataFrame) -> DataFrame:
@@ -292,13 +310,9 @@ def player_count_changes(responses: DataFrame) -> DataFrame:
     attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))
     values = attempts.select(*ATTEMPT, P.player_count_value(F.col("status"), F.col("body")).alias("v")) \
         .filter(F.col("v").isNotNull())
-    pairs = consecutive_runs(responses)
-    cur = values.join(pairs, "load_id")
-    prev = values.select(F.col("load_id").alias("previous_load_id"), "appid", F.col("v").alias("previous_count"))
-    joined = cur.join(prev, ["previous_load_id", "appid"])
-    return joined.select("appid", "previous_load_id", "load_id", "previous_count",
-                         F.col("v").alias("player_count"),
-                         (F.col("v") - F.col("previous_count")).alias("change"))
+    paired = pair_with_previous_run(values, consecutive_runs(responses), ["appid"], "v")
+    return paired.select("appid", "previous_load_id", "load_id", F.col("prev").alias("previous_count"),
+                         F.col("cur").alias("player_count"), (F.col("cur") - F.col("prev")).alias("change"))
 
 
 def last_element_per_name(lookups: DataFrame) -> DataFrame:
@@ -315,13 +329,10 @@ def last_element_per_name(lookups: DataFrame) -> DataFrame:
 def achievement_rate_drift(responses: DataFrame) -> DataFrame:
     """Per achievement and pair of consecutive runs with a rate in both, the change."""
     rates = last_element_per_name(ok_attempts(responses)).filter(F.col("percentage").isNotNull())
-    pairs = consecutive_runs(responses)
-    cur = rates.join(pairs, "load_id")
-    prev = rates.select(F.col("load_id").alias("previous_load_id"), "appid", "achievement_name",
-                        F.col("percentage").alias("previous_percentage"))
-    joined = cur.join(prev, ["previous_load_id", "appid", "achievement_name"])
-    return joined.select("appid", "achievement_name", "previous_load_id", "load_id", "previous_percentage",
-                         "percentage", (F.col("percentage") - F.col("previous_percentage")).alias("change"))
+    paired = pair_with_previous_run(rates, consecutive_runs(responses), ["appid", "achievement_name"], "percentage")
+    return paired.select("appid", "achievement_name", "previous_load_id", "load_id",
+                         F.col("prev").alias("previous_percentage"), F.col("cur").alias("percentage"),
+                         (F.col("cur") - F.col("prev")).alias("change"))
 
 
 # --- current tables (merge) ----------------------------------------------------
@@ -353,20 +364,16 @@ def merge_player_counts(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def latest_achievement_lists(responses: DataFrame) -> DataFrame:
-    """Per app, its newest ok lookup (latest request, then greater run, then body)."""
-    lookups = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
-    ok = lookups.filter(F.col("l.ok"))
-    best = ok.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "body")).alias("w"))
-    return best.select("appid", F.col("w.requested_at").alias("requested_at"),
-                       F.col("w.load_id").alias("load_id"))
+    """Per app, its newest ok lookup (latest request, then greater run, then body), parsed."""
+    ok = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body")).filter(F.col("l.ok"))
+    best = ok.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "status", "body")).alias("w"))
+    winners = best.select("appid", "w.requested_at", "w.load_id", "w.status", "w.body")
+    return with_lookup(winners).select("appid", "requested_at", "load_id", "l")
 
 
 def current_achievement_rates(responses: DataFrame) -> DataFrame:
     """Rows of each app's newest ok list: one per non-null name, last element wins."""
-    winners = latest_achievement_lists(responses)
-    lookups = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
-    chosen = lookups.join(winners, ["appid", "requested_at", "load_id"], "left_semi")
-    rows = last_element_per_name(chosen)
+    rows = last_element_per_name(latest_achievement_lists(responses))
     return rows.select("appid", "achievement_name", "percentage", "load_id", "requested_at")
 
 

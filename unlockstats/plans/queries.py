@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from unlockstats import settings as S
 from unlockstats.operators import catalog, curate, lookups, marts, quality
+from unlockstats.operators.ranking import top_rows
 from unlockstats.plans import jobs
 from unlockstats.session import new_run_dir
 from unlockstats.sources import tables
-from unlockstats.sources.responses import union_responses, write_responses
+from unlockstats.sources.responses import read_responses, union_responses, write_responses
 from unlockstats.sources.storage import Lakehouse
 
 
@@ -136,7 +137,6 @@ def most_played_apps(spark: SparkSession, root: str) -> DataFrame:
     counts = tables.player_counts(spark, root)
     per_app = counts.groupBy("appid").agg(F.max("player_count").alias("player_count")).filter(
         F.col("player_count").isNotNull())
-    from unlockstats.operators.ranking import top_rows
     return top_rows(per_app, [F.col("player_count").desc(), F.col("appid").asc()], S.TOP_K)
 
 
@@ -287,7 +287,6 @@ def union_responses_query(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "responses")
     write_responses(union_responses(tables.catalog_pages(spark, root), tables.player_responses(spark, root),
                                     tables.achievement_responses(spark, root)), path)
-    from unlockstats.sources.responses import read_responses
     return read_responses(spark, path)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from unlockstats import schemas
-from unlockstats.functions import payloads as P
 from unlockstats.operators import catalog, lookups
 from unlockstats.session import configure
 
