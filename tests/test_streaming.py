@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same, rows_of
 from unlockstats.operators import catalog, curate, lookups, marts
 from unlockstats.sources import tables
+from unlockstats.streaming import catalog as catalog_stream
 from unlockstats.streaming import loads, summary
 
 
@@ -39,7 +40,7 @@ def arrive(folder: str, path: str):
     os.replace(tmp, target)
 
 
-def run_in_stages(spark, load, folder, paths, stages):
+def run_in_stages(spark, load, folder, paths, stages, read=None):
     out = tempfile.mkdtemp(prefix="sink-")
     checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
     landed = 0
@@ -50,7 +51,7 @@ def run_in_stages(spark, load, folder, paths, stages):
         load(spark, folder, f"{out}/table", checkpoint, max_files_per_trigger=1)
     # A run with nothing new adds nothing.
     load(spark, folder, f"{out}/table", checkpoint, max_files_per_trigger=1)
-    return spark.read.parquet(f"{out}/table")
+    return read(spark, f"{out}/table") if read else spark.read.parquet(f"{out}/table")
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,8 @@ def test_achievement_stream_restarts(spark, root):
 def test_catalog_stream_waits_for_earlier_pages(spark, root, order):
     # Pages arrive out of order (sorted by page number across crawls), in several pieces.
     folder, paths = land_in_pieces(root, "catalog_pages", 6, order=order)
-    got = run_in_stages(spark, loads.load_catalog_pages, folder, paths, [1, 2, 4, 6])
+    got = run_in_stages(spark, catalog_stream.load_catalog_pages, folder, paths, [1, 2, 4, 6],
+                        catalog_stream.read_catalog_rows)
     expected = catalog.ingest_catalog(tables.catalog_pages(spark, root))
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 

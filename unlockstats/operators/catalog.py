@@ -48,13 +48,16 @@ def checked_pages(pages: DataFrame) -> DataFrame:
     return parsed.select("load_id", "page", "fetched_at", F.inline_outer(F.array(checked)))
 
 
-def crawl_cuts(checked: DataFrame) -> DataFrame:
+def crawl_cuts(checked: DataFrame, present: DataFrame | None = None) -> DataFrame:
     """Per crawl: the first page that is missing or bad, and why.
 
-    A page number is missing when it is 0 or follows a present page and is
-    not present itself; the anti-join finds those without ordering pages.
+    ``checked`` has ``load_id, page, problem``; ``present`` lists the page
+    numbers (by default those of ``checked``); passing the raw page keys
+    keeps the body parse out of the gap search.  A page number is missing
+    when it is 0 or follows a present page and is not present itself; the
+    anti-join finds those without ordering pages.
     """
-    present = checked.select("load_id", "page").distinct()
+    present = (checked if present is None else present).select("load_id", "page").distinct()
     gaps = (present.select("load_id", (F.col("page") + 1).alias("page"))
             .unionByName(present.select("load_id", F.lit(0).cast("bigint").alias("page")))
             .join(present, PAGE, "left_anti")
@@ -70,7 +73,7 @@ def crawl_cuts(checked: DataFrame) -> DataFrame:
 def kept_pages(pages: DataFrame) -> DataFrame:
     """Pages before their crawl's cut, with their entries map."""
     checked = checked_pages(pages)
-    cuts = crawl_cuts(checked)
+    cuts = crawl_cuts(checked, pages)
     return (checked.join(cuts, "load_id")
             .filter(F.col("page") < F.col("stop_page"))
             .select("load_id", "page", "fetched_at", "entries"))
@@ -155,7 +158,7 @@ def catalog_repeats(entries: DataFrame) -> DataFrame:
 def crawl_report(pages: DataFrame) -> DataFrame:
     """Per crawl: pages fetched, where and why ingestion stopped, entries kept."""
     checked = checked_pages(pages)
-    cuts = crawl_cuts(checked)
+    cuts = crawl_cuts(checked, pages)
     joined = checked.join(cuts, "load_id")
     before = F.col("page") < F.col("stop_page")
     return joined.groupBy("load_id", "stop_page", "stop_reason").agg(

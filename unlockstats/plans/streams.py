@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unlockstats.session import new_run_dir
 from unlockstats.sources.tables import table_path
-from unlockstats.streaming import loads, summary
+from unlockstats.streaming import catalog, loads, summary
 
 
-def _run(spark: SparkSession, root: str, table: str, load) -> DataFrame:
+def _run(spark: SparkSession, root: str, table: str, load, read=None) -> DataFrame:
     run = new_run_dir(spark, f"stream-{table}")
     out, checkpoint = f"{run}/table", f"{run}/checkpoint"
     load(spark, root, out, checkpoint, pattern=table_path("", table).lstrip("/"))
-    return spark.read.parquet(out)
+    return read(spark, out) if read else spark.read.parquet(out)
 
 
 def stream_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, "catalog_pages", loads.load_catalog_pages)
+    return _run(spark, root, "catalog_pages", catalog.load_catalog_pages, catalog.read_catalog_rows)
 
 
 def stream_player_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,12 @@
-"""Streaming bronze loads: player counts, achievement rows and catalog pages."""
+"""Streaming bronze loads of lookup responses: player counts and achievement rows."""
 
 from __future__ import annotations
 
-import json
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from unlockstats import schemas
-from unlockstats.operators import catalog, lookups
+from unlockstats.operators import lookups
 from unlockstats.session import configure
 
 
@@ -70,73 +64,3 @@ def load_achievement_responses(spark: SparkSession, landing: str, out: str, chec
                                max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
     stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
     run_to_files(achievement_stream_rows(stream), out, checkpoint)
-
-
-# --- catalog pages -------------------------------------------------------------
-
-CATALOG_OUT = "load_id bigint, source_page bigint, appid bigint, name string"
-CRAWL_STATE = "next_page bigint, stopped boolean, pending string"
-
-
-def page_rows(pages: DataFrame) -> DataFrame:
-    """Each arriving page as rows: one per entry of a valid page, one marker row for a bad page."""
-    checked = pages.select("load_id", "page", catalog.page_entries_map(F.col("body")).alias("entries"),
-                           F.col("body"))
-    checked = checked.select("load_id", "page", "entries",
-                             catalog.stop_reason(F.col("body"), F.col("entries")).isNull().alias("valid"))
-    entry = F.explode_outer(F.when(F.col("valid"), F.col("entries")))
-    rows = checked.select("load_id", "page", "valid", entry.alias("key", "payload"))
-    return rows.select("load_id", "page", "valid", catalog.app_key(F.col("key")).alias("appid"),
-                       catalog.entry_name(F.col("payload")).alias("name"))
-
-
-def _advance_crawl(key, batches, state):
-    """Emit pages of one crawl in page order, stopping for good at its first bad page.
-
-    State holds the next page to emit and the pages that arrived ahead of it.
-    """
-    (load_id,) = key
-    if state.exists:
-        next_page, stopped, pending_text = state.get
-        pending = {int(k): v for k, v in json.loads(pending_text).items()}
-    else:
-        next_page, stopped, pending = 0, False, {}
-    for pdf in batches:
-        for page, rows in pdf.groupby("page", sort=False):
-            page = int(page)
-            if stopped or page < next_page or page in pending:
-                continue
-            valid = bool(rows["valid"].iloc[0])
-            entries = []
-            if valid:
-                ids = rows["appid"].astype("Int64").tolist()
-                entries = [[None if a is pd.NA else int(a), n] for a, n in zip(ids, rows["name"].tolist())]
-            pending[page] = [valid, entries]
-    out = []
-    while not stopped and next_page in pending:
-        valid, entries = pending.pop(next_page)
-        if not valid:
-            stopped = True
-            pending = {}
-            break
-        out.extend((load_id, next_page, a, n) for a, n in entries)
-        next_page += 1
-    state.update((next_page, stopped, json.dumps(pending)))
-    yield pd.DataFrame(out, columns=["load_id", "source_page", "appid", "name"]).astype(
-        {"load_id": "int64", "source_page": "int64", "appid": "Int64"})
-
-
-def catalog_stream_rows(pages: DataFrame) -> DataFrame:
-    """Bronze catalog rows of arriving pages, each page released once all earlier ones are known."""
-    return page_rows(pages).groupBy("load_id").applyInPandasWithState(
-        _advance_crawl, CATALOG_OUT, CRAWL_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def load_catalog_pages(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
-    stream = read_landing(spark, landing, schemas.CATALOG_PAGES, max_files_per_trigger, pattern)
-    run_to_files(catalog_stream_rows(stream), out, checkpoint)
-
-
-# Executors run the crawl state function without needing this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
