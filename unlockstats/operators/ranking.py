@@ -5,8 +5,8 @@ one task, and partitioning by a run id does the same for each run.  Here
 the rows are range-partitioned on the (group, order) keys, numbered inside
 each partition by an Arrow batch function, and shifted by the sizes of the
 earlier partitions, which form a table with one row per partition and
-group.  The numbered rows are checkpointed once, so the sizes and the rows
-come from the same partitioning.  Ties on every key must be interchangeable
+group.  The numbered rows are written once, so the sizes and the rows come
+from the same partitioning.  Ties on every key must be interchangeable
 rows.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from unlockstats.session import ensure_checkpoint_dir
+from unlockstats.session import new_run_dir
 
 _PART, _LOCAL = "_rank_part", "_rank_local"
 
@@ -54,6 +54,13 @@ def _numbering(flags: Sequence[str]):
     return number
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` computed once into Parquet files in a folder of this run, then scanned."""
+    path = new_run_dir(df.sparkSession, "numbered")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column], *, partition_by: Sequence[str] = (),
                 position: str = "position", running: dict[str, str] | None = None,
                 partitions: int | None = None) -> DataFrame:
@@ -73,10 +80,10 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], *, partition_by: Sequ
     out_schema = T.StructType(
         ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)]
         + [T.StructField(_running_name(f), T.LongType(), False) for f in flags])
-    # Both uses below must see the same partitioning; a checkpoint pins it,
-    # since range bounds come from sampling and could differ if recomputed.
-    ensure_checkpoint_dir(df.sparkSession)
-    numbered = ranged.mapInArrow(_numbering(flags), out_schema).checkpoint(eager=True)
+    # Both uses below must see the same partitioning.  Range bounds come from
+    # sampling and could differ if the rows were recomputed, so the numbered
+    # rows are written once to the shared folder and read back.
+    numbered = _written(ranged.mapInArrow(_numbering(flags), out_schema))
 
     # One row per (partition, group): where the group starts in the partition,
     # how many rows it has there and the running sums before it.

@@ -53,17 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the shared folder only when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    base = sc.getConf().get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/unlockstats/checkpoints"
-    sc.setCheckpointDir(base)
-    return sc.getCheckpointDir()
-
-
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/unlockstats/{purpose}-{uuid.uuid4().hex[:12]}"
