@@ -127,3 +127,13 @@ def test_achievement_budget_counts_successes(spark):
     responses = lookups_df(spark, [(21, 1, 200, ok), (21, 2, 403, ok), (21, 3, 200, "{}"), (21, 4, 200, ok)])
     rows = lookups.ingest_achievements(counts, responses, max_calls=2).collect()
     assert [(r.appid, r.achievement_name) for r in rows] == [(1, "x")]
+
+
+def test_widen_discovers_fields_and_types(spark):
+    pages = pages_df(spark, ['{"1":{"a":"12","b":1.5,"c":"x","d":null,"e f":3},"2":{"a":7,"b":"2","c":5}}'])
+    wide = catalog.widen_attributes(catalog.catalog_entries(pages), fields={})
+    assert dict(wide.dtypes) == {"load_id": "bigint", "source_page": "bigint", "appid": "bigint", "a": "bigint",
+                                 "b": "double", "c": "string", "d": "string", "e f": "bigint"}
+    rows = {r.appid: r for r in wide.collect()}
+    assert (rows[1].a, rows[1].b, rows[1].c, rows[1]["e f"]) == (12, 1.5, "x", 3)
+    assert (rows[2].a, rows[2].b, rows[2].c, rows[2].d) == (7, 2.0, "5", None)

@@ -109,15 +109,35 @@ def ingest_catalog(pages: DataFrame) -> DataFrame:
     return entries.select("load_id", "source_page", "appid", entry_name(F.col("payload")).alias("name"))
 
 
-def widen_attributes(entries: DataFrame) -> DataFrame:
-    """Payload fields of each entry as typed columns (integers strict, text exact)."""
+def widen_attributes(entries: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+    """Payload fields of each entry as typed columns.
+
+    ``fields`` maps a field name to ``bigint``, ``double`` or ``string``.  By
+    default the catalog's known integer and text fields are exposed; pass
+    ``fields={}`` to discover every field and its type with
+    :func:`profile_fields` first (one small row per field name reaches the
+    driver to build the projection).  Integers are strict (a JSON integer or
+    text holding only an integer), doubles accept numbers and decimal text,
+    and text keeps JSON strings exactly and other values as JSON text.
+    """
+    if fields is None:
+        fields = {**{name: "string" for name in TEXT_FIELDS}, **{name: "bigint" for name in INTEGER_FIELDS}}
+    elif not fields:
+        fields = {r["field"]: r["type"] for r in profile_fields(entries).orderBy("field").collect()}
+    readers = {"bigint": P.strict_integer, "double": P.loose_double, "string": P.text_value}
+
     def field(name):
-        return F.try_variant_get(F.col("payload"), f"$.{name}", "variant")
+        return F.try_variant_get(F.col("payload"), "$" + _json_path_step(name), "variant")
+
+    return entries.select("load_id", "source_page", "appid",
+                          *[readers[kind](field(name)).alias(name) for name, kind in fields.items()])
+
 
-    return entries.select(
-        "load_id", "source_page", "appid",
-        *[P.text_value(field(name)).alias(name) for name in TEXT_FIELDS],
-        *[P.strict_integer(field(name)).alias(name) for name in INTEGER_FIELDS])
+def _json_path_step(name: str) -> str:
+    """A field name as a JSON path step: ``.name`` for plain words, else ``["name"]``."""
+    if name.isascii() and name.replace("_", "a").isalnum() and not name[:1].isdigit():
+        return "." + name
+    return '["' + name.replace('"', '\\"') + '"]'
 
 
 def profile_fields(entries: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ def named_apps(catalog: DataFrame) -> DataFrame:
     return catalog.select("appid", "name").where(F.col("appid").isNotNull() & F.col("name").isNotNull())
 
 
+def identified_apps(counts: DataFrame) -> DataFrame:
+    """Player-count rows with an app id; zero-player apps pass, repeats stay."""
+    return counts.select("appid", "name", "player_count").where(F.col("appid").isNotNull())
+
+
 def player_call_order() -> list[Column]:
     """Order of a player-count run: app id, then name in binary order."""
     return [F.col("appid").asc(), F.col("name").asc()]
@@ -172,8 +177,7 @@ def ingest_achievements(counts: DataFrame, responses: DataFrame,
     """
     attempts = ok_attempts(responses)
     ok = attempts.filter(F.col("l.ok")).select(*ATTEMPT)
-    worklist = counts.select("appid", "name", "player_count")
-    candidates = worklist.join(ok, "appid")
+    candidates = identified_apps(counts).join(ok, "appid")
     numbered = number_rows(candidates, achievement_call_order(), partition_by=["load_id"],
                            position="success")
     taken = numbered.filter(F.col("success") <= max_calls).drop("success")
