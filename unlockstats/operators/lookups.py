@@ -449,10 +449,10 @@ SELECT kind, load_id, apps, attempted, apps - attempted AS missing, extra FROM p
 BUILD_LOOKUP_REQUESTS_SQL = """
 WITH apps AS (SELECT DISTINCT appid FROM app_catalog WHERE appid IS NOT NULL AND name IS NOT NULL)
 SELECT 'players' AS kind, appid,
-       'https://api.example.com/ISteamUserStats/GetNumberOfCurrentPlayers/v1/?appid=' || appid AS url FROM apps
+       'https://api.steampowered.com/ISteamUserStats/GetNumberOfCurrentPlayers/v1/?appid=' || appid AS url FROM apps
 UNION ALL
 SELECT 'achievements', appid,
-       'https://api.example.com/ISteamUserStats/GetGlobalAchievementPercentagesForApp/v2/?gameid=' || appid
+       'https://api.steampowered.com/ISteamUserStats/GetGlobalAchievementPercentagesForApp/v2/?gameid=' || appid
 FROM apps
 """
 

@@ -311,8 +311,7 @@ def lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
                                    tables.player_responses(spark, root), tables.achievement_responses(spark, root))
 
 
-def build_lookup_requests(spark: SparkSession, root: str,
-                          base_url: str = "https://api.example.com") -> DataFrame:
+def build_lookup_requests(spark: SparkSession, root: str, base_url: str = S.STATS_BASE_URL) -> DataFrame:
     return lookups.build_lookup_requests(tables.app_catalog(spark, root), base_url)
 
 

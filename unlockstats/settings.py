@@ -25,6 +25,7 @@ SUMMARY_TABLE = "app_achievement_summary"
 HARDEST_TABLE = "hardest_achievements"
 FRIENDLY_TABLE = "completion_friendly_games"
 
-# Endpoint paths of the stats service, relative to its base URL.
+# Base URL of the public stats service and its endpoint paths, relative to it.
+STATS_BASE_URL = "https://api.steampowered.com"
 PLAYERS_PATH = "ISteamUserStats/GetNumberOfCurrentPlayers/v1/"
 ACHIEVEMENTS_PATH = "ISteamUserStats/GetGlobalAchievementPercentagesForApp/v2/"
