@@ -26,8 +26,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     this adds no shuffle at scale.  Filters and column pruning still reach
     the scan below the repartition.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    try:
+        n = partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    return df.repartition(n) if splits < n else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
