@@ -427,3 +427,12 @@ def lookup_outcomes(root):
     for kind, load_id, appid, _, _, outcome in classify_responses(root):
         groups[(kind, load_id, outcome)].append(appid)
     return [(k[0], k[1], k[2], len(v), len(set(v))) for k, v in groups.items()]
+
+
+def player_count_history(root):
+    out = []
+    for (run, appid), a in latest(load(root, "player_responses")).items():
+        v = player_value(a["status"], a["body"])
+        if v is not None:
+            out.append((appid, run, a["requested_at"], v))
+    return out

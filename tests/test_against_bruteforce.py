@@ -46,6 +46,8 @@ CASES = {
                                     ["load_id", "appid", "requested_at", "status", "ok", "elements"]),
     "repeated_achievement_names": (Q.repeated_achievement_names, B.repeated_achievement_names,
                                    ["load_id", "appid", "requested_at", "achievement_name", "occurrences"]),
+    "player_count_history": (Q.player_count_history, B.player_count_history,
+                             ["appid", "load_id", "requested_at", "player_count"]),
     "lookup_outcomes": (Q.lookup_outcomes, B.lookup_outcomes, ["kind", "load_id", "outcome", "attempts", "apps"]),
 }
 

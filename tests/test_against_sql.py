@@ -28,6 +28,7 @@ CASES = {
     "most_played_apps": (Q.most_played_apps, marts.MOST_PLAYED_APPS_SQL),
     "genre_completion_summary": (Q.genre_completion_summary, marts.GENRE_COMPLETION_SUMMARY_SQL),
     "shared_achievement_names": (Q.shared_achievement_names, marts.SHARED_ACHIEVEMENT_NAMES_SQL),
+    "developer_completion_summary": (Q.developer_completion_summary, marts.DEVELOPER_COMPLETION_SUMMARY_SQL),
     "duplicate_rate_rows": (Q.duplicate_rate_rows, quality.DUPLICATE_RATE_ROWS_SQL),
     "renamed_games": (Q.renamed_games, quality.RENAMED_GAMES_SQL),
     "catalog_name_conflicts": (Q.catalog_name_conflicts, quality.CATALOG_NAME_CONFLICTS_SQL),

@@ -309,6 +309,14 @@ def pair_with_previous_run(values: DataFrame, runs: DataFrame, key: list[str], v
     return paired.filter(F.col("cur").isNotNull() & F.col("prev").isNotNull())
 
 
+def player_count_history(responses: DataFrame) -> DataFrame:
+    """Per app and lookup run, the count its latest attempt reported (runs without a count left out)."""
+    attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))
+    return attempts.select("appid", "load_id", "requested_at",
+                           P.player_count_value(F.col("status"), F.col("body")).alias("player_count")).filter(
+        F.col("player_count").isNotNull())
+
+
 def player_count_changes(responses: DataFrame) -> DataFrame:
     """Per app and pair of consecutive runs where both report a count, the change."""
     attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))

@@ -275,6 +275,22 @@ def genre_completion_summary(summary: DataFrame, catalog: DataFrame) -> DataFram
         F.min("hardest_achievement_percent").alias("lowest_hardest_percent"))
 
 
+def developer_completion_summary(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per developer named in the catalog: eligible apps and games, mean completion and hardest rate.
+
+    An app counts for every distinct non-empty developer name its catalog
+    entries carry (names compared exactly).
+    """
+    developers = (catalog.filter(F.col("appid").isNotNull() & (F.col("developer") != ""))
+                  .select("appid", "developer").distinct())
+    games = summary.join(developers, "appid")
+    return games.groupBy("developer").agg(
+        F.count_distinct("appid").alias("apps"),
+        F.count(F.lit(1)).alias("games"),
+        F.avg("avg_completion_percent").alias("mean_completion_percent"),
+        F.min("hardest_achievement_percent").alias("lowest_hardest_percent"))
+
+
 def shared_achievement_names(silver: DataFrame) -> DataFrame:
     """Achievement names used by more than one eligible app, with their spread of unlock rates."""
     return (silver.filter(F.col("achievement_name").isNotNull())
@@ -298,6 +314,17 @@ SELECT genre, COUNT(DISTINCT g.appid) AS apps, COUNT(*) AS games,
 FROM games JOIN genres g ON games.appid = g.appid GROUP BY genre
 """
 
+DEVELOPER_COMPLETION_SUMMARY_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+games AS (
+  SELECT appid, game_name, AVG(percentage) AS avg_completion_percent, MIN(percentage) AS hardest
+  FROM silver GROUP BY appid, game_name),
+developers AS (
+  SELECT DISTINCT appid, developer FROM app_catalog WHERE appid IS NOT NULL AND developer <> '')
+SELECT developer, COUNT(DISTINCT d.appid) AS apps, COUNT(*) AS games,
+       AVG(avg_completion_percent) AS mean_completion_percent, MIN(hardest) AS lowest_hardest_percent
+FROM games JOIN developers d ON games.appid = d.appid GROUP BY developer
+"""
+
 SHARED_ACHIEVEMENT_NAMES_SQL = curate.ELIGIBLE_ROWS_SQL + """
 SELECT achievement_name, COUNT(DISTINCT appid) AS apps, COUNT(*) AS rows, AVG(percentage) AS mean_percentage,
        MIN(percentage) AS lowest_percentage, MAX(percentage) AS highest_percentage

@@ -115,6 +115,14 @@ def genre_completion_summary(spark: SparkSession, root: str) -> DataFrame:
     return marts.genre_completion_summary(_summary(spark, root), tables.app_catalog(spark, root))
 
 
+def developer_completion_summary(spark: SparkSession, root: str) -> DataFrame:
+    return marts.developer_completion_summary(_summary(spark, root), tables.app_catalog(spark, root))
+
+
+def player_count_history(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.player_count_history(tables.player_responses(spark, root))
+
+
 def shared_achievement_names(spark: SparkSession, root: str) -> DataFrame:
     return marts.shared_achievement_names(_silver(spark, root))
 
