@@ -436,3 +436,28 @@ def player_count_history(root):
         if v is not None:
             out.append((appid, run, a["requested_at"], v))
     return out
+
+
+def eligible(rows, min_players=1, min_rows=10):
+    """Silver rows of (appid, game_name, achievement_name, percentage, player_count) tuples."""
+    active = [r for r in rows if r[4] is not None and r[4] > min_players]
+    counts = Counter(r[0] for r in active if r[0] is not None)
+    return [r for r in active if r[0] is not None and counts[r[0]] >= min_rows]
+
+
+def refresh_counts(root):
+    """Row counts of the seven tables of a refresh from landed responses."""
+    bronze_catalog = ingest_catalog(root)
+    catalog_rows = [dict(appid=a, name=n) for _, _, a, n in bronze_catalog]
+    counts = ingest_player_counts(root, catalog=catalog_rows)
+    count_rows = [dict(appid=a, name=n, player_count=c) for _, a, n, c in counts]
+    rates = ingest_achievements(root, counts=count_rows)
+    silver = eligible([r[1:] for r in rates])
+    games = {(r[0], r[1]) for r in silver}
+    return {
+        "bronze.catalog": len(bronze_catalog), "bronze.player_count": len(counts),
+        "bronze.global_achievements": len(rates), "silver.global_achievements": len(silver),
+        "gold.app_achievement_summary": len(games),
+        "gold.hardest_achievements": sum(1 for r in silver if r[3] is not None and r[3] > 0),
+        "gold.completion_friendly_games": len(games),
+    }

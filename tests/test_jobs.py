@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests import bruteforce as B
 from tests.oracle import run_sql
 from unlockstats.operators import curate, lookups, marts
 from unlockstats.plans import jobs
@@ -51,10 +52,7 @@ def test_rebuild_twice_gives_same_counts(spark, root):
 
 def test_refresh_chains_the_layers(spark, root):
     counts = {r.table_name: r.row_count for r in Q.refresh_from_responses(spark, root).collect()}
-    catalog = Q.ingest_catalog(spark, root).count()
-    assert counts["bronze.catalog"] == catalog
-    assert counts["gold.app_achievement_summary"] == counts["gold.completion_friendly_games"]
-    assert len(counts) == 7
+    assert counts == B.refresh_counts(root)
 
 
 def test_consistency_check_passes_and_fails(spark, root):
