@@ -60,8 +60,12 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the VARIANT holds a JSON object."""
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """True when the VARIANT holds a JSON object.
+
+    Only objects cast to a struct; a struct of one variant field copies at
+    most that field, where a cast to a map would copy the whole object.
+    """
+    return F.try_variant_get(v, "$", "struct<_:variant>").isNotNull()
 
 
 def is_number(v: Column) -> Column:
