@@ -127,7 +127,17 @@ def player_count_value(status: Column, body: Column) -> Column:
 
 # --- achievement bodies --------------------------------------------------------
 
-ELEMENT_TYPE = "array<struct<name:string,percent:variant>>"
+# Elements are read with both fields as text: a JSON string as its content,
+# a number as its digits, so one decimal check covers the number and text forms.
+ELEMENT_TYPE = "array<struct<name:string,percent:string>>"
+
+
+def percent_value(percent_text: Column) -> Column:
+    """DOUBLE of an element's percent (read as text): a number or decimal text, else null.
+
+    Booleans, objects and other text fail the decimal check.
+    """
+    return decimal_text(percent_text)
 
 
 def achievement_ok(status: Column, parsed: Column) -> Column:

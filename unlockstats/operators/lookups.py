@@ -100,7 +100,7 @@ def achievement_rows(lookups: DataFrame, *carry: str) -> DataFrame:
     """One row per element of successful lookups (``l`` = :func:`achievement_lookup`)."""
     exploded = lookups.filter(F.col("l.ok")).select(*carry, F.explode("l.elements").alias("e"))
     return exploded.select(*carry, F.col("e.name").alias("achievement_name"),
-                           P.loose_double(F.col("e.percent")).alias("percentage"))
+                           P.percent_value(F.col("e.percent")).alias("percentage"))
 
 
 def flatten_achievement_responses(responses: DataFrame) -> DataFrame:
@@ -335,7 +335,7 @@ def last_element_per_name(lookups: DataFrame) -> DataFrame:
     best = named.groupBy(*ATTEMPT, "requested_at", F.col("e.name").alias("achievement_name")).agg(
         F.max_by("e.percent", "pos").alias("percent"))
     return best.select(*ATTEMPT, "requested_at", "achievement_name",
-                       P.loose_double(F.col("percent")).alias("percentage"))
+                       P.percent_value(F.col("percent")).alias("percentage"))
 
 
 def achievement_rate_drift(responses: DataFrame) -> DataFrame:
