@@ -59,7 +59,10 @@ def maintain_game_summary(spark: SparkSession, landing: str, out: str, checkpoin
     stream = read_landing(spark, landing, schemas.ACHIEVEMENT_RATES, max_files_per_trigger, pattern)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        summary_from_state(batch).write.mode("overwrite").parquet(out)
+        # The summary reads the batch twice (app totals and the rows); keep one copy.
+        state = batch.persist()
+        summary_from_state(state).write.mode("overwrite").parquet(out)
+        state.unpersist()
 
     query = (name_state(stream).writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
