@@ -61,14 +61,15 @@ def root(data_root):
 
 def test_player_stream_restarts(spark, root):
     folder, paths = land_in_pieces(root, "player_responses", 5)
-    got = run_in_stages(spark, loads.load_player_responses, folder, paths, [2, 3, 5])
+    got = run_in_stages(spark, loads.load_player_responses, folder, paths, [2, 3, 5], loads.read_player_rows)
     expected = lookups.parse_player_responses(tables.player_responses(spark, root)).drop("counted")
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 
 
 def test_achievement_stream_restarts(spark, root):
     folder, paths = land_in_pieces(root, "achievement_responses", 4)
-    got = run_in_stages(spark, loads.load_achievement_responses, folder, paths, [1, 4])
+    got = run_in_stages(spark, loads.load_achievement_responses, folder, paths, [1, 4],
+                        loads.read_achievement_rows)
     expected = lookups.flatten_achievement_responses(tables.achievement_responses(spark, root))
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 

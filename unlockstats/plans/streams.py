@@ -25,11 +25,12 @@ def stream_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_player_responses(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, "player_responses", loads.load_player_responses)
+    return _run(spark, root, "player_responses", loads.load_player_responses, loads.read_player_rows)
 
 
 def stream_achievement_responses(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, "achievement_responses", loads.load_achievement_responses)
+    return _run(spark, root, "achievement_responses", loads.load_achievement_responses,
+                loads.read_achievement_rows)
 
 
 def stream_game_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from unlockstats import schemas
 from unlockstats.operators import lookups
 from unlockstats.session import configure
+from unlockstats.sources.tables import spread
 
 
 def read_landing(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
@@ -26,21 +28,44 @@ def read_landing(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def run_to_files(stream: DataFrame, out: str, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything landed so far into Parquet files at ``out`` and stop.
+def run_batches(stream: DataFrame, transform, out: str, checkpoint: str) -> None:
+    """Process everything landed so far into Parquet at ``out`` and stop.
 
-    The file sink records each committed micro-batch in its metadata log, and
-    the checkpoint records the files consumed, so a restart resumes after
-    the last committed batch.
+    Each micro-batch is transformed and written to a folder named by its
+    batch id, replacing that folder, so a batch replayed after a crash
+    writes the same rows again instead of adding them twice; the checkpoint
+    records which files each batch read, so a restart resumes after the last
+    committed batch.  A batch with fewer splits than cores is spread first,
+    since every row is parsed.
     """
-    query = (stream.writeStream.format("parquet").outputMode(output_mode)
-             .option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        transform(spread(batch)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(each_batch).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows the load has committed, without the batch id."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(with_batch).parquet(out).select(*schema.fieldNames())
+
+
 # --- player counts -------------------------------------------------------------
 
+PLAYER_ROWS = T.StructType([
+    T.StructField("load_id", T.LongType()), T.StructField("appid", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()), T.StructField("status", T.IntegerType()),
+    T.StructField("player_count", T.LongType()),
+])
+ACHIEVEMENT_ROWS = T.StructType([
+    T.StructField("load_id", T.LongType()), T.StructField("appid", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()), T.StructField("achievement_name", T.StringType()),
+    T.StructField("percentage", T.DoubleType()),
+])
+
+
 def player_rows(responses: DataFrame) -> DataFrame:
     """Bronze rows of player lookups: one per landed row, 0 when no count was reported."""
     return lookups.parse_player_responses(responses).select(
@@ -50,7 +75,11 @@ def player_rows(responses: DataFrame) -> DataFrame:
 def load_player_responses(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
     stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
-    run_to_files(player_rows(stream), out, checkpoint)
+    run_batches(stream, player_rows, out, checkpoint)
+
+
+def read_player_rows(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, PLAYER_ROWS)
 
 
 # --- achievement rows ----------------------------------------------------------
@@ -63,4 +92,8 @@ def achievement_stream_rows(responses: DataFrame) -> DataFrame:
 def load_achievement_responses(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
     stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
-    run_to_files(achievement_stream_rows(stream), out, checkpoint)
+    run_batches(stream, achievement_stream_rows, out, checkpoint)
+
+
+def read_achievement_rows(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, ACHIEVEMENT_ROWS)
