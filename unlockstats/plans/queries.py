@@ -343,10 +343,16 @@ def upsert_player_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_achievement_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each app's newest successful list into a current table keyed by app and name."""
+    """Merge each app's newest successful list into a current table keyed by app and name.
+
+    The incoming rows are landed as a table first, so the merge, which reads
+    them several times, scans them instead of re-parsing the responses.
+    """
     lake = Lakehouse.fresh(spark, "current-rates")
     lake.create_layers(S.SILVER)
     incoming = lookups.current_achievement_rates(tables.achievement_responses(spark, root))
+    lake.replace(incoming, S.SILVER, "incoming_achievement_rates")
+    incoming = lake.read(S.SILVER, "incoming_achievement_rates")
     empty = spark.createDataFrame([], incoming.schema)
     lake.replace(lookups.merge_achievement_rates(empty, incoming), S.SILVER, "current_achievement_rates")
     return lake.read(S.SILVER, "current_achievement_rates")
