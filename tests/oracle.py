@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the test tables, registered as views by name."""
+"""Runs SQL in DuckDB over the test tables, registered as views by name."""
 
 from __future__ import annotations
 

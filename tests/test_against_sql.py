@@ -1,4 +1,4 @@
-"""Relational jobs agree with reference SQL run in DuckDB over whole test tables."""
+"""Relational jobs agree with SQL stating their results, run in DuckDB over whole test tables."""
 
 from __future__ import annotations
 

@@ -85,7 +85,7 @@ def dedupe_rows(rates: DataFrame) -> DataFrame:
     return rates.select(*RATE_COLUMNS).dropDuplicates()
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating the same
+# SQL (DuckDB dialect, tables as views by name) stating the same
 # results, used to test the operators above.
 ELIGIBLE_ROWS_SQL = """
 WITH active AS (SELECT * FROM achievement_rates WHERE player_count > 1),

@@ -402,7 +402,7 @@ def merge_achievement_rates(current: DataFrame, incoming: DataFrame) -> DataFram
             .select("appid", "achievement_name", "percentage", "load_id", "requested_at"))
 
 
-# Reference SQL (DuckDB dialect) for the relational lookup reports, used in tests.
+# SQL (DuckDB dialect) stating the results of the relational lookup reports, used in tests.
 PLAYER_LOOKUP_WORKLIST_SQL = """
 WITH w AS (SELECT ROW_NUMBER() OVER (ORDER BY appid, name) AS position, appid, name
            FROM app_catalog WHERE appid IS NOT NULL AND name IS NOT NULL)

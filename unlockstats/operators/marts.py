@@ -163,7 +163,7 @@ def approx_player_count_quantiles(counts: DataFrame, accuracy: int = 10_000) ->
                              for i, a in enumerate(("p50", "p90", "p99"))], "max")
 
 
-# Reference SQL (DuckDB dialect) for the gold tables and reports above; each
+# SQL (DuckDB dialect) stating the results of the gold tables and reports above; each
 # extends the eligible-rows prefix of the silver table.
 GAME_SUMMARY_SQL = curate.ELIGIBLE_ROWS_SQL + """
 SELECT appid, game_name, COUNT(DISTINCT achievement_name) AS total_achievements,

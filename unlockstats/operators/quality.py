@@ -97,7 +97,7 @@ def repeated_achievement_names(lookups: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) stating the same reports, used in tests.
+# SQL (DuckDB dialect) stating the same reports, used in tests.
 DUPLICATE_RATE_ROWS_SQL = """
 WITH d AS (SELECT appid, game_name, achievement_name, percentage, player_count, COUNT(*) AS n
            FROM achievement_rates GROUP BY ALL)
