@@ -54,9 +54,9 @@ def run_in_stages(spark, load, folder, paths, stages, read=None):
     return read(spark, f"{out}/table") if read else spark.read.parquet(f"{out}/table")
 
 
-@pytest.fixture(scope="module")
-def root(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_player_stream_restarts(spark, root):
