@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 import os
 
 import pytest
@@ -129,3 +130,12 @@ def test_request_urls(spark):
     urls = lookups.build_lookup_requests(apps, "https://h.example//", "/p/", "a/").collect()
     assert sorted((r.kind, r.url) for r in urls) == [
         ("achievements", "https://h.example/a/?gameid=7"), ("players", "https://h.example/p/?appid=7")]
+
+
+def test_command_line_rebuild(spark, root, capsys):
+    from unlockstats.__main__ import main
+
+    lake_dir = tempfile.mkdtemp(prefix="cli-lake-")
+    main(["rebuild", "--data", root, "--lake", lake_dir])
+    out = capsys.readouterr().out
+    assert "silver.global_achievements" in out and "gold.completion_friendly_games" in out

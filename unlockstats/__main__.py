@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from unlockstats import settings as S
 from unlockstats.operators import catalog, lookups
 from unlockstats.plans import jobs
@@ -31,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    had_session = SparkSession.getActiveSession() is not None
     spark = build_session(master=args.master)
     lake = Lakehouse(spark, args.lake)
     if args.command == "rebuild":
@@ -51,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         lake.read(S.GOLD, S.HARDEST_TABLE), lake.read(S.GOLD, S.FRIENDLY_TABLE))
     jobs.check_consistency(report)
     counts.show(truncate=False)
-    spark.stop()
+    if not had_session:
+        spark.stop()
 
 
 if __name__ == "__main__":
