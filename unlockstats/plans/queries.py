@@ -21,10 +21,12 @@ from unlockstats.sources.storage import Lakehouse
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of the bronze achievement rates under ``root``."""
     return curate.eligible_achievements(tables.achievement_rates(spark, root))
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
+    """The gold summary of the silver rows under ``root``."""
     return marts.game_summary(_silver(spark, root))
 
 
@@ -63,71 +65,88 @@ def completion_friendly_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_silver_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Replace silver, then the three gold tables, in a fresh lakehouse; report row counts."""
     lake = Lakehouse.fresh(spark, "rebuild")
     return jobs.rebuild_silver_gold(lake, tables.achievement_rates(spark, root))
 
 
 def hardest_achievement_per_game(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, the achievement name or names at its least positive unlock rate."""
     return marts.hardest_achievement_per_game(_silver(spark, root))
 
 
 def most_difficult_games(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 games whose rarest unlocked achievement is rarest."""
     return marts.most_difficult_games(_silver(spark, root))
 
 
 def rarest_achievements_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 rarest unlocked achievement rows, numbered in a total order."""
     return marts.rarest_achievements_top_k(_silver(spark, root))
 
 
 def easiest_games_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 games with the highest mean unlock rate, numbered in a total order."""
     return marts.easiest_games_top_k(_summary(spark, root))
 
 
 def full_completion_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All games by the rate of their hardest achievement, which bounds full completion."""
     return marts.full_completion_ranking(_summary(spark, root))
 
 
 def unlock_rate_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, achievement rows and distinct names in each ten-point band of unlock rate."""
     return marts.unlock_rate_bands(_silver(spark, root))
 
 
 def preview_eligible_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 silver rows in a stated order, for a manual look at the table."""
     return marts.preview(_silver(spark, root))
 
 
 def unobtained_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible achievements nobody has unlocked (rate exactly 0), with their row counts."""
     return marts.unobtained_achievements(_silver(spark, root))
 
 
 def approx_distinct_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, a quick estimate of its distinct achievements (HyperLogLog++)."""
     return marts.approx_distinct_achievements(_silver(spark, root))
 
 
 def approx_unlock_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, exact n and approximate quartiles of its unlock rates."""
     return marts.approx_unlock_rate_quantiles(_silver(spark, root))
 
 
 def approx_player_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of the bronze player counts: exact n, zeros and max, approximate p50/p90/p99."""
     return marts.approx_player_count_quantiles(tables.player_counts(spark, root))
 
 
 def genre_completion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog genre, how completable its eligible games are."""
     return marts.genre_completion_summary(_summary(spark, root), tables.app_catalog(spark, root))
 
 
 def developer_completion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog developer, how completable its eligible games are."""
     return marts.developer_completion_summary(_summary(spark, root), tables.app_catalog(spark, root))
 
 
 def player_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and player lookup run, the count its latest attempt reported."""
     return lookups.player_count_history(tables.player_responses(spark, root))
 
 
 def shared_achievement_names(spark: SparkSession, root: str) -> DataFrame:
+    """Achievement names shared by several eligible apps, with the spread of their rates."""
     return marts.shared_achievement_names(_silver(spark, root))
 
 
 def silver_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows the silver filter drops, each with the rule that dropped it."""
     return curate.silver_rejections(tables.achievement_rates(spark, root))
 
 
@@ -142,6 +161,7 @@ def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_played_apps(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 apps with the most current players in the bronze player counts."""
     counts = tables.player_counts(spark, root)
     per_app = counts.groupBy("appid").agg(F.max("player_count").alias("player_count")).filter(
         F.col("player_count").isNotNull())
@@ -159,6 +179,7 @@ def quarantine_achievement_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_achievement_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the bronze achievement rows without exact repeats, as a table."""
     lake = Lakehouse.fresh(spark, "dedupe")
     lake.create_layers(S.BRONZE)
     lake.replace(curate.dedupe_rows(tables.achievement_rates(spark, root)), S.BRONZE, "achievement_rates_deduped")
@@ -168,39 +189,47 @@ def dedupe_achievement_rates(spark: SparkSession, root: str) -> DataFrame:
 # --- bronze quality ------------------------------------------------------------
 
 def duplicate_rate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Apps whose bronze achievement rows hold exact repeats, left by reruns and double appends."""
     return quality.duplicate_rate_rows(tables.achievement_rates(spark, root))
 
 
 def renamed_games(spark: SparkSession, root: str) -> DataFrame:
+    """Apps under more than one game name in the bronze rows, which split them in gold."""
     return quality.renamed_games(tables.achievement_rates(spark, root))
 
 
 def catalog_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog apps whose name differs between entries."""
     return quality.catalog_name_conflicts(tables.app_catalog(spark, root))
 
 
 def apps_without_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """Counted apps with no bronze achievement row at all."""
     return quality.apps_without_achievements(tables.player_counts(spark, root),
                                              tables.achievement_rates(spark, root))
 
 
 def achievement_list_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """How many apps have each number of distinct achievement names."""
     return quality.achievement_list_sizes(tables.achievement_rates(spark, root))
 
 
 def achievement_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """One-row funnel from catalog apps to counted, rated and eligible apps and rows."""
     rates = tables.achievement_rates(spark, root)
     return quality.achievement_coverage(tables.app_catalog(spark, root), tables.player_counts(spark, root),
                                         rates, curate.eligible_achievements(rates))
 
 
 def compare_catalog_ccu(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog's concurrent-player figure against the looked-up count, per app."""
     return quality.compare_catalog_ccu(tables.app_catalog(spark, root), tables.player_counts(spark, root))
 
 
 # --- catalog crawl -------------------------------------------------------------
 
 def valid_page_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl, the pages before its first bad or missing page, with their entry counts."""
     return catalog.valid_page_prefix(tables.catalog_pages(spark, root))
 
 
@@ -213,18 +242,22 @@ def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def widen_catalog_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog payload fields of every ingested entry as typed columns."""
     return catalog.widen_attributes(catalog.catalog_entries(tables.catalog_pages(spark, root)))
 
 
 def profile_catalog_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog payload field with its presence, nulls and narrowest column type."""
     return catalog.profile_fields(catalog.catalog_entries(tables.catalog_pages(spark, root)))
 
 
 def catalog_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Apps listed more than once within one crawl, with the pages holding them."""
     return catalog.catalog_repeats(catalog.catalog_entries(tables.catalog_pages(spark, root)))
 
 
 def catalog_crawl_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl: pages fetched and kept, where and why ingestion stopped, entries kept."""
     return catalog.crawl_report(tables.catalog_pages(spark, root))
 
 
@@ -240,14 +273,17 @@ def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
 # --- lookups -------------------------------------------------------------------
 
 def player_lookup_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog entries a player-count run looks up, in call order, within one day's budget."""
     return lookups.player_worklist(tables.app_catalog(spark, root))
 
 
 def achievement_lookup_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """The player-count rows an achievement run looks up, most played first."""
     return lookups.achievement_worklist(tables.player_counts(spark, root))
 
 
 def ingest_player_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Append each catalog entry's count from every landed player run to the bronze table."""
     lake = Lakehouse.fresh(spark, "player-counts")
     lake.create_layers(S.BRONZE)
     rows = lookups.ingest_player_counts(tables.app_catalog(spark, root), tables.player_responses(spark, root))
@@ -256,6 +292,7 @@ def ingest_player_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """Append the flattened achievement lists of each run, within its success budget, to bronze."""
     lake = Lakehouse.fresh(spark, "achievements")
     lake.create_layers(S.BRONZE)
     rows = lookups.ingest_achievements(tables.player_counts(spark, root),
@@ -265,27 +302,33 @@ def ingest_achievements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_player_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed player lookup with the count it reports, 0 when it reports none."""
     return lookups.parse_player_responses(tables.player_responses(spark, root))
 
 
 def parse_achievement_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed achievement lookup: whether it succeeded and how many elements it has."""
     return lookups.parse_achievement_responses(tables.achievement_responses(spark, root))
 
 
 def flatten_achievement_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful achievement lookup as one row per achievement."""
     return lookups.flatten_achievement_responses(tables.achievement_responses(spark, root))
 
 
 def classify_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed lookup of both kinds with its outcome."""
     return lookups.classify_responses(tables.player_responses(spark, root),
                                       tables.achievement_responses(spark, root))
 
 
 def lookup_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts and apps per kind, run and outcome: how much quota failures used."""
     return lookups.lookup_outcomes(classify_responses(spark, root))
 
 
 def repeated_achievement_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names occurring more than once inside one successful lookup response."""
     looked = lookups.with_lookup(tables.achievement_responses(spark, root))
     return quality.repeated_achievement_names(looked)
 
@@ -299,35 +342,43 @@ def union_responses_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_quota_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Calls per UTC day of both kinds, failures, and days over the call quota."""
     return lookups.daily_quota_usage(tables.player_responses(spark, root), tables.achievement_responses(spark, root))
 
 
 def plan_lookup_days(spark: SparkSession, root: str) -> DataFrame:
+    """The day each achievement worklist row is looked up when each day allows the quota of successes."""
     return lookups.plan_lookup_days(tables.player_counts(spark, root), tables.achievement_responses(spark, root))
 
 
 def resume_achievement_load(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist rows still to look up after a stopped achievement run."""
     return lookups.resume_achievement_load(tables.player_counts(spark, root), tables.achievement_rates(spark, root))
 
 
 def resume_player_count_load(spark: SparkSession, root: str) -> DataFrame:
+    """The next catalog entries to look up after a stopped player-count run."""
     return lookups.resume_player_count_load(tables.app_catalog(spark, root), tables.player_counts(spark, root))
 
 
 def lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per lookup run, how many worklist apps got an attempt, to show where a run stopped."""
     return lookups.lookup_coverage(tables.app_catalog(spark, root), tables.player_counts(spark, root),
                                    tables.player_responses(spark, root), tables.achievement_responses(spark, root))
 
 
 def build_lookup_requests(spark: SparkSession, root: str, base_url: str = S.STATS_BASE_URL) -> DataFrame:
+    """The player-count and achievement lookup URLs of every named catalog app."""
     return lookups.build_lookup_requests(tables.app_catalog(spark, root), base_url)
 
 
 def player_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per app, the change of its player count between consecutive lookup runs."""
     return lookups.player_count_changes(tables.player_responses(spark, root))
 
 
 def achievement_rate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per achievement, the change of its unlock rate between consecutive lookup runs."""
     return lookups.achievement_rate_drift(tables.achievement_responses(spark, root))
 
 
