@@ -26,6 +26,7 @@ from unlockstats.sources.storage import Lakehouse
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen layer job."""
     parser = argparse.ArgumentParser(prog="unlockstats")
     parser.add_argument("command", choices=["rebuild", "refresh"])
     parser.add_argument("--data", help="folder of landed and bronze tables")

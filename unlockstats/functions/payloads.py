@@ -69,6 +69,7 @@ def is_object(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
+    """True when the VARIANT holds a JSON number (integer, decimal or double)."""
     t = json_type(v)
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 

@@ -38,6 +38,7 @@ def keep_apps(rows: DataFrame, app_ids: DataFrame) -> DataFrame:
 
 def eligible_apps(rates: DataFrame, min_players: int = settings.MIN_PLAYERS,
                   min_achievements: int = settings.MIN_ACHIEVEMENTS) -> DataFrame:
+    """App ids with at least ``min_achievements`` active rows (null ids never qualify)."""
     active = active_rows(rates, min_players).filter(F.col("appid").isNotNull())
     return qualifying_apps(rows_per_app(active), min_achievements)
 

@@ -131,6 +131,7 @@ def classify_achievements(responses: DataFrame) -> DataFrame:
 
 
 def classify_responses(players: DataFrame, achievements: DataFrame) -> DataFrame:
+    """Player and achievement lookups with their outcomes, in one table keyed by kind."""
     return classify_players(players).unionByName(classify_achievements(achievements))
 
 

@@ -61,6 +61,7 @@ def hardest_achievements(silver: DataFrame, limit: int | None = None) -> DataFra
 
 
 def easiest_order() -> list[Column]:
+    """Descending mean rate, nulls last, ties by app id and game name."""
     return _game_order(F.col("avg_completion_percent").desc_nulls_last())
 
 
@@ -79,6 +80,7 @@ def rarest_achievements_top_k(silver: DataFrame, k: int = settings.TOP_K) -> Dat
 
 
 def easiest_games_top_k(summary: DataFrame, k: int = settings.TOP_K) -> DataFrame:
+    """The ``k`` games with the highest mean unlock rate, numbered in a total order."""
     games = summary.select(*GAME, "avg_completion_percent",
                            F.col("total_achievements").alias("achievement_count"), "player_count")
     return top_rows(games, easiest_order(), k)
@@ -123,6 +125,7 @@ def unlock_rate_bands(silver: DataFrame) -> DataFrame:
 
 
 def preview_order() -> list[Column]:
+    """App id, achievement name, rate, game name, players; ascending, nulls last."""
     return [F.col(c).asc_nulls_last() for c in ("appid", "achievement_name", "percentage",
                                                  "game_name", "player_count")]
 

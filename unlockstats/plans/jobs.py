@@ -30,11 +30,13 @@ BRONZE_TABLES = [
 
 def build_silver(lake: Lakehouse, bronze_rates: DataFrame, min_players: int = S.MIN_PLAYERS,
                  min_achievements: int = S.MIN_ACHIEVEMENTS) -> None:
+    """Replace the silver table with the eligible rows of ``bronze_rates``."""
     lake.replace(curate.eligible_achievements(bronze_rates, min_players, min_achievements),
                  S.SILVER, S.ACHIEVEMENTS_TABLE)
 
 
 def build_gold(lake: Lakehouse) -> None:
+    """Replace the three gold tables from the stored silver table."""
     silver = lake.read(S.SILVER, S.ACHIEVEMENTS_TABLE)
     lake.replace(marts.game_summary(silver), S.GOLD, S.SUMMARY_TABLE)
     lake.replace(marts.hardest_achievements(silver), S.GOLD, S.HARDEST_TABLE)

@@ -21,17 +21,21 @@ def _run(spark: SparkSession, root: str, table: str, load, read=None) -> DataFra
 
 
 def stream_catalog_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze catalog rows from catalog pages streamed out of ``root``."""
     return _run(spark, root, "catalog_pages", catalog.load_catalog_pages, catalog.read_catalog_rows)
 
 
 def stream_player_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze player-count rows from player lookups streamed out of ``root``."""
     return _run(spark, root, "player_responses", loads.load_player_responses, loads.read_player_rows)
 
 
 def stream_achievement_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Achievement rows from achievement lookups streamed out of ``root``."""
     return _run(spark, root, "achievement_responses", loads.load_achievement_responses,
                 loads.read_achievement_rows)
 
 
 def stream_game_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The per-game summary maintained over achievement rates streamed out of ``root``."""
     return _run(spark, root, "achievement_rates", summary.maintain_game_summary)

@@ -47,9 +47,11 @@ class Lakehouse:
                 f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{self.location}/{ns}.db'")
 
     def table_name(self, layer: str, table: str) -> str:
+        """Quoted catalog name of a layer table."""
         return f"`{self.namespaces[layer]}`.`{table}`"
 
     def exists(self, layer: str, table: str) -> bool:
+        """True when the layer holds the table."""
         return self.spark.catalog.tableExists(table, self.namespaces[layer])
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
@@ -61,6 +63,7 @@ class Lakehouse:
         df.write.format(self.fmt).mode("overwrite").saveAsTable(self.table_name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """Scan a layer table."""
         return self.spark.table(self.table_name(layer, table))
 
     def list_tables(self, layer: str) -> DataFrame:

@@ -47,24 +47,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def catalog_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the landed ``catalog_pages`` table under ``root``."""
     return read_table(spark, root, "catalog_pages")
 
 
 def app_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the landed ``app_catalog`` table under ``root``."""
     return read_table(spark, root, "app_catalog")
 
 
 def player_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the landed ``player_responses`` table under ``root``."""
     return read_table(spark, root, "player_responses")
 
 
 def achievement_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the landed ``achievement_responses`` table under ``root``."""
     return read_table(spark, root, "achievement_responses")
 
 
 def player_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the landed ``player_counts`` table under ``root``."""
     return read_table(spark, root, "player_counts")
 
 
 def achievement_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the landed ``achievement_rates`` table under ``root``."""
     return read_table(spark, root, "achievement_rates")

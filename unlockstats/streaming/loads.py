@@ -74,11 +74,13 @@ def player_rows(responses: DataFrame) -> DataFrame:
 
 def load_player_responses(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
+    """Process the landed player lookups into bronze player-count rows at ``out`` and stop."""
     stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
     run_batches(stream, player_rows, out, checkpoint)
 
 
 def read_player_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The player-count rows the load has committed."""
     return read_batches(spark, out, PLAYER_ROWS)
 
 
@@ -91,9 +93,11 @@ def achievement_stream_rows(responses: DataFrame) -> DataFrame:
 
 def load_achievement_responses(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
+    """Process the landed achievement lookups into achievement rows at ``out`` and stop."""
     stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
     run_batches(stream, achievement_stream_rows, out, checkpoint)
 
 
 def read_achievement_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The achievement rows the load has committed."""
     return read_batches(spark, out, ACHIEVEMENT_ROWS)
