@@ -29,6 +29,8 @@ CASES = {
     "genre_completion_summary": (Q.genre_completion_summary, marts.GENRE_COMPLETION_SUMMARY_SQL),
     "shared_achievement_names": (Q.shared_achievement_names, marts.SHARED_ACHIEVEMENT_NAMES_SQL),
     "developer_completion_summary": (Q.developer_completion_summary, marts.DEVELOPER_COMPLETION_SUMMARY_SQL),
+    "price_band_completion": (Q.price_band_completion, marts.PRICE_BAND_COMPLETION_SQL),
+    "rarity_tiers_per_game": (Q.rarity_tiers_per_game, marts.RARITY_TIERS_PER_GAME_SQL),
     "duplicate_rate_rows": (Q.duplicate_rate_rows, quality.DUPLICATE_RATE_ROWS_SQL),
     "renamed_games": (Q.renamed_games, quality.RENAMED_GAMES_SQL),
     "catalog_name_conflicts": (Q.catalog_name_conflicts, quality.CATALOG_NAME_CONFLICTS_SQL),

@@ -294,6 +294,47 @@ def developer_completion_summary(summary: DataFrame, catalog: DataFrame) -> Data
         F.min("hardest_achievement_percent").alias("lowest_hardest_percent"))
 
 
+# Price bands in cents: free, under 10, 10 to under 30, and 30 or more currency units.
+PRICE_BANDS = (("free", 0, 0), ("under_10", 1, 999), ("10_to_30", 1000, 2999), ("30_and_up", 3000, None))
+# Rarity tiers by least positive unlock rate, in percent: [low, high).
+RARITY_TIERS = (("under_1", 0, 1), ("1_to_5", 1, 5), ("5_to_20", 5, 20), ("20_and_up", 20, None))
+
+
+def _banded(value: Column, bands) -> Column:
+    out = None
+    for name, low, high in bands:
+        test = value >= low if high is None else (value >= low) & (value <= high)
+        out = F.when(test, name) if out is None else out.when(test, name)
+    return out
+
+
+def price_band_completion(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog price band, how completable its eligible games are.
+
+    An app counts in every band its catalog entries' prices fall into;
+    entries without a price are left out.
+    """
+    bands = (catalog.filter(F.col("appid").isNotNull() & F.col("price").isNotNull() & (F.col("price") >= 0))
+             .select("appid", _banded(F.col("price"), PRICE_BANDS).alias("price_band")).distinct())
+    games = summary.join(bands, "appid")
+    return games.groupBy("price_band").agg(
+        F.count_distinct("appid").alias("apps"),
+        F.count(F.lit(1)).alias("games"),
+        F.avg("avg_completion_percent").alias("mean_completion_percent"),
+        F.min("hardest_achievement_percent").alias("lowest_hardest_percent"))
+
+
+def rarity_tiers_per_game(silver: DataFrame) -> DataFrame:
+    """Per game, its achievements counted by rarity tier of each name's least positive rate."""
+    names = (unlocked_rows(silver).filter(F.col("achievement_name").isNotNull())
+             .groupBy(*GAME, "achievement_name").agg(F.min("percentage").alias("least")))
+    tier = None
+    for name, low, high in RARITY_TIERS:
+        test = F.col("least") >= low if high is None else (F.col("least") >= low) & (F.col("least") < high)
+        tier = F.when(test, name) if tier is None else tier.when(test, name)
+    return names.groupBy(*GAME, tier.alias("tier")).agg(F.count(F.lit(1)).alias("achievements"))
+
+
 def shared_achievement_names(silver: DataFrame) -> DataFrame:
     """Achievement names used by more than one eligible app, with their spread of unlock rates."""
     return (silver.filter(F.col("achievement_name").isNotNull())
@@ -328,6 +369,29 @@ SELECT developer, COUNT(DISTINCT d.appid) AS apps, COUNT(*) AS games,
 FROM games JOIN developers d ON games.appid = d.appid GROUP BY developer
 """
 
+PRICE_BAND_COMPLETION_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+games AS (
+  SELECT appid, game_name, AVG(percentage) AS avg_completion_percent, MIN(percentage) AS hardest
+  FROM silver GROUP BY appid, game_name),
+bands AS (
+  SELECT DISTINCT appid, CASE WHEN price = 0 THEN 'free' WHEN price <= 999 THEN 'under_10'
+                              WHEN price <= 2999 THEN '10_to_30' ELSE '30_and_up' END AS price_band
+  FROM app_catalog WHERE appid IS NOT NULL AND price >= 0)
+SELECT price_band, COUNT(DISTINCT b.appid) AS apps, COUNT(*) AS games,
+       AVG(avg_completion_percent) AS mean_completion_percent, MIN(hardest) AS lowest_hardest_percent
+FROM games JOIN bands b ON games.appid = b.appid GROUP BY price_band
+"""
+
+RARITY_TIERS_PER_GAME_SQL = curate.ELIGIBLE_ROWS_SQL + """,
+names AS (
+  SELECT appid, game_name, achievement_name, MIN(percentage) AS least FROM silver
+  WHERE percentage > 0 AND achievement_name IS NOT NULL GROUP BY 1, 2, 3)
+SELECT appid, game_name,
+       CASE WHEN least < 1 THEN 'under_1' WHEN least < 5 THEN '1_to_5' WHEN least < 20 THEN '5_to_20'
+            ELSE '20_and_up' END AS tier, COUNT(*) AS achievements
+FROM names GROUP BY 1, 2, 3
+"""
+
 SHARED_ACHIEVEMENT_NAMES_SQL = curate.ELIGIBLE_ROWS_SQL + """
 SELECT achievement_name, COUNT(DISTINCT appid) AS apps, COUNT(*) AS rows, AVG(percentage) AS mean_percentage,
        MIN(percentage) AS lowest_percentage, MAX(percentage) AS highest_percentage

@@ -140,6 +140,16 @@ def player_count_history(spark: SparkSession, root: str) -> DataFrame:
     return lookups.player_count_history(tables.player_responses(spark, root))
 
 
+def price_band_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog price band, how completable its eligible games are."""
+    return marts.price_band_completion(_summary(spark, root), tables.app_catalog(spark, root))
+
+
+def rarity_tiers_per_game(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, its achievements counted by rarity tier."""
+    return marts.rarity_tiers_per_game(_silver(spark, root))
+
+
 def shared_achievement_names(spark: SparkSession, root: str) -> DataFrame:
     """Achievement names shared by several eligible apps, with the spread of their rates."""
     return marts.shared_achievement_names(_silver(spark, root))
