@@ -139,3 +139,21 @@ def test_command_line_rebuild(spark, root, capsys):
     main(["rebuild", "--data", root, "--lake", lake_dir])
     out = capsys.readouterr().out
     assert "silver.global_achievements" in out and "gold.completion_friendly_games" in out
+
+
+def test_spread_only_when_the_scan_is_coarse(spark):
+    from unlockstats.sources.tables import spread
+
+    coarse = spark.range(100).coalesce(1)
+    assert spread(coarse, partitions=4).rdd.getNumPartitions() == 4
+    fine = spark.range(100).repartition(6)
+    assert spread(fine, partitions=4) is fine
+
+
+def test_run_folders_live_under_the_checkpoint_folder(spark):
+    from unlockstats.session import new_run_dir, shared_dir
+
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert shared_dir(spark).endswith(base.rstrip("/").split(":", 1)[-1])
+    first, second = new_run_dir(spark, "x"), new_run_dir(spark, "x")
+    assert first != second and first.startswith(shared_dir(spark))
