@@ -19,7 +19,7 @@ def land_in_pieces(root: str, table: str, pieces: int, order: str | None = None)
     """Split a table into ``pieces`` Parquet files; return the landing folder and the file paths."""
     data = pq.read_table(tables.table_path(root, table))
     if order:
-        data = data.sort_by(order)
+        data = data.sort_by([(order.lstrip("-"), "descending" if order.startswith("-") else "ascending")])
     folder = tempfile.mkdtemp(prefix=f"landing-{table}-")
     staged = tempfile.mkdtemp(prefix=f"staged-{table}-")
     step = -(-data.num_rows // pieces)
@@ -74,9 +74,9 @@ def test_achievement_stream_restarts(spark, root):
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 
 
-@pytest.mark.parametrize("order", ["page", "fetched_at"])
+@pytest.mark.parametrize("order", ["page", "fetched_at", "-page"])
 def test_catalog_stream_waits_for_earlier_pages(spark, root, order):
-    # Pages arrive out of order (sorted by page number across crawls), in several pieces.
+    # Pages arrive in several pieces, interleaved across crawls or in reverse page order.
     folder, paths = land_in_pieces(root, "catalog_pages", 6, order=order)
     got = run_in_stages(spark, catalog_stream.load_catalog_pages, folder, paths, [1, 2, 4, 6],
                         catalog_stream.read_catalog_rows)
