@@ -174,15 +174,18 @@ def ingest_achievements(counts: DataFrame, responses: DataFrame,
     """Bronze achievement rows: per run, worklist rows through the ``max_calls``-th success.
 
     Failed lookups are free.  The budget is applied to (run, worklist row)
-    keys before any list is flattened.
+    keys before any list is flattened: every latest attempt is parsed once to
+    learn whether it succeeded, and only the bodies of the taken lookups (at
+    most ``max_calls`` per run) are parsed again for their elements.
     """
-    attempts = ok_attempts(responses)
-    ok = attempts.filter(F.col("l.ok")).select(*ATTEMPT)
+    attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))
+    ok = with_lookup(attempts).filter(F.col("l.ok")).select(*ATTEMPT)
     candidates = identified_apps(counts).join(ok, "appid")
     numbered = number_rows(candidates, achievement_call_order(), partition_by=["load_id"],
                            position="success")
     taken = numbered.filter(F.col("success") <= max_calls).drop("success")
-    lists = attempts.filter(F.col("l.ok")).select(*ATTEMPT, "l")
+    taken_bodies = attempts.join(taken.select(*ATTEMPT).distinct(), ATTEMPT, "left_semi")
+    lists = with_lookup(taken_bodies).select(*ATTEMPT, "l")
     rows = achievement_rows(taken.join(lists, ATTEMPT), "load_id", "appid", "name", "player_count")
     return rows.select("load_id", "appid", F.col("name").alias("game_name"), "achievement_name",
                        "percentage", "player_count")
