@@ -157,3 +157,22 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
     assert shared_dir(spark).endswith(base.rstrip("/").split(":", 1)[-1])
     first, second = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert first != second and first.startswith(shared_dir(spark))
+
+
+def test_fetch_calls_the_service_once_per_request(spark):
+    calls = tempfile.mkdtemp(prefix="fetch-calls-")
+    log = os.path.join(calls, "calls.txt")
+
+    def counting_service(url):
+        """Made-up stand-in that records every call it receives."""
+        with open(log, "a") as f:
+            f.write(url + "\n")
+        return 200, '{"response":{"player_count":1}}', None
+
+    apps = spark.createDataFrame([(i, f"app{i}") for i in range(1, 26)], "appid bigint, name string")
+    requests = lookups.build_lookup_requests(apps, "https://stats.example.invalid")
+    fetch_responses(requests, counting_service, load_id=7, parallelism=3).write.format("noop").mode(
+        "overwrite").save()
+    with open(log) as f:
+        urls = f.read().split()
+    assert len(urls) == 50 and len(set(urls)) == 50
