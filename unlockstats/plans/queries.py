@@ -272,11 +272,14 @@ def catalog_crawl_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every crawl's entries into a current catalog keyed by appid."""
+    """Merge every crawl's entries into a current catalog keyed by appid; the newest entry wins."""
     lake = Lakehouse.fresh(spark, "current-catalog")
     lake.create_layers(S.SILVER)
     entries = catalog.catalog_entries(tables.catalog_pages(spark, root))
-    lake.replace(catalog.latest_entries(entries), S.SILVER, "current_catalog")
+    lake.replace(catalog.latest_entries(entries), S.SILVER, "incoming_catalog")
+    incoming = lake.read(S.SILVER, "incoming_catalog")
+    current = spark.createDataFrame([], incoming.schema)
+    lake.replace(catalog.merge_catalog(current, incoming), S.SILVER, "current_catalog")
     return lake.read(S.SILVER, "current_catalog")
 
 
