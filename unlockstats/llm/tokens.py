@@ -47,7 +47,7 @@ class BpeEncoder:
     pieces); then all are forgotten, which costs time and changes no result.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000) -> None:
+    def __init__(self, path: str, max_pieces: int = 600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.model._resize_cache(0)  # pieces are kept here instead
@@ -153,7 +153,7 @@ def encoder(path: str) -> BpeEncoder:
     return BpeEncoder(path)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold about ``max_bytes`` at most, one row at least."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)

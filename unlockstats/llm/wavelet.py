@@ -38,6 +38,8 @@ def pack(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     compress = zstandard.ZstdCompressor(level=1).compress
     levels = max(1, int(ids.max()).bit_length()) if len(ids) else 1
     frames = [compress(doc_ids.astype("<i8").tobytes()), compress(np.cumsum(lengths).astype("<i8").tobytes())]
+    if levels <= 16:
+        ids = ids.astype(np.uint16)
     zeros, ones = [], []
     for level in range(levels):
         bits = (ids >> (levels - 1 - level) & 1).astype(bool)
@@ -145,7 +147,7 @@ class WaveletFile:
 
 
 def write_token_files(
-    documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2, file_ids: int = 4_000_000
+    documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2, file_ids: int = 2_000_000
 ) -> None:
     """Write the ids of all ``documents`` (``doc_id``, ``text``), each followed by ``end_id``.
 
