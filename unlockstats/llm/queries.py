@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unlockstats.llm import packing, wavelet
+from unlockstats.llm import decontamination, neardup, packing, wavelet
 from unlockstats.session import new_run_dir
 
 
@@ -42,3 +42,17 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return wavelet.read_token_files(spark, target).select(
         "doc_id", "start", (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), F.crc32(ids).alias("ids_crc32")
     )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items that it repeats and how many of its words they cover."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 85 of 100 three-word shingles, directly or through others."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
