@@ -1,10 +1,13 @@
-"""Files that tasks write to storage shared by the cluster."""
+"""Files and intermediate tables on storage shared by the cluster."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from unlockstats.session import new_run_dir
 
 
 def write_file(path: str, data: bytes) -> None:
@@ -18,3 +21,10 @@ def write_file(path: str, data: bytes) -> None:
     with store.open_output_stream(part) as out:
         out.write(data)
     store.move(part, inner)
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result as a table in the run's shared folder, and read it from there."""
+    folder = new_run_dir(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unlockstats.llm import decontamination, neardup, packing, wavelet
+from unlockstats.llm import decontamination, lines, neardup, packing, wavelet
 from unlockstats.session import new_run_dir
 
 
@@ -56,3 +56,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85 of 100 three-word shingles, directly or through others."""
     return neardup.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that earlier documents or lines already hold."""
+    found = lines.remove_repeated_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "text", "n_lines", "n_removed")
