@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unlockstats.llm import decontamination, lines, neardup, packing, wavelet
+from unlockstats.llm import decontamination, language, lines, neardup, packing, wavelet
 from unlockstats.session import new_run_dir
 
 
@@ -62,3 +62,16 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that earlier documents or lines already hold."""
     found = lines.remove_repeated_lines(_table(spark, folder, "documents"))
     return found.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    documents = _table(spark, folder, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    languages, chances = language.learn_languages(documents.where(_fold(4) != 2), vocabulary)
+    found = language.identify_language(documents, languages, chances, vocabulary)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")

@@ -11,6 +11,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+# All ASCII characters but letters and digits, for words without their punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
@@ -27,20 +29,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: list[str | None], separators: np.ndarray = _IS_SPACE, prefixes: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of the texts in a row, and each text's number of words.
 
-    Words are separated by ASCII white space; A-Z count as lower case.  Equal
+    With ``prefixes``, a row per word: the word, then its beginnings of so many
+    bytes.  Words are separated by ASCII white space or by the bytes that
+    ``separators`` marks (a line feed must be one); A-Z count as lower case.  Equal
     words have equal hashes everywhere: the hash is a polynomial of the bytes,
     read off running sums.
     """
     data = b"\n".join((t or "").encode() for t in texts) + b"\n"
     codes = np.frombuffer(data, np.uint8)
-    space = _IS_SPACE[codes]
+    space = separators[codes]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[codes] * _powers(_BASE, len(codes)))])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(codes))[starts])
+    scale = _powers(_INVERSE, len(codes))[starts]
+    hashes = mix((sums[ends] - sums[starts]) * scale)
+    if prefixes:
+        beginnings = [mix((sums[np.minimum(starts + n, ends)] - sums[starts]) * scale + np.uint64(n)) for n in prefixes]
+        hashes = np.stack([hashes, *beginnings], axis=1)
     limits = np.cumsum([len((t or "").encode()) + 1 for t in texts])
     return hashes, np.diff(np.searchsorted(starts, limits), prepend=0)
 
