@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unlockstats.llm import decontamination, language, lines, neardup, packing, wavelet
+from unlockstats.llm import decontamination, language, lines, neardup, packing, quality, toxicity, wavelet
 from unlockstats.session import new_run_dir
 
 
@@ -75,3 +75,20 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     languages, chances = language.learn_languages(documents.where(_fold(4) != 2), vocabulary)
     found = language.identify_language(documents, languages, chances, vocabulary)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, and whether a corpus should keep it."""
+    documents = _table(spark, folder, "documents")
+    judges = quality.learn_quality(documents, _table(spark, folder, "labels"))
+    scored = quality.score_quality(documents.select("doc_id", "text", "lang", "source", "n_chars"), judges)
+    return scored.select("doc_id", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    field = toxicity.learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    found = toxicity.score_toxicity(documents, field)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
