@@ -7,11 +7,23 @@ Every function takes a session and the folder that holds the tables as
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unlockstats.llm import decontamination, language, lines, neardup, packing, quality, toxicity, wavelet
+from unlockstats.llm import (
+    decontamination,
+    language,
+    lines,
+    neardup,
+    packing,
+    quality,
+    topk,
+    toxicity,
+    warc,
+    wavelet,
+)
 from unlockstats.session import new_run_dir
 
 
@@ -92,3 +104,18 @@ def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     field = toxicity.learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
     found = toxicity.score_toxicity(documents, field)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to compressed web archives and read back: its record's kind and payload."""
+    target = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), target, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read_archives(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by rounded inner product."""
+    valid = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = _table(spark, folder, "embeddings").where(valid).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return topk.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
