@@ -109,8 +109,8 @@ class BpeEncoder:
         careful = np.fromiter(
             (bool(t) and (_INNER_SPACE.search(t) is not None or _FIRST in t or any(s in t for s in self._special))
              for t in texts.to_pylist()), bool, len(texts))
-        plain = pc.if_else(pa.array(~careful), texts, None)
-        plain = pc.if_else(pc.equal(plain, ""), None, plain)
+        passed = careful | (pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False) == 0)
+        plain = texts.take(pa.array(np.arange(len(texts)), mask=passed))
         split = pc.split_pattern(pc.binary_join_element_wise(_FIRST, plain, ""), " ")
         found = split.flatten().dictionary_encode()
         find = self._slots.__getitem__
