@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(side: DataFrame, rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(side: DataFrame, rows: int = 500_000) -> DataFrame:
     """Mark a side of narrow rows for broadcast if it has at most ``rows``; else Spark shuffles both sides.
 
     The side is computed for the count and again for the join, so it should be

@@ -125,10 +125,22 @@ def _verified(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series([within_one_edit(words(a), words(b)) for a, b in zip(first, second)], dtype=bool)
 
 
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """The texts without the lines of these numbers."""
+    def cut(text: str | None, numbers: np.ndarray | None) -> str | None:
+        if text is None or numbers is None:
+            return text
+        out = set(numbers.tolist())
+        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in out)
+
+    return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
+
+
 def _near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     """Hashes of the lines that come after a different line within one edit."""
     ends = lines.select("line_hash", F.explode(F.array_distinct("ends")).alias("end"))
     shared = ends.groupBy("end").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b")
+    shared = broadcast_if_small(stored(shared.select("end"), "shared-ends"))
     offering = stored(ends.join(shared, "end", "left_semi").select("line_hash").distinct(), "lines-with-shared-ends")
 
     text = _lines(documents, min_words, with_text=True).join(broadcast_if_small(offering), "line_hash", "left_semi")
@@ -162,14 +174,14 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame
     at = F.struct("doc_id", "line")
     repeated = lines.groupBy("line_hash").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last")
     near = _near_lines(documents, lines, min_words).withColumn("near", F.lit(True))
-    gone = repeated.drop("last").join(near, "line_hash", "full")
+    gone = broadcast_if_small(stored(repeated.drop("last").join(near, "line_hash", "full"), "lines-to-remove"))
     gone = lines.select("line_hash", "doc_id", "line").join(gone, "line_hash").where(F.col("near") | (at > F.col("first")))
     gone = gone.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
 
-    split = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_gone")
-    removed = F.coalesce(F.size("_gone"), F.lit(0))
-    kept = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: split[k]), "\n"))
-    joined = documents.join(gone, "doc_id", "left")
-    counted = joined.withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(split)), "n_removed": removed})
-    return counted.withColumn("text", kept).drop("_gone").select(*documents.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
+    joined = documents.drop("n_lines", "n_removed").join(broadcast_if_small(stored(gone, "repeated-lines")), "doc_id", "left")
+    counted = joined.withColumns({
+        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))),
+        "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
+        "text": F.pandas_udf(_without_lines, "string")("text", "_gone"),
+    })
+    return counted.select(*documents.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")

@@ -72,7 +72,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     In each round a view labels up to ``share`` of the unlabelled documents for
     the other: those it gives at least 95 % for either label, surest first.
     """
-    known = np.flatnonzero(labels >= 0)
+    known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
     held, first = known[::4], np.setdiff1d(known, known[::4])
     pool = np.flatnonzero(labels < 0)
     taught = [labels.copy(), labels.copy()]  # what each view learns from

@@ -79,7 +79,7 @@ def _tags(features: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> np.nda
 
 def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> Field:
     """Learn from labelled texts: two thirds train the field, the rest calibrate the documents' scores."""
-    rest = np.arange(len(texts)) % 3 == 2
+    rest = np.random.default_rng(0).permutation(len(texts)) % 3 == 2
     features, counts = _features([t for t, r in zip(texts, rest) if not r])
     tags = _tags(features, counts, toxic[~rest]).astype(float)
     pieces = [min(_TRAINED, n - k) for n in counts.tolist() for k in range(0, n, _TRAINED)]
