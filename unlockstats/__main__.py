@@ -7,8 +7,8 @@
 data folder; ``refresh`` loads all three bronze tables from landed responses
 and then rebuilds.  Both finish with the gold consistency rules, failing the
 run when any is broken, and print the row counts of the tables they wrote.
-The layers are namespaces of the session's catalog; with a persistent
-metastore later runs append to the same bronze tables.
+The layers are namespaces of the session's catalog; later runs on the same lake
+append to its bronze tables.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import argparse
 from pyspark.sql import SparkSession
 
 from unlockstats import settings as S
-from unlockstats.operators import catalog, lookups
 from unlockstats.plans import jobs
 from unlockstats.session import build_session
 from unlockstats.sources import tables
@@ -40,16 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "rebuild":
         counts = jobs.rebuild_silver_gold(lake, tables.achievement_rates(spark, args.data))
     else:
-        lake.create_layers()
-        lake.append(catalog.ingest_catalog(tables.catalog_pages(spark, args.data)), S.BRONZE, S.CATALOG_TABLE)
-        lake.append(lookups.ingest_player_counts(lake.read(S.BRONZE, S.CATALOG_TABLE),
-                                                 tables.player_responses(spark, args.data)),
-                    S.BRONZE, S.PLAYER_COUNT_TABLE)
-        lake.append(lookups.ingest_achievements(lake.read(S.BRONZE, S.PLAYER_COUNT_TABLE),
-                                                tables.achievement_responses(spark, args.data)),
-                    S.BRONZE, S.ACHIEVEMENTS_TABLE)
-        jobs.rebuild_silver_gold(lake, lake.read(S.BRONZE, S.ACHIEVEMENTS_TABLE).drop("load_id"))
-        counts = lake.row_counts(jobs.BRONZE_TABLES + jobs.SILVER_GOLD_TABLES)
+        counts = jobs.refresh_layers(lake, tables.catalog_pages(spark, args.data), tables.player_responses(spark, args.data),
+                                     tables.achievement_responses(spark, args.data))
     report = jobs.consistency_report(
         lake.read(S.SILVER, S.ACHIEVEMENTS_TABLE), lake.read(S.GOLD, S.SUMMARY_TABLE),
         lake.read(S.GOLD, S.HARDEST_TABLE), lake.read(S.GOLD, S.FRIENDLY_TABLE))

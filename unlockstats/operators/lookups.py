@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from unlockstats import settings
 from unlockstats.functions import payloads as P
-from unlockstats.operators.ranking import number_rows, top_rows
+from unlockstats.operators.ranking import number_rows
 
 ATTEMPT = ["load_id", "appid"]
 
@@ -54,13 +54,18 @@ def achievement_call_order() -> list[Column]:
             F.col("name").asc_nulls_last()]
 
 
+def _first_calls(apps: DataFrame, max_calls: int) -> DataFrame:
+    """The apps that the call budget reaches, with their positions."""
+    numbered = number_rows(apps, player_call_order()).where(F.col("position") <= max_calls)
+    return numbered.select("position", *apps.columns)
+
+
 def player_worklist(catalog: DataFrame, max_calls: int = settings.MAX_CALLS) -> DataFrame:
     """The entries a player-count run looks up, in call order, within the budget.
 
     Every attempt uses budget, so the budget is a plain top-``max_calls``.
     """
-    return top_rows(named_apps(catalog), player_call_order(), max_calls,
-                    rank="position", rank_type="bigint")
+    return _first_calls(named_apps(catalog), max_calls)
 
 
 def achievement_worklist(counts: DataFrame) -> DataFrame:
@@ -244,7 +249,7 @@ def resume_player_count_load(catalog: DataFrame, counted: DataFrame,
     """Next catalog entries to look up: apps with no bronze player count yet."""
     done = counted.select("appid").distinct()
     rest = named_apps(catalog).join(done, "appid", "left_anti")
-    return top_rows(rest, player_call_order(), max_calls, rank="position", rank_type="bigint")
+    return _first_calls(rest, max_calls)
 
 
 def lookup_coverage(catalog: DataFrame, counts: DataFrame, players: DataFrame,
@@ -393,16 +398,20 @@ def current_achievement_rates(responses: DataFrame) -> DataFrame:
     return rows.select("appid", "achievement_name", "percentage", "load_id", "requested_at")
 
 
-def merge_achievement_rates(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace an app's rows whenever the incoming list is newer; older lists are ignored."""
-    versions = (current.select("appid", "requested_at", "load_id").distinct()
-                .unionByName(incoming.select("appid", "requested_at", "load_id").distinct()))
-    newest = versions.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id")).alias("w")).select(
-        "appid", F.col("w.requested_at").alias("requested_at"), F.col("w.load_id").alias("load_id"))
-    keep = ["appid", "requested_at", "load_id"]
-    return (current.join(newest, keep, "left_semi")
-            .unionByName(incoming.join(newest, keep, "left_semi"))
-            .dropDuplicates(["appid", "achievement_name"])
+def merge_achievement_rates(current: DataFrame, incoming: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+    """Replace an app's rows whenever the incoming list is newer or the same; older lists are ignored.
+
+    ``lists`` (``appid``, ``requested_at``, ``load_id``) names every incoming
+    list, empty ones too: an empty newer list removes the app's rows.  Without
+    it, only lists with rows count.
+    """
+    version = ["appid", "requested_at", "load_id"]
+    versions = (current.select(*version, F.lit(False).alias("new"))
+                .unionByName((incoming if lists is None else lists).select(*version, F.lit(True).alias("new"))))
+    newest = versions.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "new")).alias("w")).select("appid", "w.*")
+    chosen = lambda new: newest.where(F.col("new") == new).drop("new")
+    return (current.join(chosen(False), version, "left_semi")
+            .unionByName(incoming.join(chosen(True), version, "left_semi"))
             .select("appid", "achievement_name", "percentage", "load_id", "requested_at"))
 
 

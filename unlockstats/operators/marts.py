@@ -27,6 +27,11 @@ def distinct_achievements() -> Column:
     return F.count_distinct("achievement_name")
 
 
+def mean_within(mean: Column, least: Column, greatest: Column) -> Column:
+    """The mean held between the least and greatest value, which rounding of sums can leave by one digit."""
+    return F.greatest(F.least(mean, greatest), least)
+
+
 def game_summary(silver: DataFrame) -> DataFrame:
     """Per game: distinct achievements, mean, lowest and highest unlock rate, players.
 
@@ -36,7 +41,7 @@ def game_summary(silver: DataFrame) -> DataFrame:
     """
     return silver.groupBy(*GAME).agg(
         distinct_achievements().alias("total_achievements"),
-        F.avg("percentage").alias("avg_completion_percent"),
+        mean_within(F.avg("percentage"), F.min("percentage"), F.max("percentage")).alias("avg_completion_percent"),
         F.min("percentage").alias("hardest_achievement_percent"),
         F.max("percentage").alias("easiest_achievement_percent"),
         F.max("player_count").alias("player_count"),

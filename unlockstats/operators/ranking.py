@@ -74,8 +74,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], *, partition_by: Sequ
     flags = list(running.values())
     groups = [F.col(c).asc_nulls_last() for c in partition_by]
     keys = groups + list(order_by)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
               .withColumn(_PART, F.spark_partition_id()))
     out_schema = T.StructType(
         ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)]
@@ -119,8 +118,8 @@ def top_rows(df: DataFrame, order_by: Sequence[Column], k: int, rank: str = "ran
     """The first ``k`` rows in a total order, numbered from 1.
 
     Spark plans ``orderBy().limit(k)`` as a per-partition top-k with one
-    merge of at most ``k`` rows per partition, so only ``k`` rows meet in a
-    task; the numbering then runs over those ``k`` rows.
+    merge of at most ``k`` rows from each partition in one task, so ``k`` must
+    be small; budgets of many rows take ``number_rows`` instead.
     """
     head = df.orderBy(*order_by).limit(k)
     numbered = head.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)).cast(rank_type))

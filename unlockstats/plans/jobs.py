@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unlockstats import settings as S
-from unlockstats.operators import curate, marts
+from unlockstats.operators import catalog, curate, lookups, marts
 from unlockstats.sources.storage import Lakehouse
 
 SILVER_GOLD_TABLES = [
@@ -52,6 +52,19 @@ def rebuild_silver_gold(lake: Lakehouse, bronze_rates: DataFrame, **thresholds)
     return lake.row_counts(SILVER_GOLD_TABLES)
 
 
+def refresh_layers(lake: Lakehouse, catalog_pages: DataFrame, player_responses: DataFrame,
+                   achievement_responses: DataFrame) -> DataFrame:
+    """Append landed responses to the three bronze tables, rebuild silver and gold; every table's row count."""
+    lake.create_layers()
+    lake.append(catalog.ingest_catalog(catalog_pages), S.BRONZE, S.CATALOG_TABLE)
+    lake.append(lookups.ingest_player_counts(lake.read(S.BRONZE, S.CATALOG_TABLE), player_responses),
+                S.BRONZE, S.PLAYER_COUNT_TABLE)
+    lake.append(lookups.ingest_achievements(lake.read(S.BRONZE, S.PLAYER_COUNT_TABLE), achievement_responses),
+                S.BRONZE, S.ACHIEVEMENTS_TABLE)
+    rebuild_silver_gold(lake, lake.read(S.BRONZE, S.ACHIEVEMENTS_TABLE).drop("load_id"))
+    return lake.row_counts(BRONZE_TABLES + SILVER_GOLD_TABLES)
+
+
 CONSISTENCY_RULES = ("min_le_avg_le_max", "same_games", "same_counts",
                      "hardest_positive", "hardest_from_silver")
 

@@ -427,14 +427,5 @@ def upsert_achievement_rates(spark: SparkSession, root: str) -> DataFrame:
 def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every layer from landed responses into empty layers; row counts of all seven tables."""
     lake = Lakehouse.fresh(spark, "refresh")
-    lake.create_layers()
-    lake.append(catalog.ingest_catalog(tables.catalog_pages(spark, root)), S.BRONZE, S.CATALOG_TABLE)
-    bronze_catalog = lake.read(S.BRONZE, S.CATALOG_TABLE)
-    lake.append(lookups.ingest_player_counts(bronze_catalog, tables.player_responses(spark, root)),
-                S.BRONZE, S.PLAYER_COUNT_TABLE)
-    bronze_counts = lake.read(S.BRONZE, S.PLAYER_COUNT_TABLE)
-    lake.append(lookups.ingest_achievements(bronze_counts, tables.achievement_responses(spark, root)),
-                S.BRONZE, S.ACHIEVEMENTS_TABLE)
-    bronze_rates = lake.read(S.BRONZE, S.ACHIEVEMENTS_TABLE).drop("load_id")
-    jobs.rebuild_silver_gold(lake, bronze_rates)
-    return lake.row_counts(jobs.BRONZE_TABLES + jobs.SILVER_GOLD_TABLES)
+    return jobs.refresh_layers(lake, tables.catalog_pages(spark, root), tables.player_responses(spark, root),
+                               tables.achievement_responses(spark, root))

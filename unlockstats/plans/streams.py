@@ -1,22 +1,31 @@
 """The streaming loads as named jobs over a data folder.
 
-Each streams the landed table's files out of the folder ``root``, runs to
-the end of what has landed, and returns the rows its sink committed.
+Each streams the landed table's files out of the folder ``root``, commits them
+in pieces of ``FILES_PER_COMMIT`` files, runs to the end of what has landed, and
+returns the rows its sink committed.  A table may be one file or a folder of files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unlockstats.session import new_run_dir
+from unlockstats.session import is_folder, new_run_dir
 from unlockstats.sources.tables import table_path
 from unlockstats.streaming import catalog, loads, summary
 
 
+# A crash repeats the files of one commit at most.
+FILES_PER_COMMIT = 64
+
+
 def _run(spark: SparkSession, root: str, table: str, load, read=None) -> DataFrame:
     run = new_run_dir(spark, f"stream-{table}")
     out, checkpoint = f"{run}/table", f"{run}/checkpoint"
-    load(spark, root, out, checkpoint, pattern=table_path("", table).lstrip("/"))
+    path = table_path(root, table)
+    landing, _, name = path.rpartition("/")
+    if is_folder(spark, path):
+        landing, name = path, None
+    load(spark, landing, out, checkpoint, max_files_per_trigger=FILES_PER_COMMIT, pattern=name)
     return read(spark, out) if read else spark.read.parquet(out)
 
 

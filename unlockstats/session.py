@@ -43,16 +43,26 @@ def build_session(app_name: str = "unlockstats", master: str | None = None, **co
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``; without one, the warehouse
-    folder, which every executor can reach as well.
+    Uses the cluster's ``spark.checkpoint.dir``.  Without one, a local session
+    uses its warehouse folder; on a cluster that may be a folder of one machine,
+    so the setting is required there.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an existing folder of its file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/unlockstats/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from unlockstats import settings
-from unlockstats.session import new_run_dir
+from unlockstats.session import is_folder, new_run_dir
 
 LAYERS = (settings.BRONZE, settings.SILVER, settings.GOLD)
 
@@ -54,13 +54,24 @@ class Lakehouse:
         """True when the layer holds the table."""
         return self.spark.catalog.tableExists(table, self.namespaces[layer])
 
+    def folder(self, layer: str, table: str) -> str:
+        """Where a layer table's files are."""
+        return f"{self.location}/{self.namespaces[layer]}.db/{table}"
+
+    def reopen(self, layer: str, table: str) -> None:
+        """Enter a table that an earlier session wrote into this session's catalog."""
+        folder = self.folder(layer, table)
+        if not self.exists(layer, table) and is_folder(self.spark, folder):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(layer, table)} USING {self.fmt} LOCATION '{folder}'")
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Create the table or add rows to it; nothing is deduplicated."""
-        df.write.format(self.fmt).mode("append").saveAsTable(self.table_name(layer, table))
+        """Create the table or add rows to it, also one of an earlier session; nothing is deduplicated."""
+        self.reopen(layer, table)
+        df.write.format(self.fmt).mode("append").option("path", self.folder(layer, table)).saveAsTable(self.table_name(layer, table))
 
     def replace(self, df: DataFrame, layer: str, table: str) -> None:
-        """Replace a derived table in full."""
-        df.write.format(self.fmt).mode("overwrite").saveAsTable(self.table_name(layer, table))
+        """Replace a derived table in full, also one of an earlier session."""
+        df.write.format(self.fmt).mode("overwrite").option("path", self.folder(layer, table)).saveAsTable(self.table_name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Scan a layer table."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unlockstats import schemas, settings
-from unlockstats.operators import curate
+from unlockstats.operators import curate, marts
 from unlockstats.streaming.loads import read_landing
 
 TRIPLE = ["appid", "game_name", "achievement_name"]
@@ -44,7 +44,9 @@ def summary_from_state(state: DataFrame, min_achievements: int = settings.MIN_AC
         F.max("players").alias("player_count"))
     return games.select(
         "appid", "game_name", "total_achievements",
-        F.when(F.col("pct_n") > 0, F.col("pct_sum") / F.col("pct_n")).alias("avg_completion_percent"),
+        marts.mean_within(F.when(F.col("pct_n") > 0, F.col("pct_sum") / F.col("pct_n")),
+                          F.col("hardest_achievement_percent"), F.col("easiest_achievement_percent"),
+                          ).alias("avg_completion_percent"),
         "hardest_achievement_percent", "easiest_achievement_percent", "player_count")
 
 
