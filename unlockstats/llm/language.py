@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.tokens import slices
 
 LONGEST = 64  # characters; longer words are scored in parts of this length
@@ -150,6 +151,9 @@ def learn_languages(texts: DataFrame, vocabulary: str, texts_per_language: int =
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = texts.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
+    # About twice as many texts as wanted are sorted for each language, however many there are.
+    share = chosen.groupBy("lang").agg((2 * texts_per_language / F.count("*")).alias("share"))
+    chosen = chosen.join(broadcast_if_small(share), "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < F.col("share"))
     chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_per_language)
     sample = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("lang", "text")
 

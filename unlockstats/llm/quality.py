@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from unlockstats.llm import logistic
+from unlockstats.llm.joins import hashed_sample
 from unlockstats.llm.shingles import word_hashes
 from unlockstats.llm.tokens import slices
 
@@ -102,10 +103,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, labelled: int = 12_00
     At most ``labelled`` and ``unlabelled`` documents are used, taken by a hash
     of their ids; only their features leave the executors.
     """
-    order = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    chosen = known.orderBy(*order).limit(labelled)
-    others = documents.select("doc_id").join(known, "doc_id", "left_anti").orderBy(*order).limit(unlabelled)
+    chosen = hashed_sample(known, labelled)
+    others = hashed_sample(documents.select("doc_id").join(known, "doc_id", "left_anti"), unlabelled)
     chosen = chosen.unionByName(others.distinct().withColumn("quality", F.lit(-1)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

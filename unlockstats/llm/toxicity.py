@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from unlockstats.llm import logistic
 from unlockstats.llm.decontamination import WORD, _runs
+from unlockstats.llm.joins import hashed_sample
 from unlockstats.llm.shingles import PUNCTUATION, word_hashes
 from unlockstats.llm.tokens import slices
 
@@ -129,8 +130,7 @@ def learn_toxicity(labelled: DataFrame, rows_per_label: int = 3000) -> Field:
     Rows are taken by a hash of their ids; rows without a text or label are passed over.
     """
     known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = known.where("toxic = 0").orderBy(*order).limit(rows_per_label).union(known.where("toxic = 1").orderBy(*order).limit(rows_per_label))
+    chosen = hashed_sample(known.where("toxic = 0"), rows_per_label).union(hashed_sample(known.where("toxic = 1"), rows_per_label))
     sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", "text", "toxic")
     rows = sorted(sample.where("text IS NOT NULL AND toxic IN (0, 1)").collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     return fit_field([r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool))
