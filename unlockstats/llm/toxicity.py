@@ -27,6 +27,7 @@ from unlockstats.llm.tokens import slices
 BEGINNINGS = (5, 6, 7, 8)  # bytes
 _SIZE = 1 << 20  # hashed features
 _TRAINED = 200  # words of a training sequence
+_TOGETHER = 500  # texts handled at once
 
 
 @dataclass
@@ -39,8 +40,11 @@ class Field:
 
 
 def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = word_hashes(texts, PUNCTUATION, BEGINNINGS)
-    return (hashes & np.uint64(_SIZE - 1)).astype(np.int64).reshape(-1, 1 + len(BEGINNINGS)), counts
+    found = [(np.zeros((0, 1 + len(BEGINNINGS)), np.int64), np.zeros(0, np.int64))]
+    for k in range(0, len(texts), _TOGETHER):
+        hashes, counts = word_hashes(texts[k : k + _TOGETHER], PUNCTUATION, BEGINNINGS)
+        found.append(((hashes & np.uint64(_SIZE - 1)).astype(np.int64), counts))
+    return np.concatenate([f for f, _ in found]), np.concatenate([c for _, c in found])
 
 
 def _steps(counts: np.ndarray) -> Iterator[np.ndarray]:
@@ -71,9 +75,13 @@ def passes(scores: np.ndarray, counts: np.ndarray, changes: np.ndarray) -> tuple
 def _tags(features: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words of toxic documents have a feature that hardly occurs in others."""
     doc = np.repeat(np.arange(len(counts)), counts)
-    seen = np.unique(np.column_stack([np.repeat(doc, features.shape[1]), features.reshape(-1)]), axis=0)
-    inside = np.bincount(seen[toxic[seen[:, 0]], 1], minlength=_SIZE) / max(1, toxic.sum())
-    outside = np.bincount(seen[~toxic[seen[:, 0]], 1], minlength=_SIZE) / max(1, (~toxic).sum())
+    ends, found = np.cumsum(counts), np.zeros((2, _SIZE))  # harmless and toxic documents with each feature
+    for k in range(0, len(counts), _TOGETHER):
+        rows = slice(ends[k] - counts[k], ends[k : k + _TOGETHER][-1])
+        seen = np.unique(features[rows] + doc[rows, None] * _SIZE)  # a document and its feature in one number
+        marked, seen = toxic[seen // _SIZE], seen % _SIZE
+        found += [np.bincount(seen[~marked], minlength=_SIZE), np.bincount(seen[marked], minlength=_SIZE)]
+    outside, inside = found[0] / max(1, (~toxic).sum()), found[1] / max(1, toxic.sum())
     cue = (inside * toxic.sum() >= 4) & (inside > 12 * outside)
     return cue[features].any(axis=1) & toxic[doc]
 
@@ -98,8 +106,11 @@ def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> Field:
         error = tags - logistic.sigmoid(before + after)
         gradient = np.bincount(features.reshape(-1), np.repeat(error, features.shape[1]), _SIZE) - 0.05 * weights
         left, right = before[follow - 1], scores[follow] + after[follow]
-        joint = np.exp(np.stack([0 * left, right, left, left + right]) + changes.reshape(4, 1))
-        joint_error = wanted - (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2) - 0.05 * changes
+        joint = np.stack([0 * left, right, left, left + right])
+        joint += changes.reshape(4, 1)
+        np.exp(joint, out=joint)
+        joint /= joint.sum(axis=0)
+        joint_error = wanted - joint.sum(axis=1).reshape(2, 2) - 0.05 * changes
         weights_scale += gradient**2
         changes_scale += joint_error**2
         weights += 0.5 * gradient / np.sqrt(weights_scale)
