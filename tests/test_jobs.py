@@ -141,13 +141,17 @@ def test_command_line_rebuild(spark, root, capsys):
     assert "silver.global_achievements" in out and "gold.completion_friendly_games" in out
 
 
-def test_spread_only_when_the_scan_is_coarse(spark):
-    from unlockstats.sources.tables import spread
-
-    coarse = spark.range(100).coalesce(1)
-    assert spread(coarse, partitions=4).rdd.getNumPartitions() == 4
-    fine = spark.range(100).repartition(6)
-    assert spread(fine, partitions=4) is fine
+def test_spread_only_when_asked_to(spark):
+    from unlockstats.sources.tables import PARSE_PARTITIONS, spread
+
+    rows = spark.range(100).coalesce(1)
+    assert spread(rows) is rows
+    assert spread(rows, partitions=4).rdd.getNumPartitions() == 4
+    spark.conf.set(PARSE_PARTITIONS, "3")
+    try:
+        assert spread(rows).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)
 
 
 def test_run_folders_live_under_the_checkpoint_folder(spark):

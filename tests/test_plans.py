@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from unlockstats.operators import curate, lookups, marts
+from unlockstats.operators import catalog, curate, lookups, marts
 from unlockstats.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -40,10 +40,21 @@ def test_silver_uses_no_window_over_apps(rates):
     assert "Window" not in plan and "LeftSemi" in plan
 
 
-def test_budget_worklist_is_a_top_k(spark, data_root):
-    catalog = tables.app_catalog(spark, os.path.join(data_root, "sf0.01"))
-    plan = plan_of(lookups.player_worklist(catalog))
-    assert "TakeOrderedAndProject(limit=100000" in plan
+def test_budget_worklist_gathers_no_budget_in_one_task(spark, data_root):
+    found = tables.app_catalog(spark, os.path.join(data_root, "sf0.01"))
+    plan = plan_of(lookups.player_worklist(found))
+    assert "TakeOrderedAndProject" not in plan and "GlobalLimit" not in plan
+
+
+def test_catalog_entries_parse_bodies_once_and_stay_where_they_are(spark, data_root):
+    pages = tables.catalog_pages(spark, os.path.join(data_root, "sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        plan = plan_of(catalog.catalog_entries(pages))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "body" not in plan, plan
+    assert "BroadcastHashJoin [load_id" in plan and "entries" not in plan.split("BroadcastExchange", 1)[1], plan
 
 
 def test_report_scan_is_pruned(spark, data_root):

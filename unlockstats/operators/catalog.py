@@ -3,15 +3,17 @@
 A crawl stops at its first bad page: later pages are dropped even when they
 are valid.  That is a cut, not a filter, so the cut is computed per crawl
 as the least bad or missing page number and applied with a join against
-one row per crawl.
+one row per crawl.  Bodies are parsed once into a table of their own, which
+both the cuts (from its narrow columns) and the entries are read from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unlockstats.functions import payloads as P
+from unlockstats.session import written_once
 
 PAGE = ["load_id", "page"]
 
@@ -48,16 +50,15 @@ def checked_pages(pages: DataFrame) -> DataFrame:
     return parsed.select("load_id", "page", "fetched_at", F.inline_outer(F.array(checked)))
 
 
-def crawl_cuts(checked: DataFrame, present: DataFrame | None = None) -> DataFrame:
+def crawl_cuts(checked: DataFrame) -> DataFrame:
     """Per crawl: the first page that is missing or bad, and why.
 
-    ``checked`` has ``load_id, page, problem``; ``present`` lists the page
-    numbers (by default those of ``checked``); passing the raw page keys
-    keeps the body parse out of the gap search.  A page number is missing
-    when it is 0 or follows a present page and is not present itself; the
-    anti-join finds those without ordering pages.
+    ``checked`` has ``load_id, page, problem`` and is read twice, so it should
+    be a stored table.  A page number is missing when it is 0 or follows a
+    present page and is not present itself; the anti-join finds those without
+    ordering pages.
     """
-    present = (checked if present is None else present).select("load_id", "page").distinct()
+    present = checked.select("load_id", "page").distinct()
     gaps = (present.select("load_id", (F.col("page") + 1).alias("page"))
             .unionByName(present.select("load_id", F.lit(0).cast("bigint").alias("page")))
             .join(present, PAGE, "left_anti")
@@ -70,18 +71,24 @@ def crawl_cuts(checked: DataFrame, present: DataFrame | None = None) -> DataFram
                         F.col("cut.reason").alias("stop_reason"))
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """Pages before their crawl's cut, with their entries map."""
-    checked = checked_pages(pages)
-    cuts = crawl_cuts(checked, pages)
-    return (checked.join(cuts, "load_id")
-            .filter(F.col("page") < F.col("stop_page"))
-            .select("load_id", "page", "fetched_at", "entries"))
+def with_cuts(checked: DataFrame) -> DataFrame:
+    """Stored checked pages with their crawl's cut.
+
+    The cuts are one small row per crawl, so they are sent to the pages; a join
+    by crawl would gather each crawl's pages in one partition.
+    """
+    return checked.join(F.broadcast(crawl_cuts(checked)), "load_id")
+
+
+def page_sizes(pages: DataFrame) -> DataFrame:
+    """Every page's problem and number of entries, stored after one parse of the bodies."""
+    sizes = checked_pages(pages).select("load_id", "page", "problem", F.size("entries").cast("bigint").alias("entries"))
+    return written_once(sizes, "page-sizes")
 
 
 def valid_page_prefix(pages: DataFrame) -> DataFrame:
     """Per crawl, the pages before its first bad or missing page and their entry counts."""
-    return kept_pages(pages).select("load_id", "page", F.size("entries").cast("bigint").alias("entries"))
+    return with_cuts(page_sizes(pages)).filter(F.col("page") < F.col("stop_page")).select("load_id", "page", "entries")
 
 
 def app_key(key: Column) -> Column:
@@ -91,7 +98,8 @@ def app_key(key: Column) -> Column:
 
 def catalog_entries(pages: DataFrame) -> DataFrame:
     """One row per distinct key of every kept page, with its payload as VARIANT."""
-    kept = kept_pages(pages)
+    parsed = checked_pages(pages).select("load_id", "page", "fetched_at", "problem", "entries")
+    kept = with_cuts(written_once(parsed, "parsed-pages")).filter(F.col("page") < F.col("stop_page"))
     exploded = kept.select("load_id", F.col("page").alias("source_page"), "fetched_at",
                            F.explode("entries").alias("key", "payload"))
     return exploded.select("load_id", "source_page", "fetched_at", "key",
@@ -124,13 +132,17 @@ def widen_attributes(entries: DataFrame, fields: dict[str, str] | None = None) -
         fields = {**{name: "string" for name in TEXT_FIELDS}, **{name: "bigint" for name in INTEGER_FIELDS}}
     elif not fields:
         fields = {r["field"]: r["type"] for r in profile_fields(entries).orderBy("field").collect()}
+    return entries.select("load_id", "source_page", "appid", *payload_fields(fields))
+
+
+def payload_fields(fields: dict[str, str]) -> list[Column]:
+    """Fields of ``payload`` as columns of the types ``bigint``, ``double`` or ``string``."""
     readers = {"bigint": P.strict_integer, "double": P.loose_double, "string": P.text_value}
 
     def field(name):
         return F.try_variant_get(F.col("payload"), "$" + _json_path_step(name), "variant")
 
-    return entries.select("load_id", "source_page", "appid",
-                          *[readers[kind](field(name)).alias(name) for name, kind in fields.items()])
+    return [readers[kind](field(name)).alias(name) for name, kind in fields.items()]
 
 
 def _json_path_step(name: str) -> str:
@@ -177,13 +189,11 @@ def catalog_repeats(entries: DataFrame) -> DataFrame:
 
 def crawl_report(pages: DataFrame) -> DataFrame:
     """Per crawl: pages fetched, where and why ingestion stopped, entries kept."""
-    checked = checked_pages(pages)
-    cuts = crawl_cuts(checked, pages)
-    joined = checked.join(cuts, "load_id")
+    joined = with_cuts(page_sizes(pages))
     before = F.col("page") < F.col("stop_page")
     return joined.groupBy("load_id", "stop_page", "stop_reason").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.coalesce(F.sum(F.when(before, F.size("entries"))), F.lit(0)).cast("bigint").alias("entries"),
+        F.coalesce(F.sum(F.when(before, F.col("entries"))), F.lit(0)).cast("bigint").alias("entries"),
         F.count(F.when(F.col("page") > F.col("stop_page"), 1)).alias("pages_after_stop"),
     ).select("load_id", "pages", "stop_page", "stop_reason",
              F.col("stop_page").alias("kept_pages"), "entries", "pages_after_stop")
@@ -204,3 +214,42 @@ def merge_catalog(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     rows = incoming if current is None else current.unionByName(incoming)
     best = rows.groupBy("appid").agg(F.max(F.struct("fetched_at", "load_id", "source_page", "name")).alias("w"))
     return best.select("appid", "w.name", "w.load_id", "w.source_page", "w.fetched_at")
+
+
+ATTRIBUTES = {"developer": "string", "publisher": "string", "genre": "string", "owners": "string",
+              "price": "bigint", "positive": "bigint", "negative": "bigint"}
+
+
+def current_attributes(entries: DataFrame) -> DataFrame:
+    """Attributes of each app's current entry, the one :func:`merge_catalog` keeps."""
+    typed = entries.filter(F.col("appid").isNotNull()).select(
+        "appid", F.struct("fetched_at", "load_id", "source_page", entry_name(F.col("payload")).alias("name"),
+                          *payload_fields(ATTRIBUTES)).alias("entry"))
+    best = typed.groupBy("appid").agg(F.max("entry").alias("w"))
+    return best.select("appid", *[F.col(f"w.{name}") for name in ATTRIBUTES])
+
+
+def priced_entries(entries: DataFrame) -> DataFrame:
+    """Entries with an app id as history input: name, price in cents, and where and when they were seen."""
+    return entries.filter(F.col("appid").isNotNull()).select(
+        "appid", *payload_fields({"name": "string", "price": "bigint"}), "fetched_at", "load_id", "source_page")
+
+
+def merge_history(history: DataFrame | None, entries: DataFrame) -> DataFrame:
+    """Merge entries of :func:`priced_entries` into the history of names and prices.
+
+    A version opens when an app's name or price differs from the entry before
+    it (by fetch time, crawl, page) and closes when the next one opens.  Merging
+    entries again changes nothing.  Entries must not be older than the newest
+    ones merged before, since a version keeps only the entry that opened it.
+    """
+    seen = entries.select("appid", "name", "price", "fetched_at", "load_id", "source_page")
+    if history is not None:
+        seen = seen.unionByName(history.select("appid", "name", "price", F.col("valid_from").alias("fetched_at"),
+                                               "load_id", "source_page"))
+    in_order = Window.partitionBy("appid").orderBy("fetched_at", "load_id", "source_page", "name", "price")
+    state = F.struct("name", "price")
+    opening = seen.withColumn("_before", F.lag(state).over(in_order)).filter(~F.col("_before").eqNullSafe(state))
+    return opening.select(
+        "appid", F.row_number().over(in_order).alias("version"), "name", "price", F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"), "load_id", "source_page")

@@ -337,14 +337,19 @@ def player_count_changes(responses: DataFrame) -> DataFrame:
 
 
 def last_element_per_name(lookups: DataFrame) -> DataFrame:
-    """Per ok lookup and non-null name, the last element with that name."""
-    exploded = lookups.filter(F.col("l.ok")).select(*ATTEMPT, "requested_at",
-                                                     F.posexplode("l.elements").alias("pos", "e"))
-    named = exploded.filter(F.col("e.name").isNotNull())
-    best = named.groupBy(*ATTEMPT, "requested_at", F.col("e.name").alias("achievement_name")).agg(
-        F.max_by("e.percent", "pos").alias("percent"))
-    return best.select(*ATTEMPT, "requested_at", "achievement_name",
-                       P.percent_value(F.col("percent")).alias("percentage"))
+    """Per ok lookup and non-null name, the last element with that name.
+
+    Repeats lie within one list, so they are dropped there, without a shuffle:
+    sorted by name and place, an element stays when the next one has another name.
+    """
+    placed = F.transform("l.elements", lambda e, place: F.struct(e["name"].alias("name"), place.alias("place"),
+                                                                 e["percent"].alias("percent")))
+    lists = lookups.filter(F.col("l.ok")).select(*ATTEMPT, "requested_at", F.sort_array(placed).alias("_sorted"))
+    last = F.filter("_sorted", lambda e, i: e["name"].isNotNull() & ~e["name"].eqNullSafe(
+        F.get(F.col("_sorted"), i + 1)["name"]))
+    elements = lists.select(*ATTEMPT, "requested_at", F.explode(last).alias("e"))
+    return elements.select(*ATTEMPT, "requested_at", F.col("e.name").alias("achievement_name"),
+                           P.percent_value(F.col("e.percent")).alias("percentage"))
 
 
 def achievement_rate_drift(responses: DataFrame) -> DataFrame:
@@ -362,26 +367,28 @@ def counted_runs(responses: DataFrame) -> DataFrame:
     """Per (run, app): the count of its latest attempt, when that attempt reported one."""
     attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))
     return attempts.select("appid", P.player_count_value(F.col("status"), F.col("body")).alias("player_count"),
-                           F.col("load_id").alias("source_load_id")).filter(F.col("player_count").isNotNull())
+                           F.col("load_id").alias("source_load_id"), "requested_at").filter(F.col("player_count").isNotNull())
 
 
 def seed_player_counts(counts: DataFrame) -> DataFrame:
     """Current table seeded from bronze: greatest non-null count per app, no source run."""
     return counts.groupBy("appid").agg(F.max("player_count").alias("player_count")).select(
-        "appid", "player_count", F.lit(None).cast("bigint").alias("source_load_id"))
+        "appid", "player_count", F.lit(None).cast("bigint").alias("source_load_id"),
+        F.lit(None).cast("timestamp").alias("requested_at"))
 
 
 def merge_player_counts(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge counted lookups into the current table keyed by appid.
 
-    Runs apply in ascending run id, so the update from the greatest run wins;
-    seeded rows (no run) lose to any update.  Merging a run again is a no-op.
+    Runs apply in ascending run id, so the update from the greatest run wins,
+    and within a run its latest lookup; seeded rows (no run) lose to any update.
+    Merging a run again is a no-op.
     """
-    rows = current.select("appid", "player_count", "source_load_id").unionByName(
-        updates.select("appid", "player_count", "source_load_id"))
-    best = rows.groupBy("appid").agg(F.max_by(F.struct("player_count", "source_load_id"),
-                                              F.coalesce("source_load_id", F.lit(-(2 ** 63)))).alias("w"))
-    return best.select("appid", "w.player_count", "w.source_load_id")
+    rows = current.unionByName(updates, allowMissingColumns=True)
+    if "requested_at" not in rows.columns:
+        rows = rows.withColumn("requested_at", F.lit(None).cast("timestamp"))
+    best = rows.groupBy("appid").agg(F.max(F.struct("source_load_id", "requested_at", "player_count")).alias("w"))
+    return best.select("appid", "w.player_count", "w.source_load_id", "w.requested_at").select(current.columns)
 
 
 def latest_achievement_lists(responses: DataFrame) -> DataFrame:
@@ -392,10 +399,35 @@ def latest_achievement_lists(responses: DataFrame) -> DataFrame:
     return with_lookup(winners).select("appid", "requested_at", "load_id", "l")
 
 
+def listed_rates(lists: DataFrame) -> DataFrame:
+    """Rows of parsed lists in the layout of the current table: one per non-null name, last element wins."""
+    return last_element_per_name(lists).select("appid", "achievement_name", "percentage", "load_id", "requested_at")
+
+
 def current_achievement_rates(responses: DataFrame) -> DataFrame:
-    """Rows of each app's newest ok list: one per non-null name, last element wins."""
-    rows = last_element_per_name(latest_achievement_lists(responses))
-    return rows.select("appid", "achievement_name", "percentage", "load_id", "requested_at")
+    """Rows of each app's newest ok list."""
+    return listed_rates(latest_achievement_lists(responses))
+
+
+def earlier_and_newest_run(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses of all runs but the newest, and those of the newest."""
+    newest = responses.select(F.max("load_id")).scalar()
+    return responses.filter(F.col("load_id") < newest), responses.filter(F.col("load_id") == newest)
+
+
+def stale_player_counts(responses: DataFrame, days: int = settings.STALE_DAYS) -> DataFrame:
+    """Apps whose newest counted lookup is over ``days`` days older than the newest lookup of any app.
+
+    Apps that never had a counted lookup are stale too, with nulls.
+    """
+    counted = P.player_count_value(F.col("status"), F.col("body")).isNotNull()
+    newest = responses.select(F.max("requested_at")).scalar()
+    apps = responses.groupBy("appid").agg(F.max(F.when(counted, F.col("requested_at"))).alias("newest_counted_at"))
+    day = 86_400_000_000
+    behind = F.unix_micros(newest) - F.unix_micros("newest_counted_at")
+    return (apps.withColumn("_behind", behind)
+            .filter(F.col("_behind").isNull() | (F.col("_behind") > days * day))
+            .select("appid", "newest_counted_at", F.floor(F.col("_behind") / day).cast("int").alias("days_behind")))
 
 
 def merge_achievement_rates(current: DataFrame, incoming: DataFrame, lists: DataFrame | None = None) -> DataFrame:

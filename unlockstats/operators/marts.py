@@ -146,10 +146,15 @@ def unobtained_achievements(silver: DataFrame) -> DataFrame:
             .groupBy(*GAME, "achievement_name").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def approx_distinct_achievements(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each game's distinct names, one aggregation pass."""
-    return silver.groupBy(*GAME).agg(
-        F.approx_count_distinct("achievement_name", rsd).cast("double").alias("approx_achievements"))
+def approx_distinct_achievements(silver: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimate of each game's distinct names from sketches that stay small for small games.
+
+    The standard error is about 1.04 / sqrt(2 ** ``log_size``), 0.8 % by default.
+    Names are hashed first, since a sketch leaves out empty texts.
+    """
+    name = F.col("achievement_name")
+    sketch = F.hll_sketch_agg(F.when(name.isNotNull(), F.xxhash64(name)), log_size)
+    return silver.groupBy(*GAME).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_achievements"))
 
 
 def approx_unlock_rate_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -85,18 +85,19 @@ def compare_catalog_ccu(catalog: DataFrame, counts: DataFrame) -> DataFrame:
 def repeated_achievement_names(lookups: DataFrame) -> DataFrame:
     """Per ok lookup row, names occurring at least twice in its list.
 
-    Rows are keyed by a row id so copies of an input row stay separate.
+    Only lists that hold a repeat are taken apart.  Rows are keyed by a row id
+    so copies of an input row stay separate.
     """
-    keyed = lookups.filter(F.col("l.ok")).withColumn("_row", F.monotonically_increasing_id())
-    names = keyed.select("_row", "load_id", "appid", "requested_at",
-                         F.explode("l.elements").alias("e")).filter(F.col("e.name").isNotNull())
-    counted = names.groupBy("_row", "load_id", "appid", "requested_at",
-                            F.col("e.name").alias("achievement_name")).agg(F.count(F.lit(1)).alias("occurrences"))
+    row = ["load_id", "appid", "requested_at"]
+    named = F.filter("l.elements.name", lambda name: name.isNotNull())
+    lists = lookups.filter(F.col("l.ok")).select(*row, named.alias("names")).filter(
+        F.size(F.array_distinct("names")) < F.size("names"))
+    names = lists.withColumn("_row", F.monotonically_increasing_id()).select(
+        "_row", *row, F.explode("names").alias("achievement_name"))
+    counted = names.groupBy("_row", *row, "achievement_name").agg(F.count(F.lit(1)).alias("occurrences"))
     return counted.filter(F.col("occurrences") >= 2).drop("_row")
 
 
-
-
 # SQL (DuckDB dialect) stating the same reports, used in tests.
 DUPLICATE_RATE_ROWS_SQL = """
 WITH d AS (SELECT appid, game_name, achievement_name, percentage, player_count, COUNT(*) AS n

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from unlockstats.session import new_run_dir
+from unlockstats.session import written_once
 
 _PART, _LOCAL = "_rank_part", "_rank_local"
 
@@ -54,13 +54,6 @@ def _numbering(flags: Sequence[str]):
     return number
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """``df`` computed once into Parquet files in a folder of this run, then scanned."""
-    path = new_run_dir(df.sparkSession, "numbered")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def number_rows(df: DataFrame, order_by: Sequence[Column], *, partition_by: Sequence[str] = (),
                 position: str = "position", running: dict[str, str] | None = None,
                 partitions: int | None = None) -> DataFrame:
@@ -82,7 +75,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], *, partition_by: Sequ
     # Both uses below must see the same partitioning.  Range bounds come from
     # sampling and could differ if the rows were recomputed, so the numbered
     # rows are written once to the shared folder and read back.
-    numbered = _written(ranged.mapInArrow(_numbering(flags), out_schema))
+    numbered = written_once(ranged.mapInArrow(_numbering(flags), out_schema), "numbered")
 
     # One row per (partition, group): where the group starts in the partition,
     # how many rows it has there and the running sums before it.

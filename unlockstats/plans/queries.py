@@ -275,12 +275,35 @@ def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Merge every crawl's entries into a current catalog keyed by appid; the newest entry wins."""
     lake = Lakehouse.fresh(spark, "current-catalog")
     lake.create_layers(S.SILVER)
-    entries = catalog.catalog_entries(tables.catalog_pages(spark, root))
-    lake.replace(catalog.latest_entries(entries), S.SILVER, "incoming_catalog")
-    incoming = lake.read(S.SILVER, "incoming_catalog")
-    current = spark.createDataFrame([], incoming.schema)
-    lake.replace(catalog.merge_catalog(current, incoming), S.SILVER, "current_catalog")
-    return lake.read(S.SILVER, "current_catalog")
+    earlier, newest = lookups.earlier_and_newest_run(catalog.catalog_entries(tables.catalog_pages(spark, root)))
+    lake.replace(catalog.latest_entries(earlier), S.SILVER, "current_catalog")
+    merged = catalog.merge_catalog(lake.read(S.SILVER, "current_catalog"), catalog.latest_entries(newest))
+    lake.replace(merged, S.SILVER, "current_catalog_next")
+    return lake.read(S.SILVER, "current_catalog_next")
+
+
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which an app kept its name and price; the newest crawl is merged into the history of the earlier."""
+    lake = Lakehouse.fresh(spark, "catalog-history")
+    lake.create_layers(S.SILVER)
+    lake.replace(catalog.priced_entries(catalog.catalog_entries(tables.catalog_pages(spark, root))),
+                 S.SILVER, "priced_entries")
+    entries = lake.read(S.SILVER, "priced_entries")
+    # Merges go forward in time, also where two crawls overlap.
+    start = lookups.earlier_and_newest_run(entries)[1].select(F.min("fetched_at")).scalar()
+    lake.replace(catalog.merge_history(None, entries.filter(F.col("fetched_at") < start)), S.SILVER, "catalog_history")
+    merged = catalog.merge_history(lake.read(S.SILVER, "catalog_history"), entries.filter(F.col("fetched_at") >= start))
+    lake.replace(merged, S.SILVER, "catalog_history_next")
+    return lake.read(S.SILVER, "catalog_history_next").drop("load_id", "source_page")
+
+
+def dashboard_games(spark: SparkSession, root: str) -> DataFrame:
+    """Every game of the gold summary with its current catalog attributes, as a gold table for charts."""
+    lake = Lakehouse.fresh(spark, "dashboard")
+    lake.create_layers(S.GOLD)
+    attributes = catalog.current_attributes(catalog.catalog_entries(tables.catalog_pages(spark, root)))
+    lake.replace(_summary(spark, root).join(attributes, "appid", "left"), S.GOLD, "dashboard_games")
+    return lake.read(S.GOLD, "dashboard_games")
 
 
 # --- lookups -------------------------------------------------------------------
@@ -403,23 +426,30 @@ def upsert_player_counts(spark: SparkSession, root: str) -> DataFrame:
     merged = lookups.merge_player_counts(lake.read(S.SILVER, "current_player_counts"),
                                          lookups.counted_runs(tables.player_responses(spark, root)))
     lake.replace(merged, S.SILVER, "current_player_counts_next")
-    return lake.read(S.SILVER, "current_player_counts_next")
+    return lake.read(S.SILVER, "current_player_counts_next").drop("requested_at")
+
+
+def stale_player_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Apps whose newest counted player lookup is over a week behind, to schedule refreshes."""
+    return lookups.stale_player_counts(tables.player_responses(spark, root))
 
 
 def upsert_achievement_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each app's newest successful list into a current table keyed by app and name.
+    """Merge the newest run's successful lists into the current rates of the earlier runs.
 
-    The incoming rows are landed as a table first, so the merge, which reads
+    The incoming lists are landed as a table first, so the merge, which reads
     them several times, scans them instead of re-parsing the responses.
     """
     lake = Lakehouse.fresh(spark, "current-rates")
     lake.create_layers(S.SILVER)
-    incoming = lookups.current_achievement_rates(tables.achievement_responses(spark, root))
-    lake.replace(incoming, S.SILVER, "incoming_achievement_rates")
-    incoming = lake.read(S.SILVER, "incoming_achievement_rates")
-    empty = spark.createDataFrame([], incoming.schema)
-    lake.replace(lookups.merge_achievement_rates(empty, incoming), S.SILVER, "current_achievement_rates")
-    return lake.read(S.SILVER, "current_achievement_rates")
+    earlier, newest = lookups.earlier_and_newest_run(tables.achievement_responses(spark, root))
+    lake.replace(lookups.current_achievement_rates(earlier), S.SILVER, "current_achievement_rates")
+    lake.replace(lookups.latest_achievement_lists(newest), S.SILVER, "incoming_achievement_lists")
+    lists = lake.read(S.SILVER, "incoming_achievement_lists")
+    merged = lookups.merge_achievement_rates(lake.read(S.SILVER, "current_achievement_rates"),
+                                             lookups.listed_rates(lists), lists)
+    lake.replace(merged, S.SILVER, "current_achievement_rates_next")
+    return lake.read(S.SILVER, "current_achievement_rates_next")
 
 
 # --- whole refresh -------------------------------------------------------------

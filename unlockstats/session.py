@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: a repeated key in a JSON body keeps its last
 # value, as a JSON decoder does.  Day boundaries are computed in UTC by the
@@ -66,3 +66,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/unlockstats/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once into Parquet files in a folder of this run, then scanned."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

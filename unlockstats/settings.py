@@ -10,8 +10,8 @@ MIN_PLAYERS = 1
 MIN_ACHIEVEMENTS = 10
 # Lookups the stats service allows per key and UTC day.
 MAX_CALLS = 100_000
-# Rows per commit when a long load is appended in pieces.
-FLUSH_EVERY = 500
+# A counted player lookup is stale when it is more than this many days behind the newest lookup.
+STALE_DAYS = 7
 # Size of the manual preview and the top-k reports.
 PREVIEW_ROWS = 100
 TOP_K = 100

@@ -4,7 +4,8 @@ The caller supplies ``fetch(url) -> (status, body, error)``; it holds any
 credentials, so none appear in the request table.  A failure becomes a
 response row with a null status instead of failing the job.  Calls are
 side effects in a lazy plan: write the result straight to storage before
-any other use, or a retried or re-evaluated task calls the service again.
+any other use (``plans.service`` does), or a retried or re-evaluated task
+calls the service again.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
 Fetch = Callable[[str], "tuple[int | None, str | None, str | None]"]
 
 _OUT = "kind string, load_id bigint, appid bigint, requested_at timestamp, status int, body string, error string"
@@ -57,10 +56,5 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, load_id: int, parallelism
     return spread.select("kind", "load_id", "appid", "url").mapInPandas(_caller(fetch), _OUT)
 
 
-def land(responses: DataFrame, path: str) -> None:
-    """Append fetched responses to the landing folder (Parquet, one folder per kind)."""
-    responses.write.mode("append").partitionBy("kind").parquet(path)
-
-
 # Executors run the calling function without needing this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

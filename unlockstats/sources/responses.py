@@ -37,17 +37,3 @@ def read_responses(spark: SparkSession, path: str, kind: str | None = None) -> D
     configure(spark)
     df = spark.read.schema(schemas.RESPONSES).parquet(path).select(*schemas.RESPONSES.fieldNames())
     return df.filter(F.col("kind") == kind) if kind else df
-
-
-def as_lookups(responses: DataFrame, kind: str) -> DataFrame:
-    """Rows of one lookup kind in the landed lookup layout (``request_key`` as ``appid``)."""
-    return responses.filter(F.col("kind") == kind).select(
-        "load_id", F.col("request_key").alias("appid"), F.col("at").alias("requested_at"),
-        "status", "body", "error")
-
-
-def as_pages(responses: DataFrame) -> DataFrame:
-    """Catalog rows of the responses table in the landed page layout."""
-    return responses.filter(F.col("kind") == "catalog").select(
-        "load_id", F.col("request_key").alias("page"), F.col("at").alias("fetched_at"),
-        "status", "body", "error")

@@ -17,21 +17,19 @@ def table_path(root: str, name: str) -> str:
 RAW_BODY_TABLES = frozenset({"catalog_pages", "player_responses", "achievement_responses"})
 
 
+# Session setting: over how many partitions raw bodies are spread before they are parsed.
+PARSE_PARTITIONS = "spark.unlockstats.parsePartitions"
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over the cluster when the scan yields fewer splits than cores.
+    """Round-robin rows over ``partitions``, by default those of the session setting ``PARSE_PARTITIONS``.
 
-    Parsing JSON bodies is CPU work per row; a folder of a few large files
-    with one row group each would otherwise parse in a handful of tasks.
-    A scan that is already split finely enough is returned unchanged, so
-    this adds no shuffle at scale.  Filters and column pruning still reach
-    the scan below the repartition.
+    Parsing JSON bodies is CPU work per row; a table of a few files with one row
+    group each parses in as few tasks.  Set it for such tables.  Without it, rows
+    stay in the splits of their scan and are not shuffled.
     """
-    try:
-        n = partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
-        return df
-    return df.repartition(n) if splits < n else df
+    partitions = partitions or int(df.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,7 +37,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Filters and projections applied later reach the Parquet scan, so only
     the needed columns and row groups are read.  Raw response tables are
-    spread over the cluster before their bodies are parsed.
+    spread as :func:`spread` describes.
     """
     configure(spark)
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))

@@ -35,7 +35,7 @@ def run_batches(stream: DataFrame, transform, out: str, checkpoint: str) -> None
     batch id, replacing that folder, so a batch replayed after a crash
     writes the same rows again instead of adding them twice; the checkpoint
     records which files each batch read, so a restart resumes after the last
-    committed batch.  A batch with fewer splits than cores is spread first,
+    committed batch.  Rows are spread first if the session asks for it,
     since every row is parsed.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
