@@ -91,6 +91,8 @@ def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> Field:
     rest = np.random.default_rng(0).permutation(len(texts)) % 3 == 2
     features, counts = _features([t for t, r in zip(texts, rest) if not r])
     tags = _tags(features, counts, toxic[~rest]).astype(float)
+    kinds = [features[:, k].astype(np.int32) for k in range(features.shape[1])]  # one kind at a time takes less memory
+    del features
     pieces = [min(_TRAINED, n - k) for n in counts.tolist() for k in range(0, n, _TRAINED)]
     counts = np.array(pieces, np.int64)
     inner = np.ones(len(tags), bool)  # words that follow another one of their sequence
@@ -101,10 +103,10 @@ def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> Field:
     weights_scale, changes_scale = np.full(_SIZE, 1e-6), np.full((2, 2), 1e-6)
     wanted = np.bincount((2 * tags[follow - 1] + tags[follow]).astype(int), minlength=4).reshape(2, 2)
     for _ in range(rounds if len(tags) else 0):
-        scores = weights[features].sum(axis=1)
+        scores = sum(weights[kind] for kind in kinds)
         before, after = passes(scores, counts, changes)
         error = tags - logistic.sigmoid(before + after)
-        gradient = np.bincount(features.reshape(-1), np.repeat(error, features.shape[1]), _SIZE) - 0.05 * weights
+        gradient = sum(np.bincount(kind, error, _SIZE) for kind in kinds) - 0.05 * weights
         left, right = before[follow - 1], scores[follow] + after[follow]
         joint = np.stack([0 * left, right, left, left + right])
         joint += changes.reshape(4, 1)
