@@ -33,7 +33,7 @@ GOOD = '{"10":{"name":"Alpha"},"11":{"name":"Beta"}}'
 def test_crawl_stops_at_first_bad_page(spark, bad):
     pages = pages_df(spark, [GOOD, GOOD, bad, GOOD])
     kept = catalog.valid_page_prefix(pages).collect()
-    assert [(r.page, r.entries) for r in kept] == [(0, 2), (1, 2)]
+    assert sorted((r.page, r.entries) for r in kept) == [(0, 2), (1, 2)]
 
 
 def test_leading_newline_is_fine_and_gap_stops(spark):
