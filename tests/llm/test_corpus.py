@@ -117,14 +117,23 @@ def test_repeated_lines_match_every_pair(spark, texts):
         kept = []
         for line in (text or "").split("\n"):
             words = line.encode().lower().split()
-            if len(words) < 5 or not any(lines.within_one_edit(words, e) for e in earlier):
+            near = len(words) >= 5 and any(len(e) >= 5 and lines.within_one_edit(words, e) for e in earlier)
+            if not words or not (near or words in earlier):
                 kept.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         assert rows[k].text == (None if text is None else "\n".join(kept))
     assert lines.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_short_lines_go_only_if_equal(spark):
+    long = "これは空白のない長い一行です。"
+    found = lines.remove_repeated_lines(documents(spark, [
+        f"All rights reserved.\n\n{long}\n\u00a0\nMenu", f"menu\n\n{long}\n\u00a0\nall  Rights reserved.\nNo rights reserved."]))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert (rows[0].n_removed, rows[1].n_removed) == (0, 3)
+    assert rows[1].text == "\n\u00a0\nNo rights reserved."
+
+
 def test_classes_match_every_pair(spark, texts):
     rows = {r.doc_id: r for r in neardup.near_duplicates(documents(spark, texts), width=3, percent=85).collect()}
     sets = []

@@ -1,10 +1,13 @@
 """Removes lines that repeat an earlier line of the corpus, but for one word at most.
 
-Lines are compared by words.  Two lines are within one edit (a word replaced,
-added or left out) exactly if leaving out one word of one or both makes them
-equal.  Every variant with a word left out becomes a hashed key; lines that meet
-at a key are compared with the earliest line there, and the edit distance is
-verified on their words.
+Lines are compared by words.  Equal lines meet by a hash of their words, however
+short they are; in lines of a few words one other word changes what they say, so
+only longer ones are compared for near repeats.
+
+Two lines are within one edit (a word replaced, added or left out) exactly if
+leaving out one word of one or both makes them equal.  Every variant with a word
+left out becomes a hashed key; lines that meet at a key are compared with the
+earliest line there, and the edit distance is verified on their words.
 
 Emitting the variants of all lines would multiply the corpus by its line
 length.  An edit leaves either the first or the last words of a line as they
@@ -66,7 +69,10 @@ def _end_length(words: np.ndarray) -> np.ndarray:
 
 
 def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
-    """Lines of ``min_words`` or more: document, number, hash, and their text or the keys of their ends."""
+    """Document, number and hash of lines: with the text of those of ``min_words`` or more, or of all but blank ones.
+
+    The latter come with the keys of their ends, of which lines of fewer words have none.
+    """
     schema = "doc_id bigint, line int, line_hash bigint, " + ("words string" if with_text else "ends array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,9 +82,12 @@ def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
             doc = np.repeat(np.arange(len(split)), [len(own) for own in split])
             number = np.concatenate([np.arange(len(own)) for own in split]) if split else np.zeros(0, int)
             found = Sequences(lines)
-            long = np.flatnonzero(found.sizes >= min_words)
-            columns = {"doc_id": batch.column("doc_id").take(pa.array(doc[long])), "line": pa.array(number[long], pa.int32()),
-                       "line_hash": pa.array(found.whole()[long].view(np.int64))}
+            filled = np.array([bool(line.strip()) for line in lines], bool)
+            near = filled & (found.sizes >= min_words)
+            long = np.flatnonzero(near)
+            chosen = long if with_text else np.flatnonzero(filled)
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(doc[chosen])), "line": pa.array(number[chosen], pa.int32()),
+                       "line_hash": pa.array(found.whole()[chosen].view(np.int64))}
             if with_text:
                 columns["words"] = pa.array([lines[k] for k in long.tolist()], pa.string())
             else:
@@ -87,7 +96,8 @@ def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
                     for side, (a, b) in enumerate(((start, start + size), (end - size, end))):
                         keys.append(mix(found.raw(a, b) + (2 * size + side).astype(np.uint64)))
                 flat = np.stack(keys, axis=1).view(np.int64).reshape(-1)
-                columns["ends"] = pa.ListArray.from_arrays(pa.array(np.arange(len(long) + 1) * 4, pa.int32()), pa.array(flat))
+                limits = np.concatenate([[0], np.cumsum(4 * near[chosen])])
+                columns["ends"] = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(flat))
             yield pa.record_batch(columns)
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
@@ -165,10 +175,10 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame
     their words are (separated by white space, A-Z as lower case) and near-equal
     within one word replaced, added or left out; the earlier line counts even if
     it goes itself because of a still earlier one.  Lines of fewer than
-    ``min_words`` words always stay.  All columns are kept; ``n_lines`` and
-    ``n_removed`` are added, replacing columns of these names.  Null texts stay
-    null, with no lines; rows without an id stay as they are; rows with the same
-    id count as one document.
+    ``min_words`` words go only if they are equal, and blank lines always stay.
+    All columns are kept; ``n_lines`` and ``n_removed`` are added, replacing
+    columns of these names.  Null texts stay null, with no lines; rows without an
+    id stay as they are; rows with the same id count as one document.
     """
     lines = stored(_lines(documents, min_words, with_text=False), "lines")
     at = F.struct("doc_id", "line")
