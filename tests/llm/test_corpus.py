@@ -149,6 +149,19 @@ def test_classes_match_every_pair(spark, texts):
     assert [rows[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_tasks_compare_a_bounded_number_of_short_copies(spark, monkeypatch):
+    compare = neardup.group_links
+
+    def bounded(ids, sets, percent):
+        assert len(ids) < 4500
+        return compare(ids, sets, percent)
+
+    monkeypatch.setattr(neardup, "group_links", bounded)
+    notice = " ".join(f"word{k}" for k in range(30))
+    found = neardup.near_duplicates(documents(spark, [f"{notice} {k}" for k in range(5000)]), width=3, percent=85)
+    assert [r.component_id for r in found.select("component_id").distinct().collect()] == [0]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(90, 95), (95, 91), (95, 95), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}

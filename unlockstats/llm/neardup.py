@@ -31,8 +31,10 @@ from unlockstats.llm.tokens import slices
 CHUNKS, VALUES, BITS = 6, 5, 16
 # Signatures that differ in more values cannot stem from sets that are similar enough, but for one pair in a million.
 FARTHEST = 15
-# Shingles in one side of a comparison; larger groups are compared block by block.
+# Shingles and documents in one side of a comparison; larger groups are compared block by block.  The first bounds
+# the sets that a task holds, the second its matrices, which have a row and a column for every document.
 BLOCK = 1_000_000
+BLOCK_DOCUMENTS = 2_000
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -148,13 +150,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = checkpointed(members.join(found.select("doc_id", "n_shingles").distinct(), "doc_id"))
 
     # A group is dealt into blocks, and each block meets every other one of its group once.
-    blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = members.groupBy("hub").agg(F.ceil(needed).cast("int").alias("blocks"))
     dealt = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = dealt.select("doc_id", "hub", "own", other.alias("other"))
     dealt = dealt.select("doc_id", "hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    needed = broadcast_if_small(members.select("doc_id").distinct())
-    sets = _sets(documents.join(needed, "doc_id", "left_semi"), width, with_sets=True).select("doc_id", "shingles")
+    compared = broadcast_if_small(members.select("doc_id").distinct())
+    sets = _sets(documents.join(compared, "doc_id", "left_semi"), width, with_sets=True).select("doc_id", "shingles")
 
     def link(group: pa.Table) -> pa.Table:
         first = {i: s for i, s in zip(group["doc_id"].to_pylist(), group["shingles"].to_pylist())}
