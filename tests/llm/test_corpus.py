@@ -149,6 +149,14 @@ def test_classes_match_every_pair(spark, texts):
     assert [rows[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_sets_at_the_least_similarity_share_a_key():
+    shared, first, second = (np.random.default_rng(6).integers(1, 2**63, (50_000, 100), np.uint64)[:, part]
+                             for part in (slice(0, 80), slice(80, 90), slice(90, 100)))
+    keys = [neardup.chunk_keys(neardup.signatures(np.hstack([shared, own]).reshape(-1), np.full(50_000, 90))) for own in (first, second)]
+    missed = 50_000 - np.count_nonzero((keys[0] == keys[1]).any(axis=1))
+    assert missed <= 5
+
+
 def test_tasks_compare_a_bounded_number_of_short_copies(spark, monkeypatch):
     compare = neardup.group_links
 

@@ -1,12 +1,12 @@
 """Classes of near-equal documents by a multi-index Hamming join of MinHash signatures.
 
-A signature keeps ``BITS`` bits of the least hash under each of 30 functions.
-It is split into 6 chunks of 5 values.  Two signatures that differ in at most
-11 values differ in at most one value of some chunk, so they share one of the
-30 keys made by leaving one value out of one chunk: no pair within that
-distance is lost.  Pairs at the similarity asked for lie beyond it with a
-probability of about 0.001, and even then share a key in all but 2 of 100,000
-cases.
+A signature keeps ``BITS`` bits of the least hash under each of 40 functions.
+It is split into 8 chunks of 5 values.  Two signatures that differ in at most
+15 values differ in at most one value of some chunk, so they share one of the
+40 keys made by leaving one value out of one chunk: no pair within that
+distance is lost.  Pairs that are 80 percent similar lie beyond it with a
+probability of about 0.003, and most of those share a key even so: about 2 of
+100,000 such pairs are missed, and fewer of more similar ones.
 
 Every key's documents are gathered around the least of them, their hub.  Within
 a hub's group, full shingle sets are compared by matrix products, block by
@@ -28,9 +28,9 @@ from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.shingles import minhashes, mix, shingle_sets
 from unlockstats.llm.tokens import slices
 
-CHUNKS, VALUES, BITS = 6, 5, 16
+CHUNKS, VALUES, BITS = 8, 5, 16
 # Signatures that differ in more values cannot stem from sets that are similar enough, but for one pair in a million.
-FARTHEST = 15
+FARTHEST = 21
 # Shingles and documents in one side of a comparison; larger groups are compared block by block.  The first bounds
 # the sets that a task holds, the second its matrices, which have a row and a column for every document.
 BLOCK = 1_000_000
