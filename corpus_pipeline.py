@@ -39,9 +39,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of the benchmark."""
+    """Drop documents that repeat ten consecutive words of the benchmark, or a whole item of fewer.
+
+    Items of one to four words count only where they fill a line.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.find_passages(docs, benchmark, shortest=10).where("n_hit = 0").select(docs.columns)
+    return decontamination.find_passages(docs, benchmark, shortest=5).where("n_hit = 0").select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from unlockstats.llm import decontamination, language, lines, neardup, packing, quality, topk, toxicity, warc, wavelet
 from unlockstats.llm.components import connected_components
 from unlockstats.llm.tokens import BpeEncoder
@@ -110,6 +111,16 @@ def test_passages_match_a_plain_search(spark):
     assert [docs[0][s.start : s.end] for s in rows[0].spans] == ["A b, c d e"]
 
 
+def test_documents_with_short_benchmark_items_go(spark, tmp_path):
+    # Questions and texts are made up for the test.
+    questions = ["Which river runs through the old town?", "Who wrote Hamlet?"]
+    spark.createDataFrame(list(enumerate(questions)), "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = ["Quiz: which river runs through the old town? The Ber.", "Quiz\n2. \nWho wrote Hamlet?\nAn author.",
+            "We know who wrote Hamlet, and why.", "The old town\nwho wrote\nHamlet too", None]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, docs), str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [2, 3, 4]
+
+
 def test_repeated_lines_match_every_pair(spark, texts):
     rows = {r.doc_id: r for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
     earlier = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -33,14 +34,17 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Passages:
-    """The benchmark's windows: ``window`` consecutive words, or a whole item of fewer words."""
+    """The benchmark's windows: ``window`` consecutive words, or a whole item of fewer words.
+
+    Keys of fewer than ``shortest`` words are found only where they fill whole lines.
+    """
 
     def __init__(self, items: list[tuple[object, str | None]], window: int, shortest: int) -> None:
         self.numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             ids = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text))
-            if len(ids) < max(1, shortest):
+            if not ids:
                 continue
             for k in range(max(1, len(ids) - window + 1)):
                 owners.setdefault(ids[k : k + window], set()).update([] if item is None else [str(item)])
@@ -50,6 +54,7 @@ class Passages:
         self.automaton.make_automaton()
         self.empty = not owners
         self.shortest = min(map(len, owners), default=0)
+        self.anywhere = min(shortest, window)  # words of a key that counts within a line too
 
     def find(self, text: str | None) -> tuple[int, int, list[str], list[dict[str, int]]]:
         """Number of words, words inside any passage, items found and the passages' character spans."""
@@ -60,12 +65,18 @@ class Passages:
         ids = np.fromiter((number(w, _OTHER) for w in found), np.int64, len(found))
         hit = np.zeros(len(found) + 1, np.int64)  # +1 where an occurrence begins, -1 after its end
         items: set[str] = set()
+        edges: set[int] = set()
         for start, end in _runs(ids != _OTHER):
             if end - start < self.shortest:
                 continue
             for last, (length, owners) in self.automaton.iter(tuple(ids[start:end].tolist())):
-                hit[start + last + 1 - length] += 1
-                hit[start + last + 1] -= 1
+                after = int(start + last + 1)
+                if length < self.anywhere:
+                    edges = edges or _line_edges(text)
+                    if not {after - length, after} <= edges:
+                        continue
+                hit[after - length] += 1
+                hit[after] -= 1
                 items |= owners
         inside = np.cumsum(hit[:-1]) > 0
         if not inside.any():
@@ -75,6 +86,11 @@ class Passages:
         return len(found), int(inside.sum()), sorted(items), spans
 
 
+def _line_edges(text: str) -> set[int]:
+    """Numbers of words before each line of the text and after the last."""
+    return set(accumulate((len(words(line)) for line in text.split("\n")), initial=0))
+
+
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     """Starts and ends of the stretches in which the flag is set."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
@@ -89,8 +105,9 @@ def find_passages(
     New columns: ``n_words``, ``n_hit`` (words inside an occurrence of a
     window), ``items`` (ids of the items found, sorted as strings) and
     ``spans`` (character offsets of the passages).  They replace columns of the
-    same names.  Items of fewer than ``shortest`` words are passed over.  Null
-    texts have no words; items without an id mark words but are not listed.
+    same names.  Items of fewer than ``shortest`` words (and than a window) may
+    occur in any text by chance, so they count only where they fill whole lines.
+    Null texts have no words; items without an id mark words but are not listed.
 
     The automaton is sent to every task, so the benchmark may hold at most
     ``max_chars`` characters (counted first); a larger one raises an error and
