@@ -9,16 +9,19 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unlockstats.llm import (
+    clusters,
     decontamination,
     language,
     lines,
     neardup,
     packing,
     quality,
+    sharding,
     topk,
     toxicity,
     warc,
@@ -113,9 +116,37 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def whole_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
+    """Add ``vector``: each component times ``scale``, rounded down; rows with a null or non-finite component are left out."""
+    valid = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return embeddings.where(valid).withColumn("vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, by rounded inner product."""
     valid = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vectors = _table(spark, folder, "embeddings").where(valid).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return topk.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to 16 shards of near-equal bytes and read back: their place, size and a checksum."""
+    shards = sharding.write_shards(_table(spark, folder, "documents"), new_run_dir(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return shards.select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of 64 components in 16 clusters, refined over three rounds from rows chosen by a hash of their ids."""
+    vectors = whole_vectors(_table(spark, folder, "embeddings").where("size(embedding) = 64"), 64).select("vec_id", "vector")
+    first = vectors.orderBy(F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)).limit(16).collect()
+    found, centroids = clusters.cluster_vectors(vectors, np.array([r.vector for r in first], np.int64))
+    named = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(centroids.tolist())], "cluster int, centroid string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    about = named.join(sums, "cluster").select("cluster", "cluster_inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+    total = found.agg(F.sum("distance").alias("inertia"))
+    return found.join(F.broadcast(about), "cluster").crossJoin(F.broadcast(total)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
