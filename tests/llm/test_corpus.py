@@ -232,6 +232,13 @@ def test_toxic_words_are_found(spark):
     assert [odd[0][s.start : s.end] for s in found[0].spans] == ["snarfface"]
 
 
+def test_without_toxic_labels_nothing_is_toxic(spark):
+    rows = [(k, "some green hills", label) for k, label in enumerate([None, 0, 0, 0])]
+    for count in (1, 4):
+        field = toxicity.learn_toxicity(spark.createDataFrame(rows[:count], "doc_id bigint, text string, toxic int"))
+        assert all(r.score < 0.5 for r in toxicity.score_toxicity(documents(spark, ["green hills", None, ""]), field).collect())
+
+
 def test_forward_and_backward_passes_match_all_taggings():
     scores, changes = np.array([0.3, -1.0, 2.0, 0.5]), np.array([[0.2, -0.7], [-0.4, 0.9]])
     before, after = toxicity.passes(scores, np.array([3, 0, 1]), changes)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from unlockstats.llm.files import stored
 from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.shingles import mix, word_hashes
-from unlockstats.llm.tokens import slices
+from unlockstats.llm.tokens import release_memory, slices
 
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -76,6 +76,7 @@ def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
     schema = "doc_id bigint, line int, line_hash bigint, " + ("words string" if with_text else "ends array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches, "text", 2 << 20):
             split = [t.split("\n") if t else [] for t in batch.column("text").to_pylist()]
             lines = [line for own in split for line in own]
@@ -109,6 +110,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     0: in the word at the same place; 1: the line has one word more than those
     of role 2, which are whole lines.
     """
+    release_memory()
     for batch in slices(batches, "words", 1 << 20):
         found = Sequences(batch.column("words").to_pylist())
         line, place, shorter = found.without_one()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from unlockstats.llm.components import checkpointed, connected_components
 from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.shingles import minhashes, mix, shingle_sets
-from unlockstats.llm.tokens import slices
+from unlockstats.llm.tokens import release_memory, slices
 
 CHUNKS, VALUES, BITS = 8, 5, 16
 # Signatures that differ in more values cannot stem from sets that are similar enough, but for one pair in a million.
@@ -62,6 +62,7 @@ def _sets(documents: DataFrame, width: int, with_sets: bool) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, set_hash bigint, " + ("shingles binary" if with_sets else "keys array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches, "text", 2 << 20):
             found, sizes = shingle_sets(batch.column("text").to_pylist(), width)
             ends = np.cumsum(sizes)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from unlockstats.llm.tokens import encoder, slices
+from unlockstats.llm.tokens import encoder, release_memory, slices
 
 WINDOWS = """
 sequence_id bigint, n_tokens int, ids binary,
@@ -117,6 +117,7 @@ def pack_documents(
     half = max(1, capacity // 2)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory(encoder_too=False)
         encode = encoder(tokenizer).encode
         next_id = TaskContext.get().partitionId() << 32
         waiting: list[Piece] = []

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from unlockstats.llm import logistic
 from unlockstats.llm.joins import hashed_sample
 from unlockstats.llm.shingles import word_hashes
-from unlockstats.llm.tokens import slices
+from unlockstats.llm.tokens import release_memory, slices
 
 _BUCKETS = 64  # hashed languages and sources
 # Classes of bytes: capital, small, digit, white space, full stop or comma, any other sign, beyond ASCII.
@@ -109,6 +109,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, labelled: int = 12_00
     chosen = chosen.unionByName(others.distinct().withColumn("quality", F.lit(-1)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches, "text", 2 << 20):
             text, page = _views(batch)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"),
@@ -130,6 +131,7 @@ def score_quality(documents: DataFrame, judges: Judges) -> DataFrame:
     schema = StructType([*documents.schema.fields, StructField("quality_score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in slices(batches, "text", 4 << 20):
             judge = shared.value
             seen = np.column_stack([logistic.logit(v, w) for v, w in zip(_views(batch), (judge.text, judge.page))])

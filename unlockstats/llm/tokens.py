@@ -9,6 +9,7 @@ encoding the whole text at once.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -153,6 +154,19 @@ def encoder(path: str) -> BpeEncoder:
     return BpeEncoder(path)
 
 
+def release_memory(encoder_too: bool = True) -> None:
+    """Give memory that earlier tasks left in this process back to the system, and with it the stored encoder.
+
+    Spark uses its Python processes again, also for jobs that encode nothing.
+    """
+    if encoder_too:
+        encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold about ``max_bytes`` at most, one row at least."""
     for batch in batches:

@@ -120,7 +120,7 @@ def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> Field:
 
     field = Field(weights.astype(np.float32), changes, np.zeros(3))
     _, summary, _ = _summaries([t for t, r in zip(texts, rest) if r], field)
-    field.document = logistic.fit(summary, toxic[rest].astype(float))
+    field.document = logistic.fit(summary, toxic[rest].astype(float)) if toxic.any() else np.array([0.0, 0.0, -5.0])
     return field
 
 
@@ -137,14 +137,15 @@ def _summaries(texts: list[str | None], field: Field) -> tuple[np.ndarray, np.nd
     return chances, summary, counts
 
 
-def learn_toxicity(labelled: DataFrame, rows_per_label: int = 3000) -> Field:
-    """Fit a field on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), at most so many rows of each label.
+def learn_toxicity(labelled: DataFrame, most: int = 3000) -> Field:
+    """Fit a field on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), at most so many rows.
 
-    Rows are taken by a hash of their ids; rows without a text or label are passed over.
+    Rows are taken by a hash of their ids, whatever their label, so that the share of
+    toxic ones stays what it is; rows without a text or label are passed over.
+    Without toxic rows the field marks nothing.
     """
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
-    chosen = hashed_sample(known.where("toxic = 0"), rows_per_label).union(hashed_sample(known.where("toxic = 1"), rows_per_label))
-    sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", "text", "toxic")
+    chosen = hashed_sample(labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id"), most)
+    sample = labelled.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select("doc_id", "text", "toxic")
     rows = sorted(sample.where("text IS NOT NULL AND toxic IN (0, 1)").collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     return fit_field([r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
