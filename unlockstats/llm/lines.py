@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from unlockstats.llm.files import stored
 from unlockstats.llm.joins import broadcast_if_small
@@ -137,15 +138,27 @@ def _verified(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series([within_one_edit(words(a), words(b)) for a, b in zip(first, second)], dtype=bool)
 
 
-def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
-    """The texts without the lines of these numbers."""
-    def cut(text: str | None, numbers: np.ndarray | None) -> str | None:
-        if text is None or numbers is None:
-            return text
-        out = set(numbers.tolist())
-        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in out)
+def _without_lines(documents: DataFrame) -> DataFrame:
+    """Cut the lines numbered in ``_gone`` out of each text, and count all lines and those cut."""
+    kept = [field for field in documents.schema if field.name != "_gone"]
+    schema = StructType([*kept, StructField("n_lines", IntegerType()), StructField("n_removed", IntegerType())])
 
-    return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
+    names = [field.name for field in kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        for batch in slices(batches, "text", 2 << 20):
+            texts, removed, lines = [], [], []
+            for text, gone in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist()):
+                own, out = [] if text is None else text.split("\n"), set(gone or ())
+                texts.append("\n".join(line for k, line in enumerate(own) if k not in out) if out else text)
+                lines.append(len(own))
+                removed.append(len(out))
+            columns = {name: batch.column(name) for name in names} | {
+                "text": pa.array(texts, pa.string()), "n_lines": pa.array(lines, pa.int32()), "n_removed": pa.array(removed, pa.int32())}
+            yield pa.record_batch(columns)
+
+    return documents.mapInArrow(run, schema)
 
 
 def _near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
@@ -190,10 +203,6 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame
     gone = lines.select("line_hash", "doc_id", "line").join(gone, "line_hash").where(F.col("near") | (at > F.col("first")))
     gone = gone.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
 
-    joined = documents.drop("n_lines", "n_removed").join(broadcast_if_small(stored(gone, "repeated-lines")), "doc_id", "left")
-    counted = joined.withColumns({
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))),
-        "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
-        "text": F.pandas_udf(_without_lines, "string")("text", "_gone"),
-    })
-    return counted.select(*documents.drop("n_lines", "n_removed").columns, "n_lines", "n_removed")
+    documents = documents.drop("n_lines", "n_removed")
+    joined = documents.join(broadcast_if_small(stored(gone, "repeated-lines")), "doc_id", "left")
+    return _without_lines(joined.select(*documents.columns, "_gone"))

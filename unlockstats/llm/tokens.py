@@ -168,7 +168,10 @@ def release_memory(encoder_too: bool = True) -> None:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold about ``max_bytes`` at most, one row at least."""
+    """The same rows in batches whose texts hold about ``max_bytes`` at most, one row at least.
+
+    After the last one, memory that the task no longer needs goes back to the system.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // max_bytes
@@ -176,3 +179,4 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 6 <<
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    release_memory(encoder_too=False)
