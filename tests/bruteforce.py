@@ -202,24 +202,27 @@ def ingest_achievements(root, counts=None):
     return out
 
 
-def classify_responses(root):
+def classified(kind, rows):
     out = []
-    for kind, table in (("players", "player_responses"), ("achievements", "achievement_responses")):
-        for r in load(root, table):
-            s = r["status"]
-            if s is None:
-                o = "transport_error"
-            elif s >= 400:
-                o = "http_error"
-            elif kind == "players":
-                o = "ok" if player_value(s, r["body"]) is not None else "bad_body"
-            else:
-                ok, items = achievement_lookup(s, r["body"])
-                o = "bad_body" if not ok else ("empty" if not items else "ok")
-            out.append((kind, r["load_id"], r["appid"], r["requested_at"], s, o))
+    for r in rows:
+        s = r["status"]
+        if s is None:
+            o = "transport_error"
+        elif s >= 400:
+            o = "http_error"
+        elif kind == "players":
+            o = "ok" if player_value(s, r["body"]) is not None else "bad_body"
+        else:
+            ok, items = achievement_lookup(s, r["body"])
+            o = "bad_body" if not ok else ("empty" if not items else "ok")
+        out.append((kind, r["load_id"], r["appid"], r["requested_at"], s, o))
     return out
 
 
+def classify_responses(root):
+    return classified("players", load(root, "player_responses")) + classified("achievements", load(root, "achievement_responses"))
+
+
 def player_count_changes(root):
     responses = load(root, "player_responses")
     runs = sorted({r["load_id"] for r in responses})

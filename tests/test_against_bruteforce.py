@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests import bruteforce as B
+from tests import bruteforce_lake as L
 from tests.compare import assert_same, rows_of
+from unlockstats.operators.current import GAME_VALUES
+from unlockstats.operators.marts import SUMMARY_RATES
 from unlockstats.plans import queries as Q
 
 CASES = {
@@ -49,6 +52,22 @@ CASES = {
     "player_count_history": (Q.player_count_history, B.player_count_history,
                              ["appid", "load_id", "requested_at", "player_count"]),
     "lookup_outcomes": (Q.lookup_outcomes, B.lookup_outcomes, ["kind", "load_id", "outcome", "attempts", "apps"]),
+    "publish_daily_changes": (Q.publish_daily_changes, L.publish_daily_changes, ["day", "appid", "change", *GAME_VALUES]),
+    "refresh_lake_by_run": (Q.refresh_lake_by_run, L.refresh_lake_by_run, ["load_id", "appid", "game_name", *SUMMARY_RATES]),
+    "completion_chart_moves": (Q.completion_chart_moves, L.completion_chart_moves,
+                               ["load_id", "appid", "game_name", "rank", "previous_rank", "avg_completion_percent"]),
+    "wrongly_inactive_games": (Q.wrongly_inactive_games, L.wrongly_inactive_games,
+                               ["appid", "rows", "active_rows", "player_count", "counted_at"]),
+    "repair_inactive_games": (Q.repair_inactive_games, L.repair_inactive_games, ["appid", "game_name", *SUMMARY_RATES, "restored"]),
+    "grow_catalog_table": (Q.grow_catalog_table, L.grow_catalog_table, ["load_id", "field", "type", "filled"]),
+    "plan_full_refresh": (Q.plan_full_refresh, L.plan_full_refresh,
+                          ["position", "day", "kind", "appid", "player_count", "last_success"]),
+    "rates_with_players_at_lookup": (Q.rates_with_players_at_lookup, L.rates_with_players_at_lookup,
+                                     ["load_id", "appid", "requested_at", "achievement_name", "percentage", "player_count", "counted_at"]),
+    "achievement_list_changes": (Q.achievement_list_changes, L.achievement_list_changes,
+                                 ["appid", "achievement_name", "requested_at", "previous_requested_at", "change"]),
+    "salvage_cut_responses": (Q.salvage_cut_responses, L.salvage_cut_responses,
+                              ["load_id", "appid", "requested_at", "position", "achievement_name", "percentage"]),
 }
 
 

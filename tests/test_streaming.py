@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same, rows_of
 from unlockstats.operators import catalog, curate, lookups, marts
 from unlockstats.sources import tables
+from unlockstats.sources.storage import Lakehouse
 from unlockstats.streaming import catalog as catalog_stream
 from unlockstats.streaming import loads, summary
 
@@ -40,18 +41,17 @@ def arrive(folder: str, path: str):
     os.replace(tmp, target)
 
 
-def run_in_stages(spark, load, folder, paths, stages, read=None):
-    out = tempfile.mkdtemp(prefix="sink-")
-    checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
+def run_in_stages(spark, load, folder, paths, stages, table, layer="bronze"):
+    lake, checkpoint = Lakehouse.fresh(spark, "streamed"), tempfile.mkdtemp(prefix="checkpoint-")
     landed = 0
     for upto in stages:
         for path in paths[landed:upto]:
             arrive(folder, path)
         landed = upto
-        load(spark, folder, f"{out}/table", checkpoint, max_files_per_trigger=1)
+        load(lake, folder, checkpoint, max_files_per_trigger=1)
     # A run with nothing new adds nothing.
-    load(spark, folder, f"{out}/table", checkpoint, max_files_per_trigger=1)
-    return read(spark, f"{out}/table") if read else spark.read.parquet(f"{out}/table")
+    load(lake, folder, checkpoint, max_files_per_trigger=1)
+    return lake.read(layer, table)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -61,7 +61,7 @@ def root(request, data_root):
 
 def test_player_stream_restarts(spark, root):
     folder, paths = land_in_pieces(root, "player_responses", 5)
-    got = run_in_stages(spark, loads.load_player_responses, folder, paths, [2, 3, 5], loads.read_player_rows)
+    got = run_in_stages(spark, loads.load_player_responses, folder, paths, [2, 3, 5], "player_lookups")
     expected = lookups.parse_player_responses(tables.player_responses(spark, root)).drop("counted")
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 
@@ -69,7 +69,7 @@ def test_player_stream_restarts(spark, root):
 def test_achievement_stream_restarts(spark, root):
     folder, paths = land_in_pieces(root, "achievement_responses", 4)
     got = run_in_stages(spark, loads.load_achievement_responses, folder, paths, [1, 4],
-                        loads.read_achievement_rows)
+                        "achievement_lookups")
     expected = lookups.flatten_achievement_responses(tables.achievement_responses(spark, root))
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 
@@ -78,20 +78,13 @@ def test_achievement_stream_restarts(spark, root):
 def test_catalog_stream_waits_for_earlier_pages(spark, root, order):
     # Pages arrive in several pieces, interleaved across crawls or in reverse page order.
     folder, paths = land_in_pieces(root, "catalog_pages", 6, order=order)
-    got = run_in_stages(spark, catalog_stream.load_catalog_pages, folder, paths, [1, 2, 4, 6],
-                        catalog_stream.read_catalog_rows)
+    got = run_in_stages(spark, catalog_stream.load_catalog_pages, folder, paths, [1, 2, 4, 6], "catalog")
     expected = catalog.ingest_catalog(tables.catalog_pages(spark, root))
     assert_same(rows_of(got, expected.columns), rows_of(expected))
 
 
 def test_summary_stream_matches_batch(spark, root):
     folder, paths = land_in_pieces(root, "achievement_rates", 3)
-    out = tempfile.mkdtemp(prefix="summary-")
-    checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
-    for path in paths[:2]:
-        arrive(folder, path)
-    summary.maintain_game_summary(spark, folder, out, checkpoint, max_files_per_trigger=1)
-    arrive(folder, paths[2])
-    summary.maintain_game_summary(spark, folder, out, checkpoint, max_files_per_trigger=1)
+    got = run_in_stages(spark, summary.maintain_game_summary, folder, paths, [2, 3], "app_achievement_summary", "gold")
     expected = marts.game_summary(curate.eligible_achievements(tables.achievement_rates(spark, root)))
-    assert_same(rows_of(spark.read.parquet(out), expected.columns), rows_of(expected))
+    assert_same(rows_of(got, expected.columns), rows_of(expected))

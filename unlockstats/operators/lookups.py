@@ -8,12 +8,15 @@ that counts an aggregation per (run, app).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unlockstats import settings
 from unlockstats.functions import payloads as P
 from unlockstats.operators.ranking import number_rows
+from unlockstats.session import written_once
 
 ATTEMPT = ["load_id", "appid"]
 
@@ -118,26 +121,26 @@ def _outcome(status: Column, body_outcome: Column) -> Column:
     return F.when(status.isNull(), "transport_error").when(status >= 400, "http_error").otherwise(body_outcome)
 
 
-def classify_players(responses: DataFrame) -> DataFrame:
+def classify_players(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Outcome of each player lookup: transport_error, http_error, ok or bad_body."""
     count = P.player_count_value(F.col("status"), F.col("body"))
     outcome = _outcome(F.col("status"), F.when(count.isNotNull(), "ok").otherwise("bad_body"))
     return responses.select(F.lit("players").alias("kind"), "load_id", "appid", "requested_at", "status",
-                            outcome.alias("outcome"))
+                            outcome.alias("outcome"), *carry)
 
 
-def classify_achievements(responses: DataFrame) -> DataFrame:
+def classify_achievements(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Outcome of each achievement lookup: transport_error, http_error, ok, empty or bad_body."""
     looked = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body"))
     body_outcome = (F.when(~F.col("l.ok"), "bad_body")
                     .when(F.size("l.elements") == 0, "empty").otherwise("ok"))
     return looked.select(F.lit("achievements").alias("kind"), "load_id", "appid", "requested_at", "status",
-                         _outcome(F.col("status"), body_outcome).alias("outcome"))
+                         _outcome(F.col("status"), body_outcome).alias("outcome"), *carry)
 
 
-def classify_responses(players: DataFrame, achievements: DataFrame) -> DataFrame:
-    """Player and achievement lookups with their outcomes, in one table keyed by kind."""
-    return classify_players(players).unionByName(classify_achievements(achievements))
+def classify_responses(players: DataFrame, achievements: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Player and achievement lookups with their outcomes, in one table keyed by kind; ``carry`` may name ``body``."""
+    return classify_players(players, carry).unionByName(classify_achievements(achievements, carry))
 
 
 def lookup_outcomes(classified: DataFrame) -> DataFrame:
@@ -175,23 +178,19 @@ def ok_attempts(responses: DataFrame) -> DataFrame:
 
 
 def ingest_achievements(counts: DataFrame, responses: DataFrame,
-                        max_calls: int = settings.MAX_CALLS) -> DataFrame:
-    """Bronze achievement rows: per run, worklist rows through the ``max_calls``-th success.
+                        max_calls: int | None = settings.MAX_CALLS) -> DataFrame:
+    """Bronze achievement rows: per run, worklist rows through the ``max_calls``-th success, or all of them.
 
-    Failed lookups are free.  The budget is applied to (run, worklist row)
-    keys before any list is flattened: every latest attempt is parsed once to
-    learn whether it succeeded, and only the bodies of the taken lookups (at
-    most ``max_calls`` per run) are parsed again for their elements.
+    Failed lookups are free.  The successful latest attempts are parsed and
+    stored once; the budget is applied to (run, worklist row) keys before any
+    list is flattened.
     """
-    attempts = latest_attempts(responses.select("load_id", "appid", "requested_at", "status", "body"))
-    ok = with_lookup(attempts).filter(F.col("l.ok")).select(*ATTEMPT)
-    candidates = identified_apps(counts).join(ok, "appid")
-    numbered = number_rows(candidates, achievement_call_order(), partition_by=["load_id"],
-                           position="success")
-    taken = numbered.filter(F.col("success") <= max_calls).drop("success")
-    taken_bodies = attempts.join(taken.select(*ATTEMPT).distinct(), ATTEMPT, "left_semi")
-    lists = with_lookup(taken_bodies).select(*ATTEMPT, "l")
-    rows = achievement_rows(taken.join(lists, ATTEMPT), "load_id", "appid", "name", "player_count")
+    found = written_once(ok_attempts(responses).filter(F.col("l.ok")).select(*ATTEMPT, "l"), "achievement-lists")
+    taken = identified_apps(counts).join(found.select(*ATTEMPT), "appid")
+    if max_calls is not None:
+        numbered = number_rows(taken, achievement_call_order(), partition_by=["load_id"], position="success")
+        taken = numbered.filter(F.col("success") <= max_calls).drop("success")
+    rows = achievement_rows(taken.join(found, ATTEMPT), "load_id", "appid", "name", "player_count")
     return rows.select("load_id", "appid", F.col("name").alias("game_name"), "achievement_name",
                        "percentage", "player_count")
 
@@ -237,6 +236,30 @@ def plan_lookup_days(counts: DataFrame, responses: DataFrame,
         (F.lit(1) + F.floor(F.col("before") / F.lit(per_day))).cast("int").alias("day"))
 
 
+def plan_full_refresh(catalog: DataFrame, players: DataFrame, achievements: DataFrame,
+                      per_day: int = settings.MAX_CALLS) -> DataFrame:
+    """Both lookups of every named app in the order in which to refresh them, with the quota day of each.
+
+    Lookups that never succeeded come first, most players first; the others
+    follow by players times the age of the last success.
+    """
+    tried = written_once(classify_responses(players, achievements).groupBy("kind", "appid").agg(
+        F.max(F.when(F.col("outcome").isin("ok", "empty"), F.col("requested_at"))).alias("last_success"),
+        F.max("requested_at").alias("last_try")), "last-successes")
+    counts = parse_player_responses(players).where("counted").groupBy("appid").agg(
+        F.max(F.struct("requested_at", "load_id", "player_count")).alias("seen")).select("appid", "seen.player_count")
+    kinds = F.explode(F.array(F.lit("players"), F.lit("achievements")))
+    calls = named_apps(catalog).select("appid").distinct().withColumn("kind", kinds).join(tried.drop("last_try"), ["kind", "appid"], "left")
+    calls = calls.join(counts, "appid", "left").withColumn("player_count", F.coalesce("player_count", F.lit(0)))
+    age = F.unix_micros(tried.select(F.max("last_try")).scalar()) - F.unix_micros("last_success")
+    exact = lambda number: number.cast("decimal(19,0)")
+    weight = F.when(F.col("last_success").isNull(), exact(F.col("player_count"))).otherwise(exact(F.col("player_count")) * exact(age))
+    calls = calls.select("kind", "appid", "player_count", "last_success", weight.alias("_weight"))
+    order = [F.col("last_success").isNotNull().asc(), F.col("_weight").desc(), F.col("appid").asc(), F.col("kind").asc()]
+    day = (F.lit(1) + F.floor((F.col("position") - 1) / F.lit(per_day))).cast("int")
+    return number_rows(calls, order).select("position", day.alias("day"), "kind", "appid", "player_count", "last_success")
+
+
 def resume_achievement_load(counts: DataFrame, loaded: DataFrame) -> DataFrame:
     """Worklist rows still to look up: apps without any bronze achievement row yet."""
     done = loaded.select("appid").distinct()
@@ -274,17 +297,23 @@ def lookup_coverage(catalog: DataFrame, counts: DataFrame, players: DataFrame,
                       (F.col("apps") - F.col("attempted")).alias("missing"), "extra")
 
 
-def build_lookup_requests(catalog: DataFrame, base_url: str, players_path: str = settings.PLAYERS_PATH,
-                          achievements_path: str = settings.ACHIEVEMENTS_PATH) -> DataFrame:
-    """Two lookup URLs per named app, with exactly one slash between base and path."""
-    apps = named_apps(catalog).select("appid").distinct()
+def lookup_urls(requests: DataFrame, base_url: str, players_path: str = settings.PLAYERS_PATH,
+                achievements_path: str = settings.ACHIEVEMENTS_PATH) -> DataFrame:
+    """Add each request's ``url``, from its ``kind`` and ``appid``, with exactly one slash between base and path."""
     base = base_url.rstrip("/")
 
     def url(path, param):
         return F.concat(F.lit(f"{base}/{path.lstrip('/')}?{param}="), F.col("appid").cast("string"))
-    return (apps.select(F.lit("players").alias("kind"), "appid", url(players_path, "appid").alias("url"))
-            .unionByName(apps.select(F.lit("achievements").alias("kind"), "appid",
-                                     url(achievements_path, "gameid").alias("url"))))
+    return requests.withColumn("url", F.when(F.col("kind") == "players", url(players_path, "appid"))
+                               .otherwise(url(achievements_path, "gameid")))
+
+
+def build_lookup_requests(catalog: DataFrame, base_url: str, players_path: str = settings.PLAYERS_PATH,
+                          achievements_path: str = settings.ACHIEVEMENTS_PATH) -> DataFrame:
+    """Two lookup URLs per named app."""
+    apps = named_apps(catalog).select("appid").distinct()
+    kinds = F.explode(F.array(F.lit("players"), F.lit("achievements")))
+    return lookup_urls(apps.select(kinds.alias("kind"), "appid"), base_url, players_path, achievements_path)
 
 
 # --- change over runs ----------------------------------------------------------
@@ -336,18 +365,23 @@ def player_count_changes(responses: DataFrame) -> DataFrame:
                          F.col("cur").alias("player_count"), (F.col("cur") - F.col("prev")).alias("change"))
 
 
-def last_element_per_name(lookups: DataFrame) -> DataFrame:
-    """Per ok lookup and non-null name, the last element with that name.
+def distinct_elements(lookups: DataFrame, *carry: str) -> DataFrame:
+    """Each parsed lookup's ``elements`` with a name, the last of those that share one.
 
     Repeats lie within one list, so they are dropped there, without a shuffle:
     sorted by name and place, an element stays when the next one has another name.
     """
     placed = F.transform("l.elements", lambda e, place: F.struct(e["name"].alias("name"), place.alias("place"),
                                                                  e["percent"].alias("percent")))
-    lists = lookups.filter(F.col("l.ok")).select(*ATTEMPT, "requested_at", F.sort_array(placed).alias("_sorted"))
     last = F.filter("_sorted", lambda e, i: e["name"].isNotNull() & ~e["name"].eqNullSafe(
         F.get(F.col("_sorted"), i + 1)["name"]))
-    elements = lists.select(*ATTEMPT, "requested_at", F.explode(last).alias("e"))
+    return lookups.select(*carry, F.sort_array(placed).alias("_sorted")).select(*carry, last.alias("elements"))
+
+
+def last_element_per_name(lookups: DataFrame) -> DataFrame:
+    """Per ok lookup and non-null name, the last element with that name."""
+    lists = distinct_elements(lookups.filter(F.col("l.ok")), *ATTEMPT, "requested_at")
+    elements = lists.select(*ATTEMPT, "requested_at", F.explode("elements").alias("e"))
     return elements.select(*ATTEMPT, "requested_at", F.col("e.name").alias("achievement_name"),
                            P.percent_value(F.col("e.percent")).alias("percentage"))
 
@@ -430,15 +464,17 @@ def stale_player_counts(responses: DataFrame, days: int = settings.STALE_DAYS) -
             .select("appid", "newest_counted_at", F.floor(F.col("_behind") / day).cast("int").alias("days_behind")))
 
 
-def merge_achievement_rates(current: DataFrame, incoming: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+def merge_achievement_rates(current: DataFrame, incoming: DataFrame, lists: DataFrame | None = None,
+                            current_lists: DataFrame | None = None) -> DataFrame:
     """Replace an app's rows whenever the incoming list is newer or the same; older lists are ignored.
 
-    ``lists`` (``appid``, ``requested_at``, ``load_id``) names every incoming
-    list, empty ones too: an empty newer list removes the app's rows.  Without
-    it, only lists with rows count.
+    ``lists`` and ``current_lists`` (``appid``, ``requested_at``, ``load_id``) name
+    every incoming and every current list, empty ones too: an empty list removes
+    the rows of older ones, whichever of the two arrives first.  Without them, only
+    lists with rows count.
     """
     version = ["appid", "requested_at", "load_id"]
-    versions = (current.select(*version, F.lit(False).alias("new"))
+    versions = ((current if current_lists is None else current_lists).select(*version, F.lit(False).alias("new"))
                 .unionByName((incoming if lists is None else lists).select(*version, F.lit(True).alias("new"))))
     newest = versions.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "new")).alias("w")).select("appid", "w.*")
     chosen = lambda new: newest.where(F.col("new") == new).drop("new")

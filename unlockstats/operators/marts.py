@@ -16,9 +16,11 @@ from unlockstats.operators.ranking import number_rows, top_rows
 from unlockstats.schemas import RATE_COLUMNS
 
 GAME = ["appid", "game_name"]
+SUMMARY_RATES = ["total_achievements", "avg_completion_percent", "hardest_achievement_percent", "easiest_achievement_percent"]
 
 
-def _game_order(metric: Column) -> list[Column]:
+def game_order(metric: Column) -> list[Column]:
+    """A metric's order, ties by app id and game name."""
     return [metric, F.col("appid").asc_nulls_last(), F.col("game_name").asc_nulls_last()]
 
 
@@ -67,7 +69,7 @@ def hardest_achievements(silver: DataFrame, limit: int | None = None) -> DataFra
 
 def easiest_order() -> list[Column]:
     """Descending mean rate, nulls last, ties by app id and game name."""
-    return _game_order(F.col("avg_completion_percent").desc_nulls_last())
+    return game_order(F.col("avg_completion_percent").desc_nulls_last())
 
 
 def completion_friendly_games(summary: DataFrame, limit: int | None = None) -> DataFrame:
@@ -110,13 +112,13 @@ def most_difficult_games(silver: DataFrame, k: int = settings.TOP_K) -> DataFram
         F.min(F.when(F.col("percentage") > 0, F.col("percentage"))).alias("hardest_positive_percent"),
         distinct_achievements().alias("achievement_count"),
     ).filter(F.col("hardest_positive_percent").isNotNull())
-    return top_rows(games, _game_order(F.col("hardest_positive_percent").asc()), k)
+    return top_rows(games, game_order(F.col("hardest_positive_percent").asc()), k)
 
 
 def full_completion_ranking(summary: DataFrame) -> DataFrame:
     """All games by the rate of their hardest achievement, highest first, numbered."""
     games = summary.select(*GAME, "hardest_achievement_percent", "total_achievements")
-    ranked = number_rows(games, _game_order(F.col("hardest_achievement_percent").desc_nulls_last()))
+    ranked = number_rows(games, game_order(F.col("hardest_achievement_percent").desc_nulls_last()))
     return ranked.select("position", *GAME, "hardest_achievement_percent", "total_achievements")
 
 

@@ -7,13 +7,16 @@ lakehouse under the session's shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unlockstats import settings as S
-from unlockstats.operators import catalog, curate, lookups, marts, quality
+from unlockstats.operators import asof, catalog, curate, lookups, marts, quality, repairs
+from unlockstats.operators.current import GAME_VALUES
 from unlockstats.operators.ranking import top_rows
-from unlockstats.plans import jobs
+from unlockstats.plans import growth, jobs, runs
 from unlockstats.session import new_run_dir
 from unlockstats.sources import tables
 from unlockstats.sources.responses import read_responses, union_responses, write_responses
@@ -306,6 +309,11 @@ def dashboard_games(spark: SparkSession, root: str) -> DataFrame:
     return lake.read(S.GOLD, "dashboard_games")
 
 
+def grow_catalog_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store every payload field of each crawl in one table; the columns' types and filled entries as of each crawl."""
+    return growth.grow_catalog_table(Lakehouse.fresh(spark, "catalog-growth"), tables.catalog_pages(spark, root))
+
+
 # --- lookups -------------------------------------------------------------------
 
 def player_lookup_worklist(spark: SparkSession, root: str) -> DataFrame:
@@ -437,21 +445,86 @@ def stale_player_counts(spark: SparkSession, root: str) -> DataFrame:
 def upsert_achievement_rates(spark: SparkSession, root: str) -> DataFrame:
     """Merge the newest run's successful lists into the current rates of the earlier runs.
 
-    The incoming lists are landed as a table first, so the merge, which reads
-    them several times, scans them instead of re-parsing the responses.
+    Both sides' lists are stored as tables first: the merge reads them several
+    times, and the empty ones, which leave no rows, still replace older lists.
     """
     lake = Lakehouse.fresh(spark, "current-rates")
     lake.create_layers(S.SILVER)
-    earlier, newest = lookups.earlier_and_newest_run(tables.achievement_responses(spark, root))
-    lake.replace(lookups.current_achievement_rates(earlier), S.SILVER, "current_achievement_rates")
-    lake.replace(lookups.latest_achievement_lists(newest), S.SILVER, "incoming_achievement_lists")
-    lists = lake.read(S.SILVER, "incoming_achievement_lists")
-    merged = lookups.merge_achievement_rates(lake.read(S.SILVER, "current_achievement_rates"),
-                                             lookups.listed_rates(lists), lists)
+    sides = {}
+    for name, responses in zip(("current", "incoming"), lookups.earlier_and_newest_run(tables.achievement_responses(spark, root))):
+        lake.replace(lookups.latest_achievement_lists(responses), S.SILVER, f"{name}_achievement_lists")
+        sides[name] = lake.read(S.SILVER, f"{name}_achievement_lists")
+    lake.replace(lookups.listed_rates(sides["current"]), S.SILVER, "current_achievement_rates")
+    merged = lookups.merge_achievement_rates(lake.read(S.SILVER, "current_achievement_rates"), lookups.listed_rates(sides["incoming"]),
+                                             sides["incoming"], sides["current"])
     lake.replace(merged, S.SILVER, "current_achievement_rates_next")
     return lake.read(S.SILVER, "current_achievement_rates_next")
 
 
+def plan_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every app's two lookups in the order in which to refresh them, and the quota day of each."""
+    return lookups.plan_full_refresh(tables.app_catalog(spark, root), tables.player_responses(spark, root),
+                                     tables.achievement_responses(spark, root))
+
+
+def rates_with_players_at_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every looked-up achievement rate with the player count that its game had at that time."""
+    return asof.rates_with_players(tables.achievement_responses(spark, root), tables.player_responses(spark, root))
+
+
+def achievement_list_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Achievements that a game gained or lost between successful lookups."""
+    return asof.achievement_list_changes(tables.achievement_responses(spark, root))
+
+
+def salvage_cut_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The achievements that arrived whole in responses that were cut off."""
+    return repairs.salvage_cut_responses(tables.achievement_responses(spark, root))
+
+
+def wrongly_inactive_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games that silver leaves out for lack of players although a landed lookup counted some."""
+    return repairs.wrongly_inactive_games(tables.achievement_rates(spark, root), tables.player_responses(spark, root))
+
+
+# --- jobs that go on in a lake -------------------------------------------------
+
+def repair_inactive_games(spark: SparkSession, root: str) -> DataFrame:
+    """Correct the counts that wrongly keep games out of silver, rebuild silver and gold, and mark the restored games."""
+    lake = Lakehouse.fresh(spark, "repaired")
+    return runs.repair_inactive_games(lake, tables.achievement_rates(spark, root), tables.player_responses(spark, root))
+
+
+def _load_runs(spark: SparkSession, root: str, after_each: Callable[[Lakehouse, int], None]) -> Lakehouse:
+    """Load every achievement lookup run into one lake, each as a start of its own."""
+    first = Lakehouse.fresh(spark, "runs")
+    counts, responses = tables.player_counts(spark, root), tables.achievement_responses(spark, root)
+    for load_id in runs.lookup_runs(responses):
+        lake = Lakehouse(spark, first.location, first.namespaces)
+        runs.load_achievement_run(lake, counts, responses, load_id)
+        after_each(lake, load_id)
+    return first
+
+
+def refresh_lake_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The gold summary as it stood after each achievement lookup run."""
+    lake = _load_runs(spark, root, lambda lake, load_id: None)
+    return lake.read(S.GOLD, S.HISTORY_TABLE).select("load_id", *marts.GAME, *marts.SUMMARY_RATES)
+
+
+def completion_chart_moves(spark: SparkSession, root: str) -> DataFrame:
+    """After each run, the 100 games easiest to complete, with those that entered, moved or left."""
+    lake = _load_runs(spark, root, runs.update_completion_chart)
+    return lake.read(S.GOLD, S.CHART_TABLE).select("load_id", *marts.GAME, "rank", "previous_rank", "avg_completion_percent")
+
+
+def publish_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The games that each day of lookups added to the current summary, changed or removed."""
+    lake = Lakehouse.fresh(spark, "daily-changes")
+    changes = runs.publish_daily_changes(lake, tables.player_responses(spark, root), tables.achievement_responses(spark, root))
+    return changes.select("day", "appid", "change", *GAME_VALUES)
+
+
 # --- whole refresh -------------------------------------------------------------
 
 def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,19 @@ RESPONSES = _struct(
     ("status", _I), ("body", _S), ("error", _S),
 )
 
+# The summary of the games that are actively played now.
+CURRENT_GAMES = _struct(
+    ("appid", _L), ("total_achievements", _L), ("avg_completion_percent", _D),
+    ("hardest_achievement_percent", _D), ("easiest_achievement_percent", _D), ("player_count", _L),
+)
+
+# What that summary needs to know of each app: its newest counted player lookup and its newest list.
+APP_STATES = _struct(
+    ("appid", _L),
+    ("players", _struct(("requested_at", _TS), ("load_id", _L), ("player_count", _L))),
+    ("list", _struct(("requested_at", _TS), ("load_id", _L), ("body", _S), *((f.name, f.dataType) for f in CURRENT_GAMES.fields[1:-1]))),
+)
+
 TABLES = {
     "catalog_pages": CATALOG_PAGES,
     "app_catalog": APP_CATALOG,

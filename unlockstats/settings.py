@@ -10,6 +10,8 @@ MIN_PLAYERS = 1
 MIN_ACHIEVEMENTS = 10
 # Lookups the stats service allows per key and UTC day.
 MAX_CALLS = 100_000
+# Calls whose replies land together; a stopped job repeats one such piece at most.
+CALLS_PER_PIECE = 500
 # A counted player lookup is stale when it is more than this many days behind the newest lookup.
 STALE_DAYS = 7
 # Size of the manual preview and the top-k reports.
@@ -24,6 +26,11 @@ ACHIEVEMENTS_TABLE = "global_achievements"
 SUMMARY_TABLE = "app_achievement_summary"
 HARDEST_TABLE = "hardest_achievements"
 FRIENDLY_TABLE = "completion_friendly_games"
+PLAYER_LOOKUPS_TABLE = "player_lookups"
+ACHIEVEMENT_LOOKUPS_TABLE = "achievement_lookups"
+HISTORY_TABLE = "summary_history"
+CHART_TABLE = "completion_chart"
+CHANGES_TABLE = "game_changes"
 
 # Base URL of the public stats service and its endpoint paths, relative to it.
 STATS_BASE_URL = "https://api.steampowered.com"

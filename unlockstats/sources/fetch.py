@@ -45,12 +45,13 @@ def _caller(fetch: Fetch):
     return call
 
 
-def fetch_responses(requests: DataFrame, fetch: Fetch, load_id: int, parallelism: int | None = None) -> DataFrame:
-    """One response row per request row (``kind, appid, url``), failures included.
+def fetch_responses(requests: DataFrame, fetch: Fetch, load_id: int | None = None, parallelism: int | None = None) -> DataFrame:
+    """One response row per request row (``kind, load_id, appid, url``), failures included.
 
-    ``parallelism`` bounds how many tasks call the service at once.
+    ``load_id`` sets the run of all requests.  ``parallelism`` bounds how many
+    tasks call the service at once.
     """
-    spread = requests.withColumn("load_id", F.lit(load_id).cast("bigint"))
+    spread = requests if load_id is None else requests.withColumn("load_id", F.lit(load_id).cast("bigint"))
     if parallelism:
         spread = spread.repartition(parallelism)
     return spread.select("kind", "load_id", "appid", "url").mapInPandas(_caller(fetch), _OUT)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unlockstats import settings
 from unlockstats.session import is_folder, new_run_dir
@@ -39,6 +40,10 @@ class Lakehouse:
         return cls(spark, new_run_dir(spark, purpose),
                    {layer: f"{layer}_{tag}" for layer in LAYERS}, fmt)
 
+    def within(self, session: SparkSession) -> "Lakehouse":
+        """The same layers for the session that a stream gives its batches."""
+        return Lakehouse(session, self.location, self.namespaces, self.fmt)
+
     def create_layers(self, *layers: str) -> None:
         """Create the namespaces if missing (idempotent)."""
         for layer in layers or LAYERS:
@@ -60,9 +65,11 @@ class Lakehouse:
 
     def reopen(self, layer: str, table: str) -> None:
         """Enter a table that an earlier session wrote into this session's catalog."""
-        folder = self.folder(layer, table)
+        folder, name = self.folder(layer, table), self.table_name(layer, table)
         if not self.exists(layer, table) and is_folder(self.spark, folder):
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(layer, table)} USING {self.fmt} LOCATION '{folder}'")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {self.fmt} LOCATION '{folder}'")
+            if self.spark.sql(f"DESCRIBE {name}").where("col_name = '# Partition Information'").count():
+                self.spark.catalog.recoverPartitions(name)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Create the table or add rows to it, also one of an earlier session; nothing is deduplicated."""
@@ -73,6 +80,28 @@ class Lakehouse:
         """Replace a derived table in full, also one of an earlier session."""
         df.write.format(self.fmt).mode("overwrite").option("path", self.folder(layer, table)).saveAsTable(self.table_name(layer, table))
 
+    def add_columns(self, layer: str, table: str, df: DataFrame) -> None:
+        """Give an existing table the columns that only ``df`` has; stored rows hold null there."""
+        if self.exists(layer, table):
+            known = set(self.read(layer, table).columns)
+            new = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in known)
+            if new:
+                self.spark.sql(f"ALTER TABLE {self.table_name(layer, table)} ADD COLUMNS ({new})")
+
+    def replace_part(self, df: DataFrame, layer: str, table: str, part: str, value: int) -> None:
+        """Make ``df`` the rows of the table that have ``part = value``; the other rows and their files stay.
+
+        The table is partitioned by ``part`` and created if missing.  A load that
+        writes each piece as a part of its own can be repeated after a crash.
+        """
+        self.reopen(layer, table)
+        name, df = self.table_name(layer, table), df.drop(part)
+        if not self.exists(layer, table):
+            empty = df.limit(0).withColumn(part, F.lit(value).cast("bigint"))
+            empty.write.format(self.fmt).partitionBy(part).option("path", self.folder(layer, table)).saveAsTable(name)
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(name).columns if c != part)
+        df.sparkSession.sql(f"INSERT OVERWRITE {name} PARTITION (`{part}` = {int(value)}) SELECT {columns} FROM {{rows}}", rows=df)
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Scan a layer table."""
         return self.spark.table(self.table_name(layer, table))

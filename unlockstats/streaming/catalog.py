@@ -11,7 +11,7 @@ Each micro-batch therefore
 3. appends the entries of the pages between the two cuts, reading only the
    staged batches that hold those pages.
 
-Every write goes to a folder named by the batch id and replaces it, so a
+Every write replaces a folder or part of a table named by the batch id, so a
 batch replayed after a crash writes the same rows again instead of adding
 them twice; the stream's checkpoint records which files each batch read.
 No crawl is gathered into one task: the cuts are aggregations over page
@@ -20,18 +20,16 @@ statuses and the entries move by joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unlockstats import schemas
+from unlockstats import settings as S
 from unlockstats.operators import catalog
+from unlockstats.sources.storage import Lakehouse
 from unlockstats.streaming.loads import read_landing
 
-CATALOG_ROWS = T.StructType([
-    T.StructField("load_id", T.LongType()), T.StructField("source_page", T.LongType()),
-    T.StructField("appid", T.LongType()), T.StructField("name", T.StringType()),
-])
 _STAGED_PAGES = T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("page", T.LongType()),
     T.StructField("problem", T.StringType()), T.StructField("batch_id", T.LongType()),
@@ -41,7 +39,6 @@ _STAGED_ENTRIES = T.StructType([
     T.StructField("appid", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
-_OUT = T.StructType(CATALOG_ROWS.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -79,7 +76,8 @@ def released_pages(pages: DataFrame, batch_id: int) -> DataFrame:
             .select("load_id", "page", "batch_id"))
 
 
-def _release(spark: SparkSession, batch_id: int, staging: str, out: str) -> None:
+def _release(lake: Lakehouse, batch_id: int, staging: str) -> None:
+    spark = lake.spark
     pages = spark.read.schema(_STAGED_PAGES).parquet(f"{staging}/pages")
     released = released_pages(pages, batch_id)
     # Only the staged batches holding released pages are read (a short list of batch ids).
@@ -88,24 +86,20 @@ def _release(spark: SparkSession, batch_id: int, staging: str, out: str) -> None
         F.col("batch_id").isin(holding))
     rows = entries.join(released, ["load_id", "page", "batch_id"], "left_semi").select(
         "load_id", F.col("page").alias("source_page"), "appid", "name")
-    rows.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+    lake.replace_part(rows, S.BRONZE, S.CATALOG_TABLE, "batch_id", batch_id)
 
 
-def load_catalog_pages(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def load_catalog_pages(lake: Lakehouse, landing: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
-    """Process the catalog pages landed so far into bronze catalog rows at ``out`` and stop."""
+    """Take the catalog pages landed so far into the bronze catalog table and stop."""
     staging = f"{checkpoint}/crawl_pages"
-    stream = read_landing(spark, landing, schemas.CATALOG_PAGES, max_files_per_trigger, pattern)
+    stream = read_landing(lake.spark, landing, schemas.CATALOG_PAGES, max_files_per_trigger, pattern)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _stage(batch, batch_id, staging)
-        _release(batch.sparkSession, batch_id, staging, out)
+        _release(lake.within(batch.sparkSession), batch_id, staging)
 
+    lake.create_layers(S.BRONZE)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(each_batch).trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def read_catalog_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The bronze catalog rows the stream has committed."""
-    return spark.read.schema(_OUT).parquet(out).select(*CATALOG_ROWS.fieldNames())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from unlockstats import schemas
+from unlockstats import settings as S
 from unlockstats.operators import lookups
 from unlockstats.session import configure
+from unlockstats.sources.storage import Lakehouse
 from unlockstats.sources.tables import spread
 
 
@@ -28,76 +30,42 @@ def read_landing(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def run_batches(stream: DataFrame, transform, out: str, checkpoint: str) -> None:
-    """Process everything landed so far into Parquet at ``out`` and stop.
+def run_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], lake: Lakehouse, table: str, checkpoint: str) -> None:
+    """Process everything landed so far into a bronze table and stop.
 
-    Each micro-batch is transformed and written to a folder named by its
-    batch id, replacing that folder, so a batch replayed after a crash
-    writes the same rows again instead of adding them twice; the checkpoint
-    records which files each batch read, so a restart resumes after the last
-    committed batch.  Rows are spread first if the session asks for it,
-    since every row is parsed.
+    Each micro-batch is transformed and becomes the part of the table that its
+    batch id names, so a batch replayed after a crash writes the same rows again
+    instead of adding them twice; the checkpoint records which files each batch
+    read, so a restart resumes after the last committed batch.  Rows are spread
+    first if the session asks for it, since every row is parsed.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        transform(spread(batch)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        lake.within(batch.sparkSession).replace_part(transform(spread(batch)), S.BRONZE, table, "batch_id", batch_id)
 
+    lake.create_layers(S.BRONZE)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(each_batch).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """The rows the load has committed, without the batch id."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(with_batch).parquet(out).select(*schema.fieldNames())
-
-
-# --- player counts -------------------------------------------------------------
-
-PLAYER_ROWS = T.StructType([
-    T.StructField("load_id", T.LongType()), T.StructField("appid", T.LongType()),
-    T.StructField("requested_at", T.TimestampType()), T.StructField("status", T.IntegerType()),
-    T.StructField("player_count", T.LongType()),
-])
-ACHIEVEMENT_ROWS = T.StructType([
-    T.StructField("load_id", T.LongType()), T.StructField("appid", T.LongType()),
-    T.StructField("requested_at", T.TimestampType()), T.StructField("achievement_name", T.StringType()),
-    T.StructField("percentage", T.DoubleType()),
-])
-
-
 def player_rows(responses: DataFrame) -> DataFrame:
     """Bronze rows of player lookups: one per landed row, 0 when no count was reported."""
     return lookups.parse_player_responses(responses).select(
         "load_id", "appid", "requested_at", "status", "player_count")
 
 
-def load_player_responses(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def load_player_responses(lake: Lakehouse, landing: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
-    """Process the landed player lookups into bronze player-count rows at ``out`` and stop."""
-    stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
-    run_batches(stream, player_rows, out, checkpoint)
-
+    """Take the landed player lookups into the bronze table ``player_lookups`` and stop."""
+    stream = read_landing(lake.spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
+    run_batches(stream, player_rows, lake, S.PLAYER_LOOKUPS_TABLE, checkpoint)
 
-def read_player_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The player-count rows the load has committed."""
-    return read_batches(spark, out, PLAYER_ROWS)
 
-
-# --- achievement rows ----------------------------------------------------------
-
-def achievement_stream_rows(responses: DataFrame) -> DataFrame:
-    """One row per element of every ok lookup; a response's rows stay in one batch."""
-    return lookups.flatten_achievement_responses(responses)
-
-
-def load_achievement_responses(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def load_achievement_responses(lake: Lakehouse, landing: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
-    """Process the landed achievement lookups into achievement rows at ``out`` and stop."""
-    stream = read_landing(spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
-    run_batches(stream, achievement_stream_rows, out, checkpoint)
-
+    """Take the landed achievement lookups into the bronze table ``achievement_lookups``, a row per element, and stop.
 
-def read_achievement_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The achievement rows the load has committed."""
-    return read_batches(spark, out, ACHIEVEMENT_ROWS)
+    A response's rows stay in one batch.
+    """
+    stream = read_landing(lake.spark, landing, schemas.LOOKUP_RESPONSES, max_files_per_trigger, pattern)
+    run_batches(stream, lookups.flatten_achievement_responses, lake, S.ACHIEVEMENT_LOOKUPS_TABLE, checkpoint)

@@ -9,11 +9,12 @@ than the rows because repeats collapse into one entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unlockstats import schemas, settings
 from unlockstats.operators import curate, marts
+from unlockstats.sources.storage import Lakehouse
 from unlockstats.streaming.loads import read_landing
 
 TRIPLE = ["appid", "game_name", "achievement_name"]
@@ -50,22 +51,23 @@ def summary_from_state(state: DataFrame, min_achievements: int = settings.MIN_AC
         "hardest_achievement_percent", "easiest_achievement_percent", "player_count")
 
 
-def maintain_game_summary(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def maintain_game_summary(lake: Lakehouse, landing: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, pattern: str | None = None) -> None:
-    """Update the summary table at ``out`` after every micro-batch of arriving rows.
+    """Update the gold summary table after every micro-batch of arriving rows.
 
     The state lives in the checkpoint's state store; each batch replaces the
     summary with the one derived from the full state, so replaying a batch
     after a crash writes the same table.
     """
-    stream = read_landing(spark, landing, schemas.ACHIEVEMENT_RATES, max_files_per_trigger, pattern)
+    stream = read_landing(lake.spark, landing, schemas.ACHIEVEMENT_RATES, max_files_per_trigger, pattern)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The summary reads the batch twice (app totals and the rows); keep one copy.
         state = batch.persist()
-        summary_from_state(state).write.mode("overwrite").parquet(out)
+        lake.within(batch.sparkSession).replace(summary_from_state(state), settings.GOLD, settings.SUMMARY_TABLE)
         state.unpersist()
 
+    lake.create_layers(settings.GOLD)
     query = (name_state(stream).writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(availableNow=True).start())
