@@ -220,3 +220,53 @@ def grow_catalog_table(root):
             kind = "bigint" if all(map(whole, own)) else "double" if all(B.decimal(v) is not None for v in own) else "string"
             out.append((run, field, kind, len(own)))
     return out
+
+
+# --- catalog ---------------------------------------------------------------------
+
+def _whole_number(value):
+    if isinstance(value, str) and B.STRICT_INT.fullmatch(value):
+        return int(value)
+    return value if isinstance(value, int) and not isinstance(value, bool) else None
+
+
+def _entries_by_app(root):
+    apps = defaultdict(list)
+    for e in B.catalog_entries(B.load(root, "catalog_pages")):
+        if e["appid"] is not None:
+            apps[e["appid"]].append(e)
+    return {app: sorted(own, key=lambda e: (e["fetched_at"], e["load_id"], e["source_page"])) for app, own in apps.items()}
+
+
+def catalog_history(root):
+    out = []
+    for appid, own in _entries_by_app(root).items():
+        periods = []
+        for e in own:
+            state = (e["name"], _whole_number((e["payload"] or {}).get("price")))
+            if not periods or periods[-1][0] != state:
+                periods.append((state, e["fetched_at"]))
+        ends = [start for _, start in periods[1:]] + [None]
+        out += [(appid, k + 1, *state, start, end) for k, ((state, start), end) in enumerate(zip(periods, ends))]
+    return out
+
+
+def dashboard_games(root):
+    rates = [tuple(r[c] for c in ("appid", "game_name", "achievement_name", "percentage", "player_count")) for r in B.load(root, "achievement_rates")]
+    apps, out = _entries_by_app(root), []
+    for game, values in game_summary(rates).items():
+        payload = (apps[game[0]][-1]["payload"] or {}) if game[0] in apps else {}
+        out.append((*game, *values, *[B.text(payload.get(c)) for c in ("developer", "publisher", "genre", "owners")],
+                    *[_whole_number(payload.get(c)) for c in ("price", "positive", "negative")]))
+    return out
+
+
+def stale_player_counts(root):
+    rows, newest = B.load(root, "player_responses"), {}
+    for r in rows:
+        counted = B.player_value(r["status"], r["body"]) is not None
+        known = newest.setdefault(r["appid"], None)
+        if counted and (known is None or r["requested_at"] > known):
+            newest[r["appid"]] = r["requested_at"]
+    last = max(r["requested_at"] for r in rows)
+    return [(app, at, None if at is None else (last - at).days) for app, at in newest.items() if at is None or (last - at).total_seconds() > 7 * 86_400]

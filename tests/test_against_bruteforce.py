@@ -52,6 +52,11 @@ CASES = {
     "player_count_history": (Q.player_count_history, B.player_count_history,
                              ["appid", "load_id", "requested_at", "player_count"]),
     "lookup_outcomes": (Q.lookup_outcomes, B.lookup_outcomes, ["kind", "load_id", "outcome", "attempts", "apps"]),
+    "catalog_history": (Q.catalog_history, L.catalog_history, ["appid", "version", "name", "price", "valid_from", "valid_to"]),
+    "dashboard_games": (Q.dashboard_games, L.dashboard_games,
+                        ["appid", "game_name", *SUMMARY_RATES, "player_count", "developer", "publisher", "genre", "owners",
+                         "price", "positive", "negative"]),
+    "stale_player_counts": (Q.stale_player_counts, L.stale_player_counts, ["appid", "newest_counted_at", "days_behind"]),
     "publish_daily_changes": (Q.publish_daily_changes, L.publish_daily_changes, ["day", "appid", "change", *GAME_VALUES]),
     "refresh_lake_by_run": (Q.refresh_lake_by_run, L.refresh_lake_by_run, ["load_id", "appid", "game_name", *SUMMARY_RATES]),
     "completion_chart_moves": (Q.completion_chart_moves, L.completion_chart_moves,

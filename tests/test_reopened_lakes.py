@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from unlockstats.operators import lookups, marts
-from unlockstats.plans import jobs, streams
+from unlockstats.plans import jobs, queries, streams
 from unlockstats.sources import tables
 from unlockstats.sources.storage import Lakehouse
 
@@ -51,3 +51,13 @@ def test_a_newer_empty_list_removes_rows(spark):
     lists = frame([(1, None, None, 22, 2), (2, None, None, 21, 1), (3, None, None, 22, 5)])
     merged = lookups.merge_achievement_rates(current, incoming, lists)
     assert {(r.appid, r.percentage) for r in merged.collect()} == {(2, 8.0), (3, 7.0)}
+
+
+def test_an_older_list_does_not_return_after_an_empty_newer_one(spark, tmp_path):
+    # Made-up lookups: run 21 ends with an empty list, run 22 holds a list from before that.
+    full = '{"achievementpercentages":{"achievements":[{"name":"a","percent":1}]}}'
+    rows = [(21, 1, 2, full), (21, 1, 10, "{}"), (22, 1, 5, full), (21, 2, 3, "{}"), (22, 2, 4, full)]
+    responses = spark.createDataFrame(rows, "load_id bigint, appid bigint, day int, body string").selectExpr(
+        "load_id", "appid", "CAST(make_timestamp_ntz(2026, 3, day, 0, 0, 0) AS TIMESTAMP) AS requested_at", "200 AS status", "body", "CAST(NULL AS STRING) AS error")
+    responses.write.parquet(tables.table_path(str(tmp_path), "achievement_responses"))
+    assert [(r.appid, r.load_id) for r in queries.upsert_achievement_rates(spark, str(tmp_path)).collect()] == [(2, 22)]

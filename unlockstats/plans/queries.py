@@ -286,18 +286,20 @@ def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every period in which an app kept its name and price; the newest crawl is merged into the history of the earlier."""
+    """Every period in which an app kept its name and price, with each crawl merged into the stored history of the earlier ones."""
     lake = Lakehouse.fresh(spark, "catalog-history")
     lake.create_layers(S.SILVER)
     lake.replace(catalog.priced_entries(catalog.catalog_entries(tables.catalog_pages(spark, root))),
                  S.SILVER, "priced_entries")
-    entries = lake.read(S.SILVER, "priced_entries")
-    # Merges go forward in time, also where two crawls overlap.
-    start = lookups.earlier_and_newest_run(entries)[1].select(F.min("fetched_at")).scalar()
-    lake.replace(catalog.merge_history(None, entries.filter(F.col("fetched_at") < start)), S.SILVER, "catalog_history")
-    merged = catalog.merge_history(lake.read(S.SILVER, "catalog_history"), entries.filter(F.col("fetched_at") >= start))
-    lake.replace(merged, S.SILVER, "catalog_history_next")
-    return lake.read(S.SILVER, "catalog_history_next").drop("load_id", "source_page")
+    entries, fetched = lake.read(S.SILVER, "priced_entries"), F.col("fetched_at")
+    # Merges go forward in time, also where two crawls overlap: each takes what was fetched until the next crawl began.
+    starts = [r.start for r in entries.groupBy("load_id").agg(F.min("fetched_at").alias("start")).orderBy("start").collect()]
+    history, names = None, ("catalog_history", "catalog_history_next")  # written in turn, since a merge reads the last one
+    for k, (start, end) in enumerate(zip(starts, [*starts[1:], None])):
+        seen = entries.where(fetched >= start) if end is None else entries.where((fetched >= start) & (fetched < end))
+        lake.replace(catalog.merge_history(history, seen), S.SILVER, names[k % 2])
+        history = lake.read(S.SILVER, names[k % 2])
+    return (catalog.merge_history(None, entries) if history is None else history).drop("load_id", "source_page")
 
 
 def dashboard_games(spark: SparkSession, root: str) -> DataFrame:

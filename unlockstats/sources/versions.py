@@ -25,34 +25,40 @@ class VersionedTable:
     """A current table at ``path`` with a declared ``schema``.
 
     ``buckets`` must stay the same over the table's life; choose it so that a
-    bucket's rows fit one task.
+    bucket's rows fit one task.  One job at a time may write the table, and an
+    object sees the versions that others finished before its first use.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "appid", buckets: int = 32):
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
+        self._known: dict[int, dict[int, bool]] | None = None
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def _notes(self) -> DataFrame:
-        if not is_folder(self.spark, f"{self.path}/versions"):
-            return self.spark.createDataFrame([], _NOTE)
-        return self.spark.read.schema(_NOTE).parquet(f"{self.path}/versions")
+    def _notes(self) -> dict[int, dict[int, bool]]:
+        """For each finished version, the buckets that it rewrote and whether they hold rows; read once, as a file listing is."""
+        if self._known is None:
+            self._known = {}
+            if is_folder(self.spark, f"{self.path}/versions"):
+                for note in self.spark.read.schema(_NOTE).parquet(f"{self.path}/versions").collect():
+                    own = self._known.setdefault(note.version, {})
+                    if note.bucket is not None:
+                        own[note.bucket] = note.filled
+        return self._known
 
     def written(self, version: int) -> list[int] | None:
         """The buckets that a finished version rewrote; None if it is not finished."""
-        notes = self._notes().where(F.col("version") == version).collect()
-        return sorted({n.bucket for n in notes if n.bucket is not None}) if notes else None
+        return sorted(self._notes()[version]) if version in self._notes() else None
 
     def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The table as of a version (the newest by default), or only some of its buckets."""
-        notes = self._notes().where("bucket IS NOT NULL")
-        if version is not None:
-            notes = notes.where(F.col("version") <= version)
-        if buckets is not None:
-            notes = notes.where(F.col("bucket").isin(buckets))
-        newest = notes.groupBy("bucket").agg(F.max(F.struct("version", "filled")).alias("at")).select("bucket", "at.*")
-        paths = [f"{self.path}/rows/version={n.version}/bucket={n.bucket}" for n in newest.where("filled").collect()]
+        newest: dict[int, tuple[int, bool]] = {}
+        for at in sorted(self._notes()):
+            if version is None or at <= version:
+                newest |= {bucket: (at, filled) for bucket, filled in self._notes()[at].items()}
+        paths = [f"{self.path}/rows/version={at}/bucket={bucket}" for bucket, (at, filled) in newest.items()
+                 if filled and (buckets is None or bucket in buckets)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -72,4 +78,5 @@ class VersionedTable:
         rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
         notes = [(version, b, is_folder(self.spark, f"{folder}/bucket={b}")) for b in touched] or [(version, None, False)]
         self.spark.createDataFrame(notes, _NOTE).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        self._notes()[version] = {bucket: filled for _, bucket, filled in notes if bucket is not None}
         return touched
