@@ -426,11 +426,10 @@ def merge_player_counts(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def latest_achievement_lists(responses: DataFrame) -> DataFrame:
-    """Per app, its newest ok lookup (latest request, then greater run, then body), parsed."""
+    """Per app, its newest ok lookup (latest request, then greater run, then body), parsed once."""
     ok = with_lookup(responses.select("load_id", "appid", "requested_at", "status", "body")).filter(F.col("l.ok"))
-    best = ok.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "body", "status")).alias("w"))
-    winners = best.select("appid", "w.requested_at", "w.load_id", "w.status", "w.body")
-    return with_lookup(winners).select("appid", "requested_at", "load_id", "l")
+    best = ok.groupBy("appid").agg(F.max(F.struct("requested_at", "load_id", "body", "l")).alias("w"))
+    return best.select("appid", "w.requested_at", "w.load_id", "w.l")
 
 
 def listed_rates(lists: DataFrame) -> DataFrame:
