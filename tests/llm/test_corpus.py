@@ -136,6 +136,12 @@ def test_repeated_lines_match_every_pair(spark, texts):
     assert lines.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "one line of it\nsame"), (1, "only here\nsame"), (2, "same\nlast")], "doc_id bigint, text string")
+    kept = "\n".join(r.text for r in lines.remove_repeated_lines(docs).collect()).split("\n")
+    assert sorted(kept) == ["last", "one line of it", "only here", "same"]
+
+
 def test_short_lines_go_only_if_equal(spark):
     long = "これは空白のない長い一行です。"
     found = lines.remove_repeated_lines(documents(spark, [
@@ -219,6 +225,15 @@ def test_word_score_sums_over_all_segmentations():
     assert np.allclose(language.word_scores(["other", "a"], pieces, chances)[:, 0], np.log([total("▁other"), total("▁a")]))
 
 
+def test_long_words_are_scored_like_short_ones(monkeypatch):
+    pieces, pick = language._pieces(PIECES), np.random.default_rng(8)
+    chances = pick.random((pieces.count + 1, 2)) / 500
+    words = ["".join(pick.choice(list("theringsandowü日"), n)) for n in (9, 10, 33, 40, 63)]
+    whole = language.word_scores(words, pieces, chances)
+    monkeypatch.setattr(language, "LONGEST", 10)
+    assert np.allclose(language.word_scores(words, pieces, chances), whole)
+
+
 def test_toxic_words_are_found(spark):
     # Invented insults stand for toxic words.
     pick = random.Random(2)
@@ -249,6 +264,23 @@ def test_forward_and_backward_passes_match_all_taggings():
     assert np.allclose((before + after)[:3], np.log(weight[:, 1] / weight[:, 0]))
 
 
+def test_views_teach_each_other():
+    # Made-up features: each view alone learns little from 60 labels.
+    pick = np.random.default_rng(0)
+    good = pick.integers(0, 2, 4000)
+    views = tuple(pick.normal(size=(4000, 40)) + 0.35 * (2 * good[:, None] - 1) * (pick.random(40) < 0.5) for _ in range(2))
+    labels = np.where(np.arange(4000) < 60, good, -1)
+
+    def right(rounds):
+        judges = quality.co_train(views, labels, rounds)
+        scores = np.column_stack([quality.logistic.logit(v, w) for v, w in zip(views, (judges.text, judges.page))])
+        both = quality.logistic.logit(scores, judges.both)
+        return [((s > 0) == good)[60:].mean() for s in (*scores.T, both)]
+
+    alone, taught = right(0), right(5)
+    assert all(after > before + 0.02 for before, after in zip(alone, taught))
+
+
 def test_quality_of_held_out_documents(spark):
     pick = random.Random(4)
     words = "a river runs through quiet fields towards some distant town".split()
@@ -259,3 +291,14 @@ def test_quality_of_held_out_documents(spark):
     scored = quality.score_quality(docs, quality.learn_quality(docs, labels)).collect()
     assert len(scored) == 303
     assert all((r.quality_score > 0.5) == (r.doc_id % 2 == 0) for r in scored if 200 <= r.doc_id < 300)
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    none = documents(spark, [])
+    wavelet.write_token_files(none, TOKENIZER, str(tmp_path / "ids"))
+    warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "warc"), "2026-01-01T00:00:00Z")
+    judges = quality.learn_quality(none, spark.createDataFrame([], "doc_id bigint, quality int"))
+    for result in (wavelet.read_token_files(spark, str(tmp_path / "ids")), warc.read_archives(spark, str(tmp_path / "warc")),
+                   quality.score_quality(none, judges), neardup.near_duplicates(none)):
+        assert result.count() == 0
+    assert [r.quality_score for r in quality.score_quality(documents(spark, ["some text", None]), judges).collect()] == [0.5, 0.5]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.tokens import slices
 
-LONGEST = 64  # characters; longer words are scored in parts of this length
+LONGEST = 64  # characters; longer words are scored part by part, which changes no sum, and learned from in such parts
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 # Keeps sums of products of piece probabilities near one for words of any length.
 _PER_CHARACTER = 20.0
@@ -104,10 +104,43 @@ def _forward(matches: dict, shape: tuple[int, int], chances: np.ndarray) -> np.n
     return sums
 
 
+def _long_word_score(word: str, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """Log probability of a long word in each language.
+
+    The sums at a part's end are linear in the sums before it, as far back as the
+    longest piece reaches.  So the parts' factors are found for many parts at once,
+    and only their products follow the word.
+    """
+    reach, codes = max(pieces.lengths), np.frombuffer((_START + word).encode("utf-32-le"), "<u4").astype(np.uint64)
+    padded = np.concatenate([np.zeros(reach, np.uint64), codes, np.zeros(-len(codes) % LONGEST, np.uint64)])
+    parts = np.lib.stride_tricks.sliding_window_view(padded, reach + LONGEST)[::LONGEST]
+    state, log_scale = np.zeros((reach, chances.shape[1])), np.zeros(chances.shape[1])
+    state[-1] = 1
+    for k in range(0, len(parts), 256):
+        some = parts[k : k + 256]
+        factors = np.zeros((reach + LONGEST + 1, len(some), reach, chances.shape[1]))
+        factors[np.arange(1, reach + 1), :, np.arange(reach)] = 1
+        for (end, length), (rows, ids) in pieces.matches(some).items():
+            if end > reach:
+                factors[end, rows] += factors[end - length, rows] * chances[ids][:, None] * _PER_CHARACTER**length
+        for j in range(len(some)):
+            left = min(LONGEST, len(codes) - (k + j) * LONGEST)  # characters of this part
+            state = np.einsum("pil,il->pl", factors[left + 1 : left + reach + 1, j], state)
+            scale = np.maximum(state.max(axis=0), 1e-300)
+            state, log_scale = state / scale, log_scale + np.log(scale)
+    return np.log(np.maximum(state[-1], 1e-300)) + log_scale - len(codes) * np.log(_PER_CHARACTER)
+
+
 def word_scores(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language."""
     out = np.zeros((len(words), chances.shape[1]))
-    for rows, codes in _by_length(words):
+    long = [k for k, word in enumerate(words) if len(word) > LONGEST]
+    for k in long:
+        out[k] = _long_word_score(words[k], pieces, chances)
+    for rows, codes in _by_length(["" if len(word) > LONGEST else word for word in words] if long else words):
+        if long:
+            keep = ~np.isin(rows, long)
+            rows, codes = rows[keep], codes[keep]
         sums = _forward(pieces.matches(codes), codes.shape, chances)[-1]
         out[rows] = np.log(np.maximum(sums, 1e-300)) - codes.shape[1] * np.log(_PER_CHARACTER)
     return out
@@ -132,10 +165,10 @@ def fit_pieces(words: dict[str, int], pieces: Pieces, rounds: int) -> np.ndarray
     return chances[:, 0]
 
 
-def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The texts' distinct words in parts of bounded length, each place's word, and each text's number of places."""
+def _words(texts: pa.Array, in_parts: bool = False) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The texts' distinct words, each place's word, and each text's number of places; long words may come in parts."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
-    if (pc.max(pc.utf8_length(split.flatten())).as_py() or 0) > LONGEST:
+    if in_parts and (pc.max(pc.utf8_length(split.flatten())).as_py() or 0) > LONGEST:
         parts = [[w[k : k + LONGEST] for w in own for k in range(0, len(w), LONGEST)] for own in split.to_pylist()]
         split = pa.array(parts, pa.list_(pa.string()))
     found = pc.fill_null(split.flatten(), "").dictionary_encode()
@@ -158,7 +191,7 @@ def learn_languages(texts: DataFrame, vocabulary: str, texts_per_language: int =
     sample = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("lang", "text")
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        words, places, _ = _words(pa.array(group["text"], pa.string()))
+        words, places, _ = _words(pa.array(group["text"], pa.string()), in_parts=True)
         counts = dict(zip(words, np.bincount(places, minlength=len(words)).tolist()))
         counts.pop("", None)
         chances = fit_pieces(counts, _pieces(vocabulary), rounds) if counts else np.zeros(0)
@@ -173,7 +206,8 @@ def identify_language(documents: DataFrame, languages: list[str], chances: np.nd
     """The likeliest language of each whole text: the documents' ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
 
     Null texts and texts without a letter are ``und`` with score 0, and so is
-    everything if no language was learned.
+    everything if no language was learned.  Of equally likely languages the first
+    by name is taken.  An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(chances)
 

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -69,12 +69,17 @@ def _end_length(words: np.ndarray) -> np.ndarray:
     return np.where(half < 4, half, half - half % 4)
 
 
+def _row() -> Column:
+    """Tells rows of the same id apart by their texts."""
+    return F.xxhash64("text")
+
+
 def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
     """Document, number and hash of lines: with the text of those of ``min_words`` or more, or of all but blank ones.
 
     The latter come with the keys of their ends, of which lines of fewer words have none.
     """
-    schema = "doc_id bigint, line int, line_hash bigint, " + ("words string" if with_text else "ends array<bigint>")
+    schema = "doc_id bigint, row bigint, line int, line_hash bigint, " + ("words string" if with_text else "ends array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -88,7 +93,7 @@ def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
             near = filled & (found.sizes >= min_words)
             long = np.flatnonzero(near)
             chosen = long if with_text else np.flatnonzero(filled)
-            columns = {"doc_id": batch.column("doc_id").take(pa.array(doc[chosen])), "line": pa.array(number[chosen], pa.int32()),
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(doc[chosen])), "row": batch.column("row").take(pa.array(doc[chosen])), "line": pa.array(number[chosen], pa.int32()),
                        "line_hash": pa.array(found.whole()[chosen].view(np.int64))}
             if with_text:
                 columns["words"] = pa.array([lines[k] for k in long.tolist()], pa.string())
@@ -102,7 +107,7 @@ def _lines(documents: DataFrame, min_words: int, with_text: bool) -> DataFrame:
                 columns["ends"] = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(flat))
             yield pa.record_batch(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select("doc_id", _row().alias("row"), "text").mapInArrow(run, schema)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +174,9 @@ def _near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataF
     offering = stored(ends.join(shared, "end", "left_semi").select("line_hash").distinct(), "lines-with-shared-ends")
 
     text = _lines(documents, min_words, with_text=True).join(broadcast_if_small(offering), "line_hash", "left_semi")
-    at = F.struct("doc_id", "line", "line_hash")
+    at = F.struct("doc_id", "row", "line", "line_hash")
     distinct = stored(text.groupBy("line_hash").agg(F.min(at).alias("at"), F.min("words").alias("words")), "lines-to-compare")
-    variants = distinct.select("at", "words").mapInArrow(_variants, "key bigint, role int, at struct<doc_id: bigint, line: int, line_hash: bigint>")
+    variants = distinct.select("at", "words").mapInArrow(_variants, "key bigint, role int, at struct<doc_id: bigint, row: bigint, line: int, line_hash: bigint>")
 
     earliest = variants.groupBy("key").agg(*(F.min(F.when(F.col("role") == r, F.col("at"))).alias(f"least{r}") for r in (0, 1, 2)),
                                            F.min("at.line_hash").alias("a"), F.max("at.line_hash").alias("b"))
@@ -193,16 +198,17 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame
     ``min_words`` words go only if they are equal, and blank lines always stay.
     All columns are kept; ``n_lines`` and ``n_removed`` are added, replacing
     columns of these names.  Null texts stay null, with no lines; rows without an
-    id stay as they are; rows with the same id count as one document.
+    id stay as they are; equal rows with the same id count as one document, and
+    different texts with the same id come in an order of their own.
     """
     lines = stored(_lines(documents, min_words, with_text=False), "lines")
-    at = F.struct("doc_id", "line")
+    at = F.struct("doc_id", "row", "line")
     repeated = lines.groupBy("line_hash").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last")
     near = _near_lines(documents, lines, min_words).withColumn("near", F.lit(True))
     gone = broadcast_if_small(stored(repeated.drop("last").join(near, "line_hash", "full"), "lines-to-remove"))
-    gone = lines.select("line_hash", "doc_id", "line").join(gone, "line_hash").where(F.col("near") | (at > F.col("first")))
-    gone = gone.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = lines.select("line_hash", "doc_id", "row", "line").join(gone, "line_hash").where(F.col("near") | (at > F.col("first")))
+    gone = gone.groupBy("doc_id", F.col("row").alias("_row")).agg(F.collect_set("line").alias("_gone"))
 
     documents = documents.drop("n_lines", "n_removed")
-    joined = documents.join(broadcast_if_small(stored(gone, "repeated-lines")), "doc_id", "left")
+    joined = documents.withColumn("_row", _row()).join(broadcast_if_small(stored(gone, "repeated-lines")), ["doc_id", "_row"], "left")
     return _without_lines(joined.select(*documents.columns, "_gone"))

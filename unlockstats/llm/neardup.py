@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unlockstats.llm.components import checkpointed, connected_components
+from unlockstats.llm.files import stored
 from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.shingles import minhashes, mix, shingle_sets
 from unlockstats.llm.tokens import release_memory, slices
@@ -152,8 +153,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     # A group is dealt into blocks, and each block meets every other one of its group once.
     needed = F.greatest(F.sum("n_shingles") / BLOCK, F.count("*") / BLOCK_DOCUMENTS)
-    blocks = members.groupBy("hub").agg(F.ceil(needed).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    large = members.groupBy("hub").agg(F.ceil(needed).cast("int").alias("blocks")).where("blocks > 1")  # few hubs have so many
+    dealt = members.join(broadcast_if_small(stored(large, "large-groups")), "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = dealt.select("doc_id", "hub", "own", other.alias("other"))
     dealt = dealt.select("doc_id", "hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))

@@ -23,8 +23,11 @@ from unlockstats.llm import logistic
 from unlockstats.llm.joins import hashed_sample
 from unlockstats.llm.shingles import word_hashes
 from unlockstats.llm.tokens import release_memory, slices
+from unlockstats.llm.vectors import matrix
 
 _BUCKETS = 64  # hashed languages and sources
+_WORDS = 256  # hashed words
+_FIGURES = 20  # other features of the text
 # Classes of bytes: capital, small, digit, white space, full stop or comma, any other sign, beyond ASCII.
 _CLASS = np.array([6 if b > 127 else 0 if 65 <= b <= 90 else 1 if 97 <= b <= 122 else 2 if 48 <= b <= 57
                    else 3 if b in b" \t\n\r" else 4 if b in b".,'" else 5 for b in range(256)])
@@ -42,7 +45,7 @@ class Judges:
 def text_view(texts: list[str | None]) -> np.ndarray:
     """Features of whole texts, a row each; texts without words are all zeros."""
     hashes, counts = word_hashes(texts)
-    ends, out = np.cumsum(counts), np.zeros((len(texts), 20))
+    ends, out = np.cumsum(counts), np.zeros((len(texts), _FIGURES + _WORDS))
     for k, text in enumerate(texts):
         if counts[k]:
             data = np.frombuffer(text.encode(), np.uint8)
@@ -52,7 +55,8 @@ def text_view(texts: list[str | None]) -> np.ndarray:
             again_after_one = np.count_nonzero(words[2:] == words[:-2]) / len(words)
             distinct = len(np.unique(words)) / len(words) ** 0.9
             own = np.array([*share, again, again_after_one, distinct])
-            out[k] = np.concatenate([own, np.sqrt(own)])
+            shares = np.bincount((words & np.uint64(_WORDS - 1)).astype(np.int64), minlength=_WORDS) / len(words)
+            out[k] = np.concatenate([own, np.sqrt(own), np.sqrt(shares)])
     return out
 
 
@@ -101,7 +105,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, labelled: int = 12_00
     """Co-train on ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``labelled`` and ``unlabelled`` documents are used, taken by a hash
-    of their ids; only their features leave the executors.
+    of their ids; only their features leave the executors.  Without labels, or on
+    an empty table, every document is judged to be as likely good as not.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = hashed_sample(known, labelled)
@@ -113,11 +118,12 @@ def learn_quality(documents: DataFrame, labels: DataFrame, labelled: int = 12_00
         for batch in slices(batches, "text", 2 << 20):
             text, page = _views(batch)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"),
-                                   "text": pa.array(list(text), pa.list_(pa.float64())), "page": pa.array(list(page), pa.list_(pa.float64()))})
+                                   "text": pa.array(list(text.astype(np.float32)), pa.list_(pa.float32())),
+                                   "page": pa.array(list(page.astype(np.float32)), pa.list_(pa.float32()))})
 
     sample = documents.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(chosen), "doc_id")
-    table = sample.mapInArrow(extract, "doc_id bigint, quality int, text array<double>, page array<double>").toArrow().sort_by("doc_id")
-    views = tuple(np.array(table[c].to_pylist(), float).reshape(table.num_rows, -1) for c in ("text", "page"))
+    table = sample.mapInArrow(extract, "doc_id bigint, quality int, text array<float>, page array<float>").toArrow().sort_by("doc_id")
+    views = matrix(table["text"], _FIGURES + _WORDS).astype(float), matrix(table["page"], _BUCKETS + 3).astype(float)
     return co_train(views, table["quality"].to_numpy())
 
 

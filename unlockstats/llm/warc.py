@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from unlockstats.llm.files import stored, write_file
 from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.tokens import slices
+from unlockstats.session import is_folder
 
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -121,7 +122,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record: ``page_id``, ``url``, ``html``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
     Size and digest are those of the full payload; revisits have no ``html`` of
-    their own.  A payload that does not match its digest raises an error.
+    their own.  A payload that does not match its digest raises an error.  A
+    folder that does not exist, as an empty table leaves it, holds no records.
     """
     schema = ("page_id bigint, url string, html string, payload_bytes bigint, payload_digest string, "
               "record_type string, refers_to bigint")
@@ -143,5 +145,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 names = [field.split()[0] for field in schema.split(", ")]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
+    if not is_folder(spark, folder):
+        return spark.createDataFrame([], schema)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
     return files.select("content").mapInArrow(read, schema)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from unlockstats.llm.files import write_file
 from unlockstats.llm.joins import broadcast_if_small
 from unlockstats.llm.tokens import encoder, slices
+from unlockstats.session import is_folder
 
 MAGIC = b"WVLT\x01\0\0\0"
 BLOCK = 1 << 16
@@ -188,8 +189,11 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """A row per document of the files: ``doc_id``, ``start`` (ids of all documents before it), ``ids``.
 
-    ``ids`` are little-endian unsigned 32-bit integers.
+    ``ids`` are little-endian unsigned 32-bit integers.  A folder that does not
+    exist, as an empty table leaves it, holds no documents.
     """
+    if not is_folder(spark, folder):
+        return spark.createDataFrame([], "doc_id bigint, start bigint, ids binary")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.wavelet").load(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
