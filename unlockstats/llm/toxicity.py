@@ -137,7 +137,7 @@ def _summaries(texts: list[str | None], field: Field) -> tuple[np.ndarray, np.nd
     return chances, summary, counts
 
 
-def learn_toxicity(labelled: DataFrame, most: int = 3000) -> Field:
+def learn_toxicity(labelled: DataFrame, most: int = 6000) -> Field:
     """Fit a field on ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), at most so many rows.
 
     Rows are taken by a hash of their ids, whatever their label, so that the share of
