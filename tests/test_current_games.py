@@ -37,7 +37,7 @@ def test_stops_lose_and_repeat_nothing(spark, data_root, tmp_path, monkeypatch,
     with pytest.raises(Exception, match="stopped"):
         run()
     run()
-    assert_same(rows_of(games.game_tables(lake)[1].read(), ["appid", *current.GAME_VALUES]), L.stream_responses_to_gold(root))
+    assert_same(rows_of(lake.read("gold", "current_games"), ["appid", *current.GAME_VALUES]), L.stream_responses_to_gold(root))
     players, achievements = lake.read("bronze", "player_lookups"), lake.read("bronze", "achievement_lookups")
     assert players.select("batch_id").distinct().count() == 3
     assert players.count() == tables.player_responses(spark, root).count()

@@ -17,7 +17,7 @@ from unlockstats.operators.ranking import top_rows
 from unlockstats.plans import jobs
 from unlockstats.session import new_run_dir, written_once
 from unlockstats.sources.storage import Lakehouse
-from unlockstats.streaming.games import game_tables
+from unlockstats.streaming.games import merge_arrived
 
 
 def load_achievement_run(lake: Lakehouse, counts: DataFrame, responses: DataFrame, load_id: int) -> None:
@@ -83,8 +83,7 @@ def publish_daily_changes(lake: Lakehouse, players: DataFrame, achievements: Dat
     day = lookups.utc_day(F.coalesce("players.requested_at", "list.requested_at"))
     arrived.withColumn("day", F.unix_date(day)).write.partitionBy("day").parquet(by_day)
     states = lake.spark.read.schema(T.StructType([*schemas.APP_STATES, T.StructField("day", T.IntegerType())])).parquet(by_day)
-    tables = game_tables(lake)
     for row in states.select("day").distinct().orderBy("day").collect():
-        changes = current.advance(*tables, row.day, states.where(F.col("day") == row.day).drop("day"))
+        changes = merge_arrived(lake, row.day, states.where(F.col("day") == row.day).drop("day"))
         lake.replace_part(changes, S.GOLD, S.CHANGES_TABLE, "day", row.day)
     return lake.read(S.GOLD, S.CHANGES_TABLE).withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))

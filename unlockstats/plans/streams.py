@@ -28,7 +28,7 @@ def _run(spark: SparkSession, root: str, table: str, load: Callable[..., None],
     if is_folder(spark, path):
         landing, name = path, None
     load(lake, landing, new_run_dir(spark, "checkpoint"), max_files_per_trigger=FILES_PER_COMMIT, pattern=name)
-    return lake.read(layer, target).drop("batch_id")
+    return lake.read(layer, target).drop("batch_id", "bucket")
 
 
 def stream_catalog_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,13 @@ APP_STATES = _struct(
     ("list", _struct(("requested_at", _TS), ("load_id", _L), ("body", _S), *((f.name, f.dataType) for f in CURRENT_GAMES.fields[1:-1]))),
 )
 
+# What the summary needs to know of each achievement name that a game's rows carry.
+NAME_TOTALS = _struct(
+    ("appid", _L), ("game_name", _S), ("achievement_name", _S), ("rows", _L), ("pct_sum", _D), ("pct_n", _L),
+    ("pct_min", _D), ("pct_max", _D), ("players", _L),
+)
+GAME_SUMMARY = _struct(("appid", _L), ("game_name", _S), *((f.name, f.dataType) for f in CURRENT_GAMES.fields[1:]))
+
 TABLES = {
     "catalog_pages": CATALOG_PAGES,
     "app_catalog": APP_CATALOG,

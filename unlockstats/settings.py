@@ -31,6 +31,7 @@ ACHIEVEMENT_LOOKUPS_TABLE = "achievement_lookups"
 HISTORY_TABLE = "summary_history"
 CHART_TABLE = "completion_chart"
 CHANGES_TABLE = "game_changes"
+CURRENT_TABLE = "current_games"
 
 # Base URL of the public stats service and its endpoint paths, relative to it.
 STATS_BASE_URL = "https://api.steampowered.com"

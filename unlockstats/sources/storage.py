@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from unlockstats import settings
 from unlockstats.session import is_folder, new_run_dir
+from unlockstats.sources.versions import VersionedTable
 
 LAYERS = (settings.BRONZE, settings.SILVER, settings.GOLD)
 
@@ -102,6 +103,24 @@ class Lakehouse:
         columns = ", ".join(f"`{c}`" for c in self.spark.table(name).columns if c != part)
         df.sparkSession.sql(f"INSERT OVERWRITE {name} PARTITION (`{part}` = {int(value)}) SELECT {columns} FROM {{rows}}", rows=df)
 
+    def show_versions(self, layer: str, table: str, versions: VersionedTable, changed: list[int] | None = None) -> None:
+        """Make a layer table show the newest buckets of a versioned table: no file is copied, its partitions move.
+
+        ``changed`` names the buckets to move; without it, or where the session
+        does not know the table yet, all are set.
+        """
+        name = self.table_name(layer, table)
+        if not self.exists(layer, table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in versions.schema)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}, bucket INT) USING parquet PARTITIONED BY (bucket) LOCATION '{versions.path}/table'")
+            changed = None
+        places = versions.places(buckets=changed)
+        for bucket, path in places.items():
+            part = f"PARTITION (bucket = {bucket})"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{path}'" if path else f"ALTER TABLE {name} DROP IF EXISTS {part}")
+            if path:
+                self.spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{path}'")
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Scan a layer table."""
         return self.spark.table(self.table_name(layer, table))

@@ -51,14 +51,18 @@ class VersionedTable:
         """The buckets that a finished version rewrote; None if it is not finished."""
         return sorted(self._notes()[version]) if version in self._notes() else None
 
-    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The table as of a version (the newest by default), or only some of its buckets."""
-        newest: dict[int, tuple[int, bool]] = {}
+    def places(self, version: int | None = None, buckets: list[int] | None = None) -> dict[int, str | None]:
+        """The folder that holds each bucket as of a version, None for a bucket that has become empty."""
+        places: dict[int, str | None] = {}
         for at in sorted(self._notes()):
             if version is None or at <= version:
-                newest |= {bucket: (at, filled) for bucket, filled in self._notes()[at].items()}
-        paths = [f"{self.path}/rows/version={at}/bucket={bucket}" for bucket, (at, filled) in newest.items()
-                 if filled and (buckets is None or bucket in buckets)]
+                places |= {bucket: f"{self.path}/rows/version={at}/bucket={bucket}" if filled else None
+                           for bucket, filled in self._notes()[at].items() if buckets is None or bucket in buckets}
+        return places
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The table as of a version (the newest by default), or only some of its buckets."""
+        paths = [path for path in self.places(version, buckets).values() if path]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

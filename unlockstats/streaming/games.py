@@ -24,7 +24,15 @@ from unlockstats.streaming.loads import player_rows, read_landing
 def game_tables(lake: Lakehouse) -> tuple[VersionedTable, VersionedTable]:
     """The lake's table of app states and its current summary."""
     return (VersionedTable(lake.spark, lake.folder(S.SILVER, "app_states"), schemas.APP_STATES),
-            VersionedTable(lake.spark, lake.folder(S.GOLD, "current_games"), schemas.CURRENT_GAMES))
+            VersionedTable(lake.spark, lake.folder(S.GOLD, "current_games_versions"), schemas.CURRENT_GAMES))
+
+
+def merge_arrived(lake: Lakehouse, version: int, arrived: DataFrame) -> DataFrame:
+    """Merge arrived app states into the lake and show the new summary as its gold table; what changed in it."""
+    states, games = game_tables(lake)
+    changes = current.advance(states, games, version, arrived)
+    lake.show_versions(S.GOLD, S.CURRENT_TABLE, games, games.written(version))
+    return changes
 
 
 def take_batch(lake: Lakehouse, responses: DataFrame, batch_id: int) -> None:
@@ -34,7 +42,7 @@ def take_batch(lake: Lakehouse, responses: DataFrame, batch_id: int) -> None:
     looked = lookups.with_lookup(spread(lists)).persist()
     rows = lookups.achievement_rows(looked, "load_id", "appid", "requested_at")
     lake.replace_part(rows, S.BRONZE, S.ACHIEVEMENT_LOOKUPS_TABLE, "batch_id", batch_id)
-    current.advance(*game_tables(lake), batch_id, current.player_states(players).unionByName(current.list_states(looked)))
+    merge_arrived(lake, batch_id, current.player_states(players).unionByName(current.list_states(looked)))
     looked.unpersist()
 
 
