@@ -293,6 +293,16 @@ def test_quality_of_held_out_documents(spark):
     assert all((r.quality_score > 0.5) == (r.doc_id % 2 == 0) for r in scored if 200 <= r.doc_id < 300)
 
 
+def test_a_text_longer_than_a_slice_is_read_whole(spark):
+    body = " ".join(f"word{k}" for k in range(700_000))  # over 7 MB
+    docs = documents(spark, [body + "\nthe very last line of it", "the very last line of it", body + "\nother end"])
+    cut = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    assert (cut[1], cut[2]) == ("", "other end")
+    assert [r.component_id for r in neardup.near_duplicates(docs).orderBy("doc_id").collect()] == [0, 1, 0]
+    windows = packing.pack_documents(docs.where("doc_id = 0"), TOKENIZER).selectExpr("sum(n_tokens)", "max(pieces[0].doc_tokens)").first()
+    assert windows[0] == windows[1] > 700_000
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = documents(spark, [])
     wavelet.write_token_files(none, TOKENIZER, str(tmp_path / "ids"))

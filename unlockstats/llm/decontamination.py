@@ -108,6 +108,8 @@ def find_passages(
     same names.  Items of fewer than ``shortest`` words (and than a window) may
     occur in any text by chance, so they count only where they fill whole lines.
     Null texts have no words; items without an id mark words but are not listed.
+    Repeated rows are searched one by one.  An empty benchmark hits nothing, and an
+    empty table gives no rows.
 
     The automaton is sent to every task, so the benchmark may hold at most
     ``max_chars`` characters (counted first); a larger one raises an error and

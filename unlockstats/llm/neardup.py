@@ -139,7 +139,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     linked if their intersection is at least ``percent`` of their union, for
     80 or more.  Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least
     id reachable by links) and ``kept`` (whether it is the document's own).
-    Null texts and texts without words are linked with nothing.
+    Null texts and texts without words are linked with nothing.  Every row is
+    returned, repeated ones too; rows with the same id belong to one document.  An
+    empty table gives no rows.
     """
     found = checkpointed(_sets(documents, width, with_sets=False))
     distinct = found.where("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("doc_id").alias("first"))

@@ -130,7 +130,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, labelled: int = 12_00
 def score_quality(documents: DataFrame, judges: Judges) -> DataFrame:
     """Add ``quality_score`` (0 to 1, higher is better) to all ``documents``, replacing a column of that name.
 
-    Null texts and texts without words are judged by what is known about the page alone.
+    Null texts and texts without words are judged by what is known about the page
+    alone.  Repeated rows are scored one by one; an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(judges)
     documents = documents.drop("quality_score")

@@ -80,7 +80,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     products stay below 2**53); a query's own id is no candidate.  Ties go to
     the smaller id.  Shorter vectors count as filled up with zeros; rows with
     null vectors take no part.  Fewer than ``k`` rows are returned only where
-    there are fewer candidates.
+    there are fewer candidates, and none for empty tables.  Ids must be unique.
     """
     vectors, queries = (t.select("vec_id", "vector").where("vector IS NOT NULL AND vec_id IS NOT NULL") for t in (vectors, queries))
     sizes = queries.count(), vectors.count()

@@ -153,7 +153,8 @@ def learn_toxicity(labelled: DataFrame, most: int = 6000) -> Field:
 def score_toxicity(documents: DataFrame, field: Field) -> DataFrame:
     """Score every whole text: ``doc_id``, ``score`` (0 to 1) and ``spans`` (character offsets of toxic words).
 
-    Null texts and texts without words get the score that no toxic word earns, and no spans.
+    Null texts and texts without words get the score that no toxic word earns, and
+    no spans.  Repeated rows are scored one by one; an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(field)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
