@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that its predecessor kept and the
 folder of the other tables.  All but the last return documents with the columns
-they came with.
+they came with.  Null and empty texts pass all stages unless the quality judges
+reject them.  Of documents with equal texts one stays; rows with the same id count
+as one document and stay or go together.  Without documents no stage returns rows.
 """
 
 from __future__ import annotations
