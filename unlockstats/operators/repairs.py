@@ -53,15 +53,3 @@ def salvage_cut_responses(responses: DataFrame) -> DataFrame:
     return found.where(F.col("e").isNotNull() & F.col(f"e.{CUT}").isNull()).select(
         "load_id", "appid", "requested_at", (F.col("place") + 1).alias("position"), F.col("e.name").alias("achievement_name"),
         P.percent_value(F.col("e.percent")).alias("percentage"))
-
-
-# SQL (DuckDB dialect) stating which games are left out wrongly; ``counted`` holds the parsed player lookups.
-WRONGLY_INACTIVE_GAMES_SQL = """
-WITH counted AS (
-  SELECT appid, requested_at, TRY_CAST(json_extract_string(body, '$.response.player_count') AS DOUBLE) AS players
-  FROM player_responses WHERE status < 400 AND json_valid(body)),
-seen AS (SELECT appid, MAX(ROW(requested_at, TRUNC(players)::BIGINT)) AS last FROM counted WHERE TRUNC(players) > 1 GROUP BY appid),
-apps AS (SELECT appid, COUNT(*) AS rows, COUNT(*) FILTER (WHERE player_count > 1) AS active_rows FROM achievement_rates GROUP BY appid)
-SELECT a.appid, a.rows, a.active_rows, s.last[2] AS player_count, s.last[1] AS counted_at
-FROM apps a JOIN seen s ON a.appid = s.appid WHERE a.rows >= 10 AND a.active_rows < 10
-"""

@@ -18,18 +18,22 @@ from pyspark.sql import types as T
 
 from unlockstats.session import is_folder
 
+# Session setting: over how many buckets current tables are spread.
+BUCKETS = "spark.unlockstats.buckets"
+
 _NOTE = "version bigint, bucket int, filled boolean"
 
 
 class VersionedTable:
     """A current table at ``path`` with a declared ``schema``.
 
-    ``buckets`` must stay the same over the table's life; choose it so that a
-    bucket's rows fit one task.  One job at a time may write the table, and an
+    ``buckets``, by default those of the session setting ``BUCKETS``, must stay the
+    same over the table's life; choose it so that a bucket's rows fit one task.  One job at a time may write the table, and an
     object sees the versions that others finished before its first use.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "appid", buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "appid", buckets: int | None = None):
+        buckets = buckets or int(spark.conf.get(BUCKETS, "16"))
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
         self._known: dict[int, dict[int, bool]] | None = None
 
