@@ -1,9 +1,7 @@
 """Corpus operators on small made-up rows, against plain versions of the same question."""
 
-import hashlib
 import os
 import random
-import re
 import zlib
 from itertools import combinations
 
