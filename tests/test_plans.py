@@ -61,3 +61,9 @@ def test_report_scan_is_pruned(spark, data_root):
     counts = tables.player_counts(spark, os.path.join(data_root, "sf0.01"))
     plan = plan_of(marts.approx_player_count_quantiles(counts))
     assert "ReadSchema: struct<player_count:bigint>" in plan
+
+
+def test_lists_are_sorted_once(spark, data_root):
+    responses = tables.achievement_responses(spark, os.path.join(data_root, "sf0.01"))
+    plan = plan_of(lookups.current_achievement_rates(responses))
+    assert plan.count("sort_array") == 1, plan

@@ -370,12 +370,16 @@ def distinct_elements(lookups: DataFrame, *carry: str) -> DataFrame:
 
     Repeats lie within one list, so they are dropped there, without a shuffle:
     sorted by name and place, an element stays when the next one has another name.
+    The result comes out of a one-row generator: a filter on it, also the one that
+    Spark derives from a later explode, would otherwise move below the sort and
+    sort the list again for each of its elements.
     """
     placed = F.transform("l.elements", lambda e, place: F.struct(e["name"].alias("name"), place.alias("place"),
                                                                  e["percent"].alias("percent")))
     last = F.filter("_sorted", lambda e, i: e["name"].isNotNull() & ~e["name"].eqNullSafe(
         F.get(F.col("_sorted"), i + 1)["name"]))
-    return lookups.select(*carry, F.sort_array(placed).alias("_sorted")).select(*carry, last.alias("elements"))
+    lists = lookups.select(*carry, F.sort_array(placed).alias("_sorted"))
+    return lists.select(*carry, F.inline_outer(F.array(F.struct(last.alias("elements")))))
 
 
 def last_element_per_name(lookups: DataFrame) -> DataFrame:
