@@ -67,3 +67,8 @@ def test_lists_are_sorted_once(spark, data_root):
     responses = tables.achievement_responses(spark, os.path.join(data_root, "sf0.01"))
     plan = plan_of(lookups.current_achievement_rates(responses))
     assert plan.count("sort_array") == 1, plan
+
+
+def test_drift_reads_each_rate_once(spark, data_root):
+    plan = plan_of(lookups.achievement_rate_drift(tables.achievement_responses(spark, os.path.join(data_root, "sf0.01"))))
+    assert plan.count("RLIKE") == 1, plan

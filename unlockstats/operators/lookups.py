@@ -392,7 +392,7 @@ def last_element_per_name(lookups: DataFrame) -> DataFrame:
 
 def achievement_rate_drift(responses: DataFrame) -> DataFrame:
     """Per achievement and pair of consecutive runs with a rate in both, the change."""
-    rates = last_element_per_name(ok_attempts(responses)).filter(F.col("percentage").isNotNull())
+    rates = last_element_per_name(ok_attempts(responses))  # pairs leave out missing rates; a filter here would read each rate twice
     paired = pair_with_previous_run(rates, consecutive_runs(responses), ["appid", "achievement_name"], "percentage")
     return paired.select("appid", "achievement_name", "previous_load_id", "load_id",
                          F.col("prev").alias("previous_percentage"), F.col("cur").alias("percentage"),
