@@ -13,11 +13,21 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Repetitive names and bodies take many times their size in files and shuffles once
+# a task sorts or groups them, so tasks get smaller pieces than Spark's defaults.
+# A session that sets its own sizes keeps them.
+PIECE_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the operators depend on."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, size in PIECE_SIZES.items():
+        spark.conf.set(key, spark.conf.get(key, size))
     return spark
 
 
