@@ -79,13 +79,13 @@ def apply_changes(games: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def advance(states: VersionedTable, games: VersionedTable, version: int, incoming: DataFrame) -> DataFrame:
-    """Merge incoming app states as the next version, bring the summary up to date and return its changes.
+    """Merge incoming app states, which must be stored, as the next version, bring the summary up to date and return its changes.
 
     Only buckets with incoming apps are read, and only those with changed games are
     rewritten in the summary.  Both tables must have the same number of buckets.
     Repeating a version after a stop finishes what is missing of it.
     """
-    touched = states.update(version, written_once(incoming, "arrived-states"), merge_states)
+    touched = states.update(version, incoming, merge_states)
     changes = written_once(game_changes(games.read(version - 1, touched), current_games(states.read(version, touched))), "game-changes")
     games.update(version, changes, apply_changes)
     return changes

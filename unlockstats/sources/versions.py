@@ -83,7 +83,7 @@ class VersionedTable:
         touched = sorted(r.bucket for r in incoming.select(self._bucket().alias("bucket")).distinct().collect())
         folder = f"{self.path}/rows/version={version}"
         rows = merge(self.read(version - 1, touched), incoming).select(*self.schema.fieldNames())
-        rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder, compression="zstd")
         notes = [(version, b, is_folder(self.spark, f"{folder}/bucket={b}")) for b in touched] or [(version, None, False)]
         self.spark.createDataFrame(notes, _NOTE).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
         self._notes()[version] = {bucket: filled for _, bucket, filled in notes if bucket is not None}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from unlockstats import schemas
 from unlockstats import settings as S
 from unlockstats.operators import current, lookups
+from unlockstats.session import written_once
 from unlockstats.sources.storage import Lakehouse
 from unlockstats.sources.tables import spread
 from unlockstats.sources.versions import VersionedTable
@@ -28,7 +29,7 @@ def game_tables(lake: Lakehouse) -> tuple[VersionedTable, VersionedTable]:
 
 
 def merge_arrived(lake: Lakehouse, version: int, arrived: DataFrame) -> DataFrame:
-    """Merge arrived app states into the lake and show the new summary as its gold table; what changed in it."""
+    """Merge arrived app states, which must be stored, into the lake and show the new summary as its gold table; what changed in it."""
     states, games = game_tables(lake)
     changes = current.advance(states, games, version, arrived)
     lake.show_versions(S.GOLD, S.CURRENT_TABLE, games, games.written(version))
@@ -42,7 +43,8 @@ def take_batch(lake: Lakehouse, responses: DataFrame, batch_id: int) -> None:
     looked = lookups.with_lookup(spread(lists)).persist()
     rows = lookups.achievement_rows(looked, "load_id", "appid", "requested_at")
     lake.replace_part(rows, S.BRONZE, S.ACHIEVEMENT_LOOKUPS_TABLE, "batch_id", batch_id)
-    merge_arrived(lake, batch_id, current.player_states(players).unionByName(current.list_states(looked)))
+    arrived = current.player_states(players).unionByName(current.list_states(looked))
+    merge_arrived(lake, batch_id, written_once(arrived, "arrived-states"))
     looked.unpersist()
 
 
