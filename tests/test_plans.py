@@ -40,6 +40,16 @@ def test_silver_uses_no_window_over_apps(rates):
     assert "Window" not in plan and "LeftSemi" in plan
 
 
+@pytest.mark.parametrize("keep", [curate.eligible_achievements, curate.silver_rejections])
+def test_silver_sorts_no_rows_of_a_popular_app(spark, rates, keep):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(keep(rates))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan, plan
+
+
 def test_budget_worklist_gathers_no_budget_in_one_task(spark, data_root):
     found = tables.app_catalog(spark, os.path.join(data_root, "sf0.01"))
     plan = plan_of(lookups.player_worklist(found))

@@ -4,7 +4,8 @@ The threshold counts rows per app with a partial (map-side) aggregation and
 keeps the qualifying apps with a semi-join.  A window count over the app
 would shuffle every row by app id, so one very popular app would land in a
 single task; the aggregate shuffles one partial count per app and task
-instead, and adaptive execution splits a skewed app on the join side.
+instead.  The join hashes the short app lists and lets the rows pass by, so
+it never holds or sorts all rows of a popular app.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def qualifying_apps(counts: DataFrame, min_achievements: int = settings.MIN_ACHI
 
 def keep_apps(rows: DataFrame, app_ids: DataFrame) -> DataFrame:
     """Rows whose app id is in ``app_ids``; null ids never match."""
-    return rows.join(app_ids, "appid", "left_semi")
+    return rows.join(app_ids.hint("shuffle_hash"), "appid", "left_semi")
 
 
 def eligible_apps(rates: DataFrame, min_players: int = settings.MIN_PLAYERS,
@@ -60,7 +61,7 @@ def silver_rejections(rates: DataFrame, min_players: int = settings.MIN_PLAYERS,
     active = F.coalesce(F.col("player_count") > F.lit(min_players), F.lit(False))
     inactive = rates.filter(~active).withColumn("reason", F.lit("inactive"))
     too_few = (rates.filter(active)
-               .join(eligible_apps(rates, min_players, min_achievements), "appid", "left_anti")
+               .join(eligible_apps(rates, min_players, min_achievements).hint("shuffle_hash"), "appid", "left_anti")
                .withColumn("reason", F.lit("too_few_rows")))
     return inactive.select(*RATE_COLUMNS, "reason").unionByName(too_few.select(*RATE_COLUMNS, "reason"))
 
