@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from unlockstats.operators import catalog, curate, lookups, marts
+from unlockstats.operators import catalog, curate, lookups, marts, repairs
 from unlockstats.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -40,8 +40,13 @@ def test_silver_uses_no_window_over_apps(rates):
     assert "Window" not in plan and "LeftSemi" in plan
 
 
-@pytest.mark.parametrize("keep", [curate.eligible_achievements, curate.silver_rejections])
-def test_silver_sorts_no_rows_of_a_popular_app(spark, rates, keep):
+def one_repair(rates):
+    """Rates with the count of one app, made up for the test, repaired."""
+    return repairs.repair_player_counts(rates, rates.sparkSession.createDataFrame([(10, 5)], "appid bigint, player_count bigint"))
+
+
+@pytest.mark.parametrize("keep", [curate.eligible_achievements, curate.silver_rejections, one_repair])
+def test_no_task_sorts_all_rows_of_a_popular_app(spark, rates, keep):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = plan_of(keep(rates))

@@ -36,11 +36,12 @@ def repair_player_counts(rates: DataFrame, wrong: DataFrame, min_players: int =
     """Achievement rows in which inactive rows of the wrongly inactive apps carry the count that was seen.
 
     All other rows stay as they are; repairing repaired rows changes nothing.
+    The join hashes the short list of apps, so no task sorts all rows of a popular one.
     """
     seen = wrong.select("appid", F.col("player_count").alias("_seen"))
     active = F.coalesce(F.col("player_count") > min_players, F.lit(False))
     count = F.when(active | F.col("_seen").isNull(), F.col("player_count")).otherwise(F.col("_seen"))
-    return rates.join(seen, "appid", "left").withColumn("player_count", count).select(*RATE_COLUMNS)
+    return rates.join(seen.hint("shuffle_hash"), "appid", "left").withColumn("player_count", count).select(*RATE_COLUMNS)
 
 
 def salvage_cut_responses(responses: DataFrame) -> DataFrame:
